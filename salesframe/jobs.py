@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesframe.operators import cleaning, marts, rankings, slices
+from salesframe.operators import cleaning, dimensions, marts, models, quality, rankings, slices, stats
 from salesframe.sources.tables import read_table
 
 
@@ -146,3 +146,105 @@ def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.preview_rows(lines(spark, tables_dir))
+
+
+# Dimensions and catalog
+
+def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.customer_dimension(lines(spark, tables_dir))
+
+
+def order_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.order_dimension(lines(spark, tables_dir))
+
+
+def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.product_dimension(lines(spark, tables_dir))
+
+
+def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.product_catalog(lines(spark, tables_dir))
+
+
+def product_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.product_documents(dimensions.product_catalog(lines(spark, tables_dir)))
+
+
+# Quality
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(lines(spark, tables_dir))
+
+
+def declared_schema(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    return read_table(spark, tables_dir, "target_columns").filter(F.col("target") == target)
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.constraint_violations(lines(spark, tables_dir),
+                                         declared_schema(spark, tables_dir, "rowstore_orders"))
+
+
+# Statistics
+
+def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.summary_stats(lines(spark, tables_dir))
+
+
+def six_number_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.six_number_summary(lines(spark, tables_dir))
+
+
+def winsorize_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.winsorize_profit(lines(spark, tables_dir))
+
+
+def profit_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.profit_histogram(stats.winsorize_profit(lines(spark, tables_dir)))
+
+
+def normal_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.normal_fit(stats.winsorize_profit(lines(spark, tables_dir)))
+
+
+def welch_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.welch_t_test(lines(spark, tables_dir))
+
+
+def anova_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.anova_segments(lines(spark, tables_dir))
+
+
+def median_margin_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.median_margin_by_category(lines(spark, tables_dir))
+
+
+def approx_median_margin_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_median_margin_by_category(lines(spark, tables_dir))
+
+
+def approx_summary_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_summary_percentiles(lines(spark, tables_dir))
+
+
+# Models
+
+def sales_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.sales_regression(lines(spark, tables_dir))
+
+
+def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.segment_profiles(lines(spark, tables_dir))
+
+
+def standardize_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.standardize_profiles(models.segment_profiles(lines(spark, tables_dir)))
+
+
+def pca_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.pca_profiles(models.segment_profiles(lines(spark, tables_dir)))
+
+
+def customer_pca_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_pca_profiles(lines(spark, tables_dir))

@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_rows_close, duck, duck_rows, spark_rows
 
 from salesframe import jobs
-from salesframe.operators import cleaning, marts, rankings, slices
+from salesframe.operators import cleaning, dimensions, marts, models, quality, rankings, slices, stats
 
 # (job, reference SQL, whether row order is part of the result)
 CASES = {
@@ -36,6 +36,26 @@ CASES = {
     "top_mart_rows": (jobs.top_mart_rows, rankings.TOP_MART_ROWS_SQL, True),
     "top_categories": (jobs.top_categories, rankings.TOP_CATEGORIES_SQL, False),
     "preview_rows": (jobs.preview_rows, rankings.PREVIEW_ROWS_SQL, False),
+    "customer_dimension": (jobs.customer_dimension, dimensions.CUSTOMER_DIMENSION_SQL, False),
+    "order_dimension": (jobs.order_dimension, dimensions.ORDER_DIMENSION_SQL, False),
+    "product_dimension": (jobs.product_dimension, dimensions.PRODUCT_DIMENSION_SQL, False),
+    "product_catalog": (jobs.product_catalog, dimensions.PRODUCT_CATALOG_SQL, False),
+    "product_documents": (jobs.product_documents, dimensions.PRODUCT_DOCUMENTS_SQL, False),
+    "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL, False),
+    "constraint_violations": (jobs.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL, False),
+    "summary_stats": (jobs.summary_stats, stats.SUMMARY_STATS_SQL, False),
+    "six_number_summary": (jobs.six_number_summary, stats.SIX_NUMBER_SUMMARY_SQL, False),
+    "winsorize_profit": (jobs.winsorize_profit, stats.WINSORIZE_PROFIT_SQL, False),
+    "profit_histogram": (jobs.profit_histogram, stats.PROFIT_HISTOGRAM_SQL, True),
+    "normal_fit": (jobs.normal_fit, stats.NORMAL_FIT_SQL, True),
+    "median_margin_by_category": (jobs.median_margin_by_category, stats.MEDIAN_MARGIN_BY_CATEGORY_SQL, False),
+    "segment_profiles": (jobs.segment_profiles, models.SEGMENT_PROFILES_SQL, False),
+    "standardize_profiles": (jobs.standardize_profiles, models.STANDARDIZE_PROFILES_SQL, False),
+}
+
+# Queries whose reference SQL covers all but the named trailing columns.
+PARTIAL = {
+    "welch_t_test": (jobs.welch_t_test, stats.WELCH_T_TEST_SQL, 4),
 }
 
 
@@ -44,9 +64,26 @@ def tables(request, tables_dir, odd_dir):
     return tables_dir if request.param == "scale" else odd_dir
 
 
+# Queries that pick attributes from the lowest-row_id line: where several
+# lines share that row_id with different attributes (the odd tables), any of
+# them is a right answer, so those are compared on the scale tables only.
+TIE_OPEN = {"customer_dimension", "order_dimension", "product_dimension", "product_catalog",
+            "product_documents"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_reference_sql(spark, tables, odd_dir, name):
+    if name in TIE_OPEN and tables == odd_dir:
+        pytest.skip("ties on row_id leave the attributes open")
     job, sql, ordered = CASES[name]
     actual = spark_rows(job(spark, tables))
     expected = duck_rows(duck(tables), sql)
     assert_rows_close(actual, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("name", sorted(PARTIAL))
+def test_query_prefix_matches_reference_sql(spark, tables, name):
+    job, sql, width = PARTIAL[name]
+    actual = [r[:width] for r in spark_rows(job(spark, tables))]
+    expected = duck_rows(duck(tables), sql)
+    assert_rows_close(actual, expected)
