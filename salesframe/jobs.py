@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesframe.operators import cleaning, dimensions, marts, models, quality, rankings, slices, stats
+from salesframe.operators import (
+    changes,
+    cleaning,
+    dimensions,
+    marts,
+    models,
+    quality,
+    rankings,
+    slices,
+    stats,
+)
 from salesframe.sources.tables import read_table
 
 
@@ -248,3 +258,34 @@ def pca_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_pca_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.customer_pca_profiles(lines(spark, tables_dir))
+
+
+# Change feed
+
+def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_line_changes")
+
+
+def current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines: the clean extract with the whole change feed applied."""
+    return changes.current_lines(lines(spark, tables_dir), change_feed(spark, tables_dir))
+
+
+def change_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current(spark, tables_dir)
+
+
+def change_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.quarantined_changes(changes.classify_changes(change_feed(spark, tables_dir)))
+
+
+def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.late_changes(changes.with_arrival(change_feed(spark, tables_dir)))
+
+
+def current_mart_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.mart_region_year(current(spark, tables_dir))
+
+
+def current_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(current(spark, tables_dir))

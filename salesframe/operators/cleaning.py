@@ -71,11 +71,12 @@ def _delivery_days(mode: Column) -> Column:
     return expr.otherwise(F.lit(DEFAULT_DELIVERY_DAYS))
 
 
-def _line_values(df: DataFrame) -> DataFrame:
+def _line_values(df: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Parsed and derived values for every row, before any row is dropped.
 
     ``_keep`` tells whether cleaning keeps the row: an order id that is
-    present and not a missing token, and sales above zero.
+    present and not a missing token, and sales above zero.  Columns named in
+    ``passthrough`` are carried along unchanged after ``_keep``.
     """
     parsed = {c: parse_number(_text(df, c)) for c in
               ("sales", "profit", "quantity", "discount", "shipping_cost", "year", "weeknum")}
@@ -110,16 +111,17 @@ def _line_values(df: DataFrame) -> DataFrame:
     for name, dtype in CLEAN_SCHEMA:
         expr = values.get(name, _text(df, name))
         cols.append(expr.cast(dtype).alias(name))
-    return df.select(*cols, keep.alias("_keep"))
+    return df.select(*cols, keep.alias("_keep"), *[F.col(c) for c in passthrough])
 
 
-def line_values(df: DataFrame) -> DataFrame:
+def line_values(df: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Clean columns of every row of an extract-shaped frame plus ``_keep``.
 
     Used by the change feed, which must know which upserts cleaning would
-    drop instead of silently losing them.
+    drop instead of silently losing them.  ``passthrough`` names columns
+    (already in clean form) that are carried along unchanged.
     """
-    return _line_values(normalize_headers(df))
+    return _line_values(normalize_headers(df), passthrough)
 
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:
@@ -127,8 +129,9 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     return line_values(raw).filter("_keep").drop("_keep")
 
 
-def _duckdb_clean_sql(source: str) -> str:
-    cols = ", ".join(c for c in EXTRACT_COLUMNS)
+def _duckdb_clean_sql(source: str, extra: tuple[str, ...] = ()) -> str:
+    cols = ", ".join(c for c in (*EXTRACT_COLUMNS, *extra))
+    tail = "".join(f", {c}" for c in extra)
     missing = duckdb_missing_list()
     case_days = " ".join(f"WHEN lower(ship_mode) = '{k}' THEN {v}" for k, v in DELIVERY_DAYS.items())
     return f"""
@@ -137,7 +140,7 @@ SELECT row_id, order_id, order_date,
        ship_mode, delivery_days, customer_id, customer_name, segment, city, state,
        country, postal_code, market, region, market_group, product_id, category,
        sub_category, product_name, sales, quantity, discount, profit, shipping_cost,
-       order_priority, record_count, weeknum, year, profit / sales AS profit_margin
+       order_priority, record_count, weeknum, year, profit / sales AS profit_margin{tail}
 FROM (
   SELECT *,
          CAST(CASE WHEN base_year BETWEEN 1 AND 9999 THEN
@@ -158,7 +161,7 @@ FROM (
              {duckdb_parse_number('shipping_cost')} AS shipping_cost,
              order_priority, ji_lu_shu AS record_count,
              {duckdb_parse_number('weeknum')} AS weeknum,
-             TRY_CAST({duckdb_parse_number('year')} AS INTEGER) AS year
+             TRY_CAST({duckdb_parse_number('year')} AS INTEGER) AS year{tail}
       FROM (SELECT {cols} FROM {source})
     )
     WHERE order_id IS NOT NULL AND order_id NOT IN ({missing}) AND sales > 0

@@ -103,12 +103,14 @@ def dataset_overview(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the main region-country-year mart.
-MART_REGION_YEAR_SQL = with_clean_lines("""
+MART_REGION_YEAR_BODY = """
 SELECT region, country, year, count(*) AS order_lines, sum(sales) AS revenue,
        sum(profit) AS profit, avg(profit_margin) AS avg_margin
 FROM lines GROUP BY region, country, year
-""")
+"""
+
+# Reference SQL (DuckDB) for the main region-country-year mart.
+MART_REGION_YEAR_SQL = with_clean_lines(MART_REGION_YEAR_BODY)
 
 # Reference SQL (DuckDB) for the weighted-margin mart.
 MART_REGION_YEAR_WEIGHTED_SQL = with_clean_lines("""

@@ -123,8 +123,7 @@ def constraint_violations(lines: DataFrame, declared: DataFrame) -> DataFrame:
     return rows.select(F.inline("rows"))
 
 
-# Reference SQL (DuckDB) for the seven quality checks.
-QUALITY_REPORT_SQL = with_clean_lines(f"""
+QUALITY_REPORT_BODY = f"""
 , m AS (SELECT count(*) AS rows,
                count(*) FILTER (WHERE order_id IS NULL) AS null_ids,
                count(*) FILTER (WHERE NOT coalesce(sales > 0, false)) AS bad_sales,
@@ -141,7 +140,10 @@ QUALITY_REPORT_SQL = with_clean_lines(f"""
         UNION ALL SELECT 'regions_present', regions >= 4, regions FROM m
         UNION ALL SELECT 'order_dates_populated', coalesce(dated > 0.99, false), dated FROM m)
 SELECT "check", ok, value, bool_and(ok) OVER () AS passed FROM c
-""")
+"""
+
+# Reference SQL (DuckDB) for the seven quality checks.
+QUALITY_REPORT_SQL = with_clean_lines(QUALITY_REPORT_BODY)
 
 # Reference SQL (DuckDB) for violations of the declared row-store constraints.
 CONSTRAINT_VIOLATIONS_SQL = with_clean_lines("""

@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_rows_close, duck, duck_rows, spark_rows
 
 from salesframe import jobs
-from salesframe.operators import cleaning, dimensions, marts, models, quality, rankings, slices, stats
+from salesframe.operators import changes, cleaning, dimensions, marts, models, quality, rankings, slices, stats
 
 # (job, reference SQL, whether row order is part of the result)
 CASES = {
@@ -51,6 +51,10 @@ CASES = {
     "median_margin_by_category": (jobs.median_margin_by_category, stats.MEDIAN_MARGIN_BY_CATEGORY_SQL, False),
     "segment_profiles": (jobs.segment_profiles, models.SEGMENT_PROFILES_SQL, False),
     "standardize_profiles": (jobs.standardize_profiles, models.STANDARDIZE_PROFILES_SQL, False),
+    "change_feed_upsert": (jobs.change_feed_upsert, changes.CHANGE_FEED_UPSERT_SQL, False),
+    "change_feed_quarantine": (jobs.change_feed_quarantine, changes.CHANGE_FEED_QUARANTINE_SQL, False),
+    "current_mart_region_year": (jobs.current_mart_region_year, changes.CURRENT_MART_REGION_YEAR_SQL, False),
+    "current_quality_report": (jobs.current_quality_report, changes.CURRENT_QUALITY_REPORT_SQL, False),
 }
 
 # Queries whose reference SQL covers all but the named trailing columns.
