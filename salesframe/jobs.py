@@ -7,6 +7,9 @@ Jobs that publish tables write under the session's shared work folder
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesframe.operators import (
@@ -20,6 +23,8 @@ from salesframe.operators import (
     slices,
     stats,
 )
+from salesframe.plans import refresh, reports, warehouse
+from salesframe.session import run_folder, work_dir
 from salesframe.sources.tables import read_table
 
 
@@ -289,3 +294,65 @@ def current_mart_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(current(spark, tables_dir))
+
+
+# Publishing, reports and warehouse loads
+
+def _home(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Stable output folder of a job for one input folder."""
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return work_dir(spark, job, key)
+
+
+def stored_table_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where :func:`etl_refresh` publishes the clean table for ``tables_dir``."""
+    return os.path.join(_home(spark, tables_dir, "etl_refresh"), refresh.CLEAN_TABLE)
+
+
+def etl_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.etl_refresh(spark, extract(spark, tables_dir), labels(spark, tables_dir),
+                               _home(spark, tables_dir, "etl_refresh"))
+
+
+def load_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.load_order_lines(spark, extract(spark, tables_dir),
+                                    stored_table_path(spark, tables_dir))
+
+
+def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.eda_report(load_order_lines(spark, tables_dir), labels(spark, tables_dir),
+                              run_folder(spark, "eda_report"))
+
+
+def stats_models_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.stats_models_report(load_order_lines(spark, tables_dir),
+                                       run_folder(spark, "stats_models_report"))
+
+
+def r_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.r_analysis_report(load_order_lines(spark, tables_dir),
+                                     run_folder(spark, "r_analysis_report"))
+
+
+def targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "target_columns")
+
+
+def rowstore_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.rowstore_warehouse_load(spark, lines(spark, tables_dir), targets(spark, tables_dir),
+                                             _home(spark, tables_dir, "warehouse"))
+
+
+def columnar_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.columnar_warehouse_load(spark, lines(spark, tables_dir), targets(spark, tables_dir),
+                                             _home(spark, tables_dir, "warehouse"))
+
+
+def warehouse_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.warehouse_star_load(spark, lines(spark, tables_dir), targets(spark, tables_dir),
+                                         _home(spark, tables_dir, "warehouse"))
+
+
+def segment_year_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, dim, _, _ = warehouse.star_tables(lines(spark, tables_dir), targets(spark, tables_dir))
+    return warehouse.segment_year_sales(fact, dim)

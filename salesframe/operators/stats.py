@@ -174,13 +174,13 @@ def anova_segments(lines: DataFrame) -> DataFrame:
               .groupBy("segment")
               .agg(F.count(F.lit(1)).alias("n"), F.avg("profit").alias("mean"),
                    F.var_pop("profit").alias("vp")))
-    totals = groups.agg(F.sum("n").alias("N"), F.count(F.lit(1)).alias("k"),
-                        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"))
-    sums = groups.crossJoin(F.broadcast(totals)).groupBy("N", "k").agg(
-        F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2).alias("ssb"),
+    totals = groups.agg(F.sum("n").alias("_total"), F.count(F.lit(1)).alias("_k"),
+                        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_grand"))
+    sums = groups.crossJoin(F.broadcast(totals)).groupBy("_total", "_k").agg(
+        F.sum(F.col("n") * (F.col("mean") - F.col("_grand")) ** 2).alias("ssb"),
         F.sum(F.col("n") * F.col("vp")).alias("ssw"))
-    d1 = (F.col("k") - 1).cast("bigint")
-    d2 = (F.col("N") - F.col("k")).cast("bigint")
+    d1 = (F.col("_k") - 1).cast("bigint")
+    d2 = (F.col("_total") - F.col("_k")).cast("bigint")
     ms_b = F.try_divide(F.col("ssb"), d1.cast("double"))
     ms_w = F.try_divide(F.col("ssw"), d2.cast("double"))
     f = F.try_divide(ms_b, ms_w)
