@@ -20,6 +20,7 @@ from salesframe.operators import (
     models,
     quality,
     rankings,
+    search,
     slices,
     stats,
 )
@@ -356,3 +357,30 @@ def warehouse_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_year_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact, dim, _, _ = warehouse.star_tables(lines(spark, tables_dir), targets(spark, tables_dir))
     return warehouse.segment_year_sales(fact, dim)
+
+
+# Product search
+
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.product_documents(dimensions.product_catalog(lines(spark, tables_dir)))
+
+
+def embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.embed_documents(documents(spark, tables_dir))
+
+
+def product_vector_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.product_vector_table(spark, documents(spark, tables_dir),
+                                       os.path.join(_home(spark, tables_dir, "search"), "product_vectors"))
+
+
+def product_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.product_search_requests(read_table(spark, tables_dir, "search_requests"),
+                                          product_vector_table(spark, tables_dir))
+
+
+def approx_product_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-nearest search over every product (no catalog cap)."""
+    docs = dimensions.product_documents(dimensions.product_dimension(lines(spark, tables_dir)))
+    vectors = search.embed_documents(docs)
+    return search.approx_product_search(read_table(spark, tables_dir, "search_requests"), vectors)
