@@ -46,14 +46,13 @@ def with_embedding(df: DataFrame, text: str, key: str, output: str = "embedding"
     """
     feats = df.select(key, F.explode(hashed_indices(F.col(text), dimensions)).alias("_i"))
     counts = feats.groupBy(key, "_i").agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    sparse = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_i", "_n"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i.cast("bigint")), F.lit(0.0)))
-    norm = F.sqrt(F.aggregate(F.col("_dense"), F.lit(0.0), lambda a, x: a + x * x))
-    unit = F.transform(F.col("_dense"), lambda x: (x / F.col("_norm")).cast("float"))
-    vectors = (sparse.select(key, dense.alias("_dense"))
-               .select(key, "_dense", norm.alias("_norm"))
-               .select(key, unit.alias(output)))
+    sparse = counts.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("_i", "_n"))).alias("_m"),
+        F.sqrt(F.sum(F.col("_n") * F.col("_n"))).alias("_norm"))
+    unit = F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda i: (
+        F.coalesce(F.try_element_at(F.col("_m"), i.cast("bigint")), F.lit(0.0)) / F.col("_norm")
+    ).cast("float"))
+    vectors = sparse.select(key, unit.alias(output))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
     return (df.join(vectors, key, "left")
             .withColumn(output, F.coalesce(F.col(output), zeros)))

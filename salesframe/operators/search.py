@@ -10,7 +10,7 @@
 * :func:`approximate_search` is an inverted-file index for catalogs too
   large to broadcast: MLlib k-means (cosine) assigns products to clusters,
   each query probes its nearest clusters, and queries meet only the products
-  of those clusters in a cogroup scored with NumPy.  Query groups are
+  of those clusters in one grouped pandas step scored with NumPy.  Query groups are
   salted, so a popular query text or a crowded cluster is split over tasks.
 
 Requests are first reduced to distinct normalised texts (one text may stand
@@ -81,6 +81,11 @@ def _catalog_matrix(vectors: DataFrame, limit: int):
     return ids, mat
 
 
+def _empty_result() -> pd.DataFrame:
+    return pd.DataFrame({"qkey": pd.Series([], dtype=object), "rank": pd.Series([], dtype="int32"),
+                         "id": pd.Series([], dtype=object), "distance": pd.Series([], dtype="float64")})
+
+
 def _top_k(qkeys, qvecs, ks, ids, mat):
     """Rows (qkey, rank, id, distance) of the k nearest products per query.
 
@@ -88,7 +93,7 @@ def _top_k(qkeys, qvecs, ks, ids, mat):
     """
     out_q, out_r, out_i, out_d = [], [], [], []
     if len(ids) == 0 or len(qkeys) == 0:
-        return pd.DataFrame({"qkey": out_q, "rank": out_r, "id": out_i, "distance": out_d})
+        return _empty_result()
     q = np.stack([np.asarray(v, dtype=np.float32) for v in qvecs])
     dist = 1.0 - (q @ mat.T).astype(np.float64)
     pos = np.arange(len(ids))
@@ -99,8 +104,10 @@ def _top_k(qkeys, qvecs, ks, ids, mat):
         out_r += list(range(1, k + 1))
         out_i += list(ids[order])
         out_d += list(dist[row, order])
-    return pd.DataFrame({"qkey": out_q, "rank": np.array(out_r, dtype=np.int32),
-                         "id": out_i, "distance": np.array(out_d, dtype=np.float64)})
+    return pd.DataFrame({"qkey": pd.Series(out_q, dtype=object),
+                         "rank": np.array(out_r, dtype=np.int32),
+                         "id": pd.Series(out_i, dtype=object),
+                         "distance": np.array(out_d, dtype=np.float64)})
 
 
 def exact_search(queries: DataFrame, vectors: DataFrame, limit: int = EXACT_LIMIT) -> DataFrame:
@@ -166,31 +173,35 @@ def approximate_search(queries: DataFrame, assigned: DataFrame, centroids: np.nd
         cents = shared.value
         for pdf in batches:
             if pdf.empty:
+                yield pd.DataFrame({"qkey": pd.Series([], dtype=object),
+                                    "cluster": pd.Series([], dtype="int32")})
                 continue
             q = np.stack([np.asarray(v, dtype=np.float32) for v in pdf["qvec"]])
             near = np.argsort(-(q @ cents.T), axis=1)[:, :probes]
-            yield pd.DataFrame({
-                "qkey": np.repeat(pdf["qkey"].to_numpy(), probes),
-                "k": np.repeat(pdf["k"].to_numpy(), probes),
-                "qvec": [v for v in pdf["qvec"] for _ in range(probes)],
-                "cluster": near.reshape(-1).astype(np.int32),
-            })
-
-    probed = queries.select("qkey", "qvec", "k").mapInPandas(
-        probe, "qkey string, k int, qvec array<float>, cluster int")
+            yield pd.DataFrame({"qkey": np.repeat(pdf["qkey"].to_numpy(), probes),
+                                "cluster": near.reshape(-1).astype(np.int32)})
+
+    probed = (queries.select("qkey", "qvec").mapInPandas(probe, "qkey string, cluster int")
+              .join(queries.select("qkey", "k", "qvec"), "qkey"))
     probed = probed.withColumn("_salt", F.pmod(F.xxhash64("qkey"), F.lit(salt)).cast("int"))
     products = assigned.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-
-    def score(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        right = right.sort_values("id")
-        ids = right["id"].to_numpy(dtype=object)
-        mat = (np.stack([np.asarray(v, dtype=np.float32) for v in right["embedding"]])
-               if len(right) else np.zeros((0, 1), dtype=np.float32))
-        return _top_k(left["qkey"].tolist(), left["qvec"].tolist(), left["k"].tolist(), ids, mat)
-
-    partial = (probed.groupBy("cluster", "_salt")
-               .cogroup(products.select("cluster", "_salt", "id", "embedding").groupBy("cluster", "_salt"))
-               .applyInPandas(score, RESULT_SCHEMA))
+    # Queries and the products of their probed clusters meet in one group per
+    # (cluster, salt): a tagged union grouped once, scored with NumPy.
+    tagged = probed.select("cluster", "_salt", F.lit(True).alias("_query"), F.col("qkey").alias("_key"),
+                           "k", F.col("qvec").alias("_vec")).unionByName(
+        products.select("cluster", "_salt", F.lit(False).alias("_query"), F.col("id").alias("_key"),
+                        F.lit(None).cast("int").alias("k"), F.col("embedding").alias("_vec")))
+
+    def score(group: pd.DataFrame) -> pd.DataFrame:
+        queries_g = group[group["_query"]]
+        products_g = group[~group["_query"]].sort_values("_key")
+        ids = products_g["_key"].to_numpy(dtype=object)
+        mat = (np.stack([np.asarray(v, dtype=np.float32) for v in products_g["_vec"]])
+               if len(products_g) else np.zeros((0, 1), dtype=np.float32))
+        return _top_k(queries_g["_key"].tolist(), queries_g["_vec"].tolist(),
+                      queries_g["k"].tolist(), ids, mat)
+
+    partial = tagged.groupBy("cluster", "_salt").applyInPandas(score, RESULT_SCHEMA)
     w = Window.partitionBy("qkey").orderBy("distance", "id")
     return (partial.withColumn("rank", F.row_number().over(w))
             .join(queries.select("qkey", "k"), "qkey")
