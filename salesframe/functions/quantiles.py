@@ -55,8 +55,9 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: list[float],
               .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
-                                          F.max("_v").alias("hi")).collect()
+        stats = [r for r in values.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
+            if r["n"] > 0]
         # Wanted order statistics per group: rank -> value (0-based ranks).
         wanted: dict[tuple, dict[int, float | None]] = {}
         brackets = {}  # id -> (group, lo, hi, below, ranks)
