@@ -44,13 +44,16 @@ def columnar_warehouse_load(spark: SparkSession, lines: DataFrame, targets: Data
                             out_dir: str, table: str = "columnar_orders") -> DataFrame:
     """Conformed columnar table clustered by region, order date and row id,
     plus the monthly region mart view."""
-    rows = conform(lines, _declared(targets, "columnar_orders"))
+    fields = _declared(targets, "columnar_orders")
+    rows = conform(lines, fields)
     laid_out = (rows.repartitionByRange("region", "order_date")
                 .sortWithinPartitions("region", "order_date", "row_id"))
     replace_catalog_table(laid_out, table, os.path.join(out_dir, table), partition_by=("region",))
-    stored = spark.table(table)
+    # An empty partition value is stored as the default partition and reads
+    # back as NULL; the declared NOT NULL default is restored on read.
+    stored = conform(spark.table(table), fields)
     register_view(spark, "mart_region_month", marts.mart_region_month(stored))
-    return stored.select(*rows.columns)
+    return stored
 
 
 def star_tables(lines: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame, list, list]:
