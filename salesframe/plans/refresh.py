@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.operators import marts, quality
-from salesframe.operators.cleaning import clean_order_lines
+from salesframe.operators.cleaning import CLEAN_ORDER_LINES_SQL, clean_order_lines, with_clean_lines
 from salesframe.plans import reports
 from salesframe.sources.catalog import register_view, replace_catalog_table
 from salesframe.sources.tables import delete_own_path, path_exists
@@ -99,3 +99,11 @@ def load_order_lines(spark: SparkSession, extract: DataFrame, stored_path: str)
     if path_exists(spark, stored_path):
         return spark.read.parquet(stored_path)
     return clean_order_lines(extract)
+
+
+# Reference SQL (DuckDB) for the counts a refresh reports.
+ETL_REFRESH_SQL = with_clean_lines(
+    "SELECT (SELECT count(*) FROM order_extract) AS rows_read, (SELECT count(*) FROM lines) AS rows_written")
+
+# Reference SQL (DuckDB) for the lines handed to analyses when nothing is stored yet.
+LOAD_ORDER_LINES_SQL = CLEAN_ORDER_LINES_SQL

@@ -54,3 +54,7 @@ def r_analysis_report(lines: DataFrame, out_dir: str | None = None) -> DataFrame
     _write(stats.six_number_summary(lines), out_dir, "six_number_summary")
     _write(stats.median_margin_by_category(lines), out_dir, "median_margin_by_category")
     return stats.anova_segments(lines)
+
+
+# Reference SQL (DuckDB) for the report's headline table.
+EDA_REPORT_SQL = stats.SUMMARY_STATS_SQL

@@ -3,8 +3,10 @@
 Each load conforms the lines to a declared schema and writes them in a
 layout that serves its queries without extra shuffles:
 
-* the row-store copy is partitioned by region and sorted by order date, so
-  region and date predicates prune directories and skip row groups;
+* the row-store copy is range-clustered on (region, order_date) and sorted
+  within files, so region and date predicates skip files and row groups by
+  their min/max statistics, with every value (empty strings included) kept
+  as it is;
 * the columnar copy is range-partitioned on (region, order_date) before
   writing, so a region holding a large share of the lines still spreads over
   many files, each sorted by (region, order_date, row_id);
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.operators import marts
+from salesframe.operators.cleaning import with_clean_lines
 from salesframe.operators.conform import check_lengths, conform, declared_fields
 from salesframe.operators.dimensions import customer_dimension
 from salesframe.sources.catalog import register_view, replace_bucketed_table, replace_catalog_table
@@ -33,8 +36,9 @@ def rowstore_warehouse_load(spark: SparkSession, lines: DataFrame, targets: Data
                             out_dir: str, table: str = "rowstore_orders") -> DataFrame:
     """Conformed row-store table plus the weighted-margin mart view."""
     rows = conform(lines, _declared(targets, "rowstore_orders"))
-    laid_out = rows.repartitionByRange("region", "order_date").sortWithinPartitions("order_date", "row_id")
-    replace_catalog_table(laid_out, table, os.path.join(out_dir, table), partition_by=("region",))
+    laid_out = (rows.repartitionByRange("region", "order_date")
+                .sortWithinPartitions("region", "order_date", "row_id"))
+    replace_catalog_table(laid_out, table, os.path.join(out_dir, table))
     stored = spark.table(table)
     register_view(spark, "mart_region_year_weighted", marts.mart_region_year_weighted(stored))
     return stored.select(*rows.columns)
@@ -99,3 +103,55 @@ def segment_year_sales(fact: DataFrame, dim: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("order_lines"), F.sum("s").cast("double").alias("revenue"),
                  F.sum("p").cast("double").alias("profit"))
             .orderBy(F.col("order_lines").desc()))
+
+
+def _money(col: str, p: int, s: int) -> str:
+    return f"TRY_CAST(CAST({col} AS VARCHAR) AS DECIMAL({p},{s}))"
+
+
+# Reference SQL (DuckDB) for the conformed row-store table.
+ROWSTORE_WAREHOUSE_LOAD_SQL = with_clean_lines(f"""
+SELECT row_id, order_id, order_date, ship_date, customer_id, customer_name, product_id,
+       product_name, category, sub_category, region, country, state, city, segment, market,
+       market_group, {_money("sales", 12, 2)} AS sales, {_money("profit", 12, 2)} AS profit,
+       TRY_CAST(quantity AS INTEGER) AS quantity, {_money("discount", 5, 4)} AS discount,
+       {_money("shipping_cost", 10, 2)} AS shipping_cost,
+       {_money("profit_margin", 8, 4)} AS profit_margin, delivery_days, year
+FROM lines
+""")
+
+# Reference SQL (DuckDB) for the conformed columnar table (NOT NULL defaults).
+COLUMNAR_WAREHOUSE_LOAD_SQL = with_clean_lines("""
+SELECT CAST(row_id AS DECIMAL(20,0)) AS row_id, coalesce(order_id, '') AS order_id,
+       coalesce(order_date, DATE '1970-01-01') AS order_date,
+       coalesce(ship_date, DATE '1970-01-01') AS ship_date,
+       coalesce(customer_id, '') AS customer_id, coalesce(product_id, '') AS product_id,
+       coalesce(product_name, '') AS product_name, coalesce(category, '') AS category,
+       coalesce(sub_category, '') AS sub_category, coalesce(region, '') AS region,
+       coalesce(country, '') AS country, coalesce(segment, '') AS segment,
+       coalesce(sales, 0.0) AS sales, coalesce(profit, 0.0) AS profit,
+       CASE WHEN quantity >= 0 AND quantity = floor(quantity) AND quantity <= 4294967295
+            THEN CAST(quantity AS BIGINT) ELSE 0 END AS quantity,
+       coalesce(discount, 0.0) AS discount,
+       CASE WHEN year BETWEEN 0 AND 65535 THEN year ELSE 0 END AS year
+FROM lines
+""")
+
+# Reference SQL (DuckDB) for the sizes of the star tables.
+WAREHOUSE_STAR_LOAD_SQL = with_clean_lines("""
+SELECT 'fact_orders' AS table_name, count(*) AS rows FROM lines
+UNION ALL
+SELECT 'dim_customer', count(DISTINCT customer_id) FROM lines
+""")
+
+# Reference SQL (DuckDB) for sales per segment and year over the star tables.
+SEGMENT_YEAR_SALES_SQL = with_clean_lines(f"""
+, fact AS (SELECT customer_id, year, {_money("sales", 12, 2)} AS sales,
+                  {_money("profit", 12, 2)} AS profit
+           FROM lines WHERE customer_id IS NOT NULL),
+  dim AS (SELECT customer_id, arg_min({{'s': segment}}, row_id).s AS segment
+          FROM lines WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT d.segment, f.year, count(*) AS order_lines, CAST(sum(f.sales) AS DOUBLE) AS revenue,
+       CAST(sum(f.profit) AS DOUBLE) AS profit
+FROM fact f JOIN dim d USING (customer_id) GROUP BY 1, 2 ORDER BY order_lines DESC
+""")
