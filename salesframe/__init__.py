@@ -8,6 +8,15 @@ Catalyst plans the whole query; the few steps that must leave the JVM run on
 executors over Arrow batches.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from salesframe.session import get_session, work_dir
 
+# Functions of this package that run on executors (pandas UDFs, mapInPandas
+# and grouped pandas steps) are shipped by value, so workers need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["get_session", "work_dir"]

@@ -23,6 +23,7 @@ version per row_id, without tombstones.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,30 @@ from salesframe.sources.tables import path_exists
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def stream_settings(spark: SparkSession, state_partitions: int | None):
+    """Settings a streaming query captures when it starts.
+
+    The number of state partitions is fixed by the first start of a query and
+    kept in its checkpoint; RocksDB keeps large state off the JVM heap.  The
+    session's own values are restored once the query has started.
+    """
+    wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def read_change_stream(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The change feed folder as a stream of Parquet files, oldest first."""
     schema = spark.read.parquet(feed_dir).schema
@@ -112,7 +137,7 @@ def change_feed_stream(spark: SparkSession, base_lines: DataFrame, feed: DataFra
 
 
 def stream_change_counts(feed: DataFrame, checkpoint: str, out_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Distinct changes per event day and normalised op, kept in ``out_dir``.
 
     Replays are removed by a stateful dedup on change_id (no watermark, so a
@@ -132,7 +157,8 @@ def stream_change_counts(feed: DataFrame, checkpoint: str, out_dir: str,
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_settings(feed.sparkSession, state_partitions):
+        return writer.start()
 
 
 # Monthly mart kept current by retracting and adding line contributions.
