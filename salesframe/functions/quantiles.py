@@ -5,9 +5,10 @@ buffer, so a group holding a large share of the rows exhausts a single task.
 Here each requested order statistic is found by bracketing instead:
 
 1. one aggregation gives each group's count, minimum and maximum;
-2. every round splits each open bracket into equal-width buckets and counts
-   the values per bucket (a partial aggregation, so only bucket counts are
-   shuffled), then keeps the bucket that holds the wanted rank;
+2. every round splits each open bracket into equal-width buckets (on a
+   log-stretched scale, which keeps the order) and counts the values per
+   bucket (a partial aggregation, so only bucket counts are shuffled), then
+   keeps the bucket that holds the wanted rank;
 3. a bracket whose values are all equal is solved; one with few values left
    is solved by fetching those values.
 
@@ -27,11 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 2048
-DEFAULT_FETCH_LIMIT = 20_000
+DEFAULT_BUCKETS = 4096
+DEFAULT_FETCH_LIMIT = 50_000
 MAX_ROUNDS = 64
 
 
+def _stretch(v):
+    return F.signum(v) * F.log1p(F.abs(v))
+
+
 def _in_bracket(left: DataFrame, right: DataFrame, keys: list[str]):
     """Join condition: same group (NULL keys equal) and value inside the bracket."""
     cond = left["_v"].between(right["_lo"], right["_hi"])
@@ -116,7 +121,7 @@ def _solve(spark, values, keys, wanted, brackets, buckets, fetch_limit):
             _fetch_values(spark, values, keys, wanted, fetch)
         if not split:
             return
-        brackets = dict(enumerate(_split(spark, values, keys, split, buckets)))
+        brackets = dict(enumerate(_split(spark, values, keys, split, buckets, stretch=rounds == 1)))
 
 
 def _bracket_frame(spark, keys, brackets, values):
@@ -140,10 +145,19 @@ def _fetch_values(spark, values, keys, wanted, brackets):
             wanted[g][r] = vals[r - below]
 
 
-def _split(spark, values, keys, brackets, buckets):
+def _split(spark, values, keys, brackets, buckets, stretch=False):
     frame = _bracket_frame(spark, keys, brackets, values)
-    width = (frame["_hi"] - frame["_lo"]) / F.lit(float(buckets))
-    bucket = F.least(F.floor((values["_v"] - frame["_lo"]) / width), F.lit(buckets - 1)).cast("int")
+    raw_width = (frame["_hi"] - frame["_lo"]) / F.lit(float(buckets))
+    raw = F.floor((values["_v"] - frame["_lo"]) / raw_width)
+    if stretch:
+        # First round over [min, max]: buckets equal-width on sign(v)*log(1+|v|).
+        # The map keeps the order, so each bucket is still a contiguous range
+        # of values, and heavy tails no longer crowd almost every value into
+        # one bucket.  Brackets too narrow to stretch keep raw buckets.
+        lo_t, hi_t = _stretch(frame["_lo"]), _stretch(frame["_hi"])
+        width = (hi_t - lo_t) / F.lit(float(buckets))
+        raw = F.when(width > 0, F.floor((_stretch(values["_v"]) - lo_t) / width)).otherwise(raw)
+    bucket = F.least(raw, F.lit(buckets - 1)).cast("int")
     joined = values.join(frame, _in_bracket(values, frame, keys))
     hist = (joined.groupBy("_bid", bucket.alias("_bucket"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))

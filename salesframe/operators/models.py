@@ -1,16 +1,14 @@
 """Regression, profiles, standardisation and principal components.
 
 Every pass over lines or profiles runs on Spark; only fixed-size results
-(regression coefficients, a features x features covariance matrix) reach the
-driver, where a small dense solve finishes the model.  Scores are then
+(means and a features x features covariance matrix) reach the driver, where a
+small dense solve finishes the model.  Scores are then
 computed as lazy column arithmetic with the fitted constants.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +21,40 @@ PROFILE_FEATURES = ("avg_sales", "avg_profit", "avg_discount", "avg_qty", "lines
 def sales_regression(lines: DataFrame) -> DataFrame:
     """OLS of sales on quantity, discount and shipping cost, with in-sample R².
 
-    MLlib's normal-equation solver aggregates the Gram matrix across the
-    cluster in one pass and solves the small system on the driver.
+    One aggregation computes the means and the population covariances of
+    every feature pair and of each feature with sales (Spark's covariance
+    aggregates are single-pass and numerically stable to merge).  The small
+    centred normal equations are then solved on the driver:
+    beta = Cov(x, x)^-1 Cov(x, y), intercept = mean(y) - beta . mean(x),
+    R² = beta . Cov(x, y) / Var(y).
     """
-    cols = ("sales", *REGRESSION_FEATURES)
-    data = lines.select(*[F.col(c).cast("double") for c in cols]).dropna()
-    assembled = VectorAssembler(inputCols=list(REGRESSION_FEATURES), outputCol="features").transform(data)
     spark = lines.sparkSession
+    feats = list(REGRESSION_FEATURES)
+    cols = ("sales", *feats)
+    data = lines.select(*[F.col(c).cast("double") for c in cols]).dropna()
+    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop("sales").alias("vy")]
+    aggs += [F.avg(c).alias(f"m_{c}") for c in cols]
+    aggs += [F.covar_pop(a, b).alias(f"c_{a}_{b}") for i, a in enumerate(feats) for b in feats[i:]]
+    aggs += [F.covar_pop(a, "sales").alias(f"c_{a}_y") for a in feats]
+    row = data.agg(*aggs).first()
     schema = ("coef_quantity double, coef_discount double, coef_shipping_cost double, "
               "intercept double, r2 double, rows bigint")
-    rows = data.count()
-    if rows == 0:
+    n = int(row["n"])
+    if n == 0:
         return spark.createDataFrame([(None, None, None, None, None, 0)], schema)
-    model = LinearRegression(featuresCol="features", labelCol="sales", solver="normal",
-                             regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                             standardization=False).fit(assembled)
-    coefs = [round(float(c), 4) for c in model.coefficients]
-    r2 = round(float(model.summary.r2), 4)
-    return spark.createDataFrame([(*coefs, round(float(model.intercept), 4), r2, rows)], schema)
+    d = len(feats)
+    sxx = np.zeros((d, d))
+    for i, a in enumerate(feats):
+        for j in range(i, d):
+            sxx[i, j] = sxx[j, i] = row[f"c_{a}_{feats[j]}"]
+    sxy = np.array([row[f"c_{a}_y"] for a in feats])
+    beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+    intercept = row["m_sales"] - float(beta @ np.array([row[f"m_{a}"] for a in feats]))
+    vy = row["vy"]
+    r2 = float(beta @ sxy) / vy if vy else None
+    values = [round(float(b), 4) for b in beta] + [round(float(intercept), 4),
+                                                  None if r2 is None else round(r2, 4), n]
+    return spark.createDataFrame([tuple(values)], schema)
 
 
 def profiles(lines: DataFrame, key: str) -> DataFrame:
