@@ -116,6 +116,12 @@ def region_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.region_year_summary(slices.slice_orders(lines(spark, tables_dir)))
 
 
+def display_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region-year summary of the default slice, as the dashboard shows it."""
+    summary = slices.region_year_summary(slices.slice_orders(lines(spark, tables_dir)))
+    return slices.display_table(summary, labels(spark, tables_dir))
+
+
 def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.revenue_by_region(lines(spark, tables_dir), labels(spark, tables_dir))
 

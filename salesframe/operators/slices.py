@@ -56,6 +56,36 @@ def translate_values(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     return out.select("row_id", *TRANSLATED_DIMENSIONS)
 
 
+class DuplicateColumnLabelError(ValueError):
+    """Raised when two columns would get the same display name."""
+
+
+def display_table(df: DataFrame, dictionary: DataFrame, translate: bool = True) -> DataFrame:
+    """A table ready to show: coded values recoded, then columns renamed.
+
+    Values of the coded dimensions present in ``df`` become display labels
+    (unknown values are kept); column names are then replaced through the
+    dictionary's ``column`` entries (names without an entry are kept).  Two
+    columns mapping to the same display name are rejected rather than
+    silently shadowing each other.  The column map is small metadata and is
+    read to the driver.
+    """
+    out = df
+    if translate:
+        for dim in TRANSLATED_DIMENSIONS:
+            if dim in out.columns:
+                out = relabel(out, dim, dictionary, dim)
+        out = out.select(*df.columns)
+    names = {r["stored_value"]: r["display_label"] for r in
+             dictionary.filter(F.col("dimension") == "column")
+             .filter(F.col("stored_value").isin(*df.columns)).collect()}
+    renamed = [names.get(c, c) for c in out.columns]
+    dupes = sorted({n for n in renamed if renamed.count(n) > 1})
+    if dupes:
+        raise DuplicateColumnLabelError("columns share display names: " + ", ".join(dupes))
+    return out.toDF(*renamed)
+
+
 def kpi_totals(slice_df: DataFrame) -> DataFrame:
     """Revenue, profit, margin % and line count; an empty slice gives zeros."""
     agg = slice_df.agg(

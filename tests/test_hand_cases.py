@@ -244,3 +244,16 @@ def test_segment_share_sums_to_one(spark):
 
 def test_values_frame_helper(spark):
     assert values_frame(spark, "v", [1.0]).count() == 1
+
+
+def test_display_table_relabels_and_rejects_shared_names(spark):
+    dictionary = spark.createDataFrame(
+        [("region", "R", "Region R"), ("column", "region", "Where"), ("column", "revenue", "Money"),
+         ("column", "sales", "Money")], "dimension string, stored_value string, display_label string")
+    df = spark.createDataFrame([("R", 2011, 5.0), ("Q", 2012, 1.0)], "region string, year int, revenue double")
+    shown = slices.display_table(df, dictionary)
+    assert shown.columns == ["Where", "year", "Money"]
+    assert sorted(r["Where"] for r in shown.collect()) == ["Q", "Region R"]
+    both = spark.createDataFrame([(1.0, 2.0)], "sales double, revenue double")
+    with pytest.raises(slices.DuplicateColumnLabelError):
+        slices.display_table(both, dictionary)
