@@ -27,6 +27,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesframe.operators import changes as cf
@@ -69,39 +70,73 @@ def read_change_stream(spark: SparkSession, feed_dir: str, files_per_batch: int
     return reader.parquet(feed_dir)
 
 
+# Row-id hash buckets of the stored base and change log.  A micro-batch reads
+# only the buckets its row_ids fall in; the count is fixed per target and
+# should grow with the base (thousands for a very large one).
+DEFAULT_ROW_BUCKETS = 16
+
+
 def _paths(target: str) -> dict[str, str]:
-    return {k: os.path.join(target, k) for k in ("base", "changes", "quarantine", "cells")}
+    return {k: os.path.join(target, k) for k in ("base", "changes", "quarantine", "cells", "layout")}
+
+
+def row_buckets(spark: SparkSession, target: str, wanted: int = DEFAULT_ROW_BUCKETS) -> int:
+    """The target's bucket count: recorded on first use, read back afterwards."""
+    layout = _paths(target)["layout"]
+    if path_exists(spark, os.path.join(layout, "_SUCCESS")):
+        return int(spark.read.parquet(layout).first()["row_buckets"])
+    spark.createDataFrame([(wanted,)], "row_buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+    return wanted
+
+
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col("row_id")), F.lit(buckets)).cast("int"))
 
 
-def ensure_base(spark: SparkSession, base_lines: DataFrame, target: str) -> None:
-    """Write the starting lines once; later runs keep the stored copy."""
+def ensure_base(spark: SparkSession, base_lines: DataFrame, target: str,
+                buckets: int = DEFAULT_ROW_BUCKETS) -> int:
+    """Write the starting lines once (bucketed by row_id); later runs keep
+    the stored copy.  Returns the target's bucket count."""
+    buckets = row_buckets(spark, target, buckets)
     base = _paths(target)["base"]
     if not path_exists(spark, os.path.join(base, "_SUCCESS")):
-        cf.as_versioned(base_lines).write.mode("overwrite").parquet(base)
+        (_with_bucket(cf.as_versioned(base_lines), buckets).sortWithinPartitions("_bucket")
+         .write.mode("overwrite").partitionBy("_bucket").parquet(base))
+    return buckets
 
 
-def _log_batch(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
+def _log_batch(batch: DataFrame, batch_id: int, target: str, buckets: int) -> DataFrame:
     """Write the batch's winning versions and quarantined changes; returns
-    the winning versions (read back from the log)."""
+    the winning versions (read back from the log, with their bucket)."""
     spark = batch.sparkSession
     p = _paths(target)
     classified = cf.classify_changes(batch)
     cf.quarantined_changes(classified).write.mode("overwrite").parquet(
         os.path.join(p["quarantine"], f"batch={batch_id}"))
-    winners = cf.latest_versions(cf.applicable_changes(classified))
+    winners = _with_bucket(cf.latest_versions(cf.applicable_changes(classified)), buckets)
     out = os.path.join(p["changes"], f"batch={batch_id}")
-    winners.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    winners.sortWithinPartitions("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(out)
+    # A batch without applicable changes writes no files; the schema is given.
+    return spark.read.schema(winners.schema).parquet(out)
 
 
-def _versions(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
-    """Base plus logged change batches (all, or those with id < ``before``)."""
+def _versions(spark: SparkSession, target: str, before: int | None = None,
+              only_buckets: list[int] | None = None) -> DataFrame:
+    """Base plus logged change batches (all, or those with id < ``before``),
+    optionally restricted to some row-id buckets (pruned by directory)."""
     p = _paths(target)
-    versions = spark.read.parquet(p["base"]).select(*CLEAN_COLUMNS, *cf.VERSION_COLUMNS)
+    base = spark.read.parquet(p["base"])
+    if only_buckets is not None:
+        base = base.filter(F.col("_bucket").isin(*only_buckets))
+    versions = base.select(*CLEAN_COLUMNS, *cf.VERSION_COLUMNS)
     if path_exists(spark, p["changes"]):
-        logged = spark.read.option("basePath", p["changes"]).parquet(p["changes"])
+        schema = T.StructType(spark.read.parquet(p["base"]).schema.fields
+                              + [T.StructField("batch", T.IntegerType())])
+        logged = spark.read.schema(schema).option("basePath", p["changes"]).parquet(p["changes"])
         if before is not None:
             logged = logged.filter(F.col("batch") < before)
+        if only_buckets is not None:
+            logged = logged.filter(F.col("_bucket").isin(*only_buckets))
         versions = versions.unionByName(logged.select(*CLEAN_COLUMNS, *cf.VERSION_COLUMNS))
     return versions
 
@@ -120,16 +155,17 @@ def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def change_feed_stream(spark: SparkSession, base_lines: DataFrame, feed: DataFrame, target: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                       checkpoint: str, available_now: bool = True,
+                       buckets: int = DEFAULT_ROW_BUCKETS) -> StreamingQuery:
     """Start the stream that keeps ``target`` current; returns the query.
 
     With ``available_now`` the query processes what the feed holds and
     stops; otherwise it keeps running on the default trigger.
     """
-    ensure_base(spark, base_lines, target)
+    buckets = ensure_base(spark, base_lines, target, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _log_batch(batch, batch_id, target)
+        _log_batch(batch, batch_id, target, buckets)
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -215,28 +251,31 @@ def current_month_mart(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_current_mart_region_month(spark: SparkSession, base_lines: DataFrame, feed: DataFrame,
-                                     target: str, checkpoint: str,
-                                     available_now: bool = True) -> StreamingQuery:
+                                     target: str, checkpoint: str, available_now: bool = True,
+                                     buckets: int = DEFAULT_ROW_BUCKETS) -> StreamingQuery:
     """Keep the monthly region mart current as changes stream in.
 
     Per batch: log the batch's winning versions; for the row_ids it touches,
     take their current version before and after the batch; subtract the old
     contributions and add the new ones to the previous cells version; write
     the result as the batch's cells version.  Cells are per (month, region,
-    customer), so exact distinct customers survive retraction.
+    customer), so exact distinct customers survive retraction.  Only the
+    row-id buckets the batch touches are read from the base and the log.
     """
-    ensure_base(spark, base_lines, target)
+    buckets = ensure_base(spark, base_lines, target, buckets)
     cells_dir = _paths(target)["cells"]
     initial = os.path.join(cells_dir, "v=-1")
     if not path_exists(spark, os.path.join(initial, "_SUCCESS")):
-        start = cf.latest_versions(spark.read.parquet(_paths(target)["base"]))
+        start = cf.latest_versions(_versions(spark, target, before=-1))
         _cells(_contributions(start, 1)).write.mode("overwrite").parquet(initial)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        winners = _log_batch(batch, batch_id, target)
+        winners = _log_batch(batch, batch_id, target, buckets)
+        touched = sorted(r["_bucket"] for r in winners.select("_bucket").distinct().collect())
         keys = winners.select("row_id").distinct()
-        before = cf.latest_versions(_versions(s, target, before=batch_id).join(keys, "row_id", "left_semi"))
+        stored = _versions(s, target, before=batch_id, only_buckets=touched)
+        before = cf.latest_versions(stored.join(keys, "row_id", "left_semi"))
         after = cf.latest_versions(before.unionByName(winners.select(*before.columns)))
         previous = s.read.parquet(_latest_cells_version(s, cells_dir, batch_id))
         delta = _contributions(before, -1).unionByName(_contributions(after, 1))
