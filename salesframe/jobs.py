@@ -24,6 +24,7 @@ from salesframe.operators import (
     slices,
     stats,
 )
+from salesframe.plans import current as plans_current
 from salesframe.plans import refresh, reports, warehouse
 from salesframe.session import run_folder, work_dir
 from salesframe.sources.tables import read_table
@@ -284,11 +285,14 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current(spark, tables_dir)
+    """Writes the current lines and the quarantine table; returns the lines."""
+    return plans_current.apply_change_feed(spark, lines(spark, tables_dir), change_feed(spark, tables_dir),
+                                           _home(spark, tables_dir, "change_feed"))
 
 
 def change_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.quarantined_changes(changes.classify_changes(change_feed(spark, tables_dir)))
+    return plans_current.quarantine_table(spark, change_feed(spark, tables_dir),
+                                          _home(spark, tables_dir, "change_feed"))
 
 
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +304,12 @@ def current_mart_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(current(spark, tables_dir))
+    """The checks over the current lines; they gate the incremental refresh,
+    which publishes the current lines only when every check passes (a failed
+    gate is logged with the failed checks, and the report is returned)."""
+    return plans_current.incremental_refresh(spark, lines(spark, tables_dir), change_feed(spark, tables_dir),
+                                             _home(spark, tables_dir, "incremental_refresh"),
+                                             raise_on_failure=False)
 
 
 # Publishing, reports and warehouse loads

@@ -91,3 +91,29 @@ def test_late_changes_match_a_running_maximum(spark, tmp_path):
     prior = days.cummax().shift(1)
     expected = {i: (prior[i] - days[i]) * 86400.0 for i in range(len(days)) if days[i] < prior[i]}
     assert got == pytest.approx(expected)
+
+
+def test_incremental_refresh_publishes_only_when_checks_pass(spark, tmp_path):
+    from salesframe.operators.quality import QualityGateError
+    from salesframe.plans import current
+
+    out = os.path.join(str(tmp_path), "inc")
+    feed = spark.createDataFrame(FEED, CHANGE_DDL)
+    with pytest.raises(QualityGateError):
+        current.incremental_refresh(spark, _base(spark), feed, out, min_rows=1)
+    assert not os.path.exists(os.path.join(out, current.CURRENT_TABLE))
+    report = current.incremental_refresh(spark, _base(spark), feed, out, min_rows=1, raise_on_failure=False)
+    assert {r["check"] for r in report.collect() if not r["ok"]} >= {"regions_present"}
+    assert not os.path.exists(os.path.join(out, current.CURRENT_TABLE))
+
+
+def test_apply_change_feed_writes_both_tables(spark, tmp_path):
+    from salesframe.plans import current
+
+    out = os.path.join(str(tmp_path), "applied")
+    feed = spark.createDataFrame(FEED, CHANGE_DDL)
+    first = sorted(tuple(r) for r in current.apply_change_feed(spark, _base(spark), feed, out).collect())
+    assert [r[0] for r in first] == [1, 2, 9]
+    again = sorted(tuple(r) for r in current.apply_change_feed(spark, _base(spark), feed, out).collect())
+    assert again == first
+    assert spark.read.parquet(os.path.join(out, current.QUARANTINE_TABLE)).count() == 3
