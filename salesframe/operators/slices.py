@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.functions.labels import bounded_broadcast, relabel, resolve_labels, stored_slice
+from salesframe.functions.labels import bounded_broadcast, label_slice, relabel, resolve_labels, stored_slice
 from salesframe.operators.cleaning import with_clean_lines
+from salesframe.session import work_dir
 
 DEFAULT_YEAR_FROM = 2011
 DEFAULT_YEAR_TO = 2014
@@ -152,18 +153,20 @@ def filter_domains(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     One scan and one shuffle: the three columns are unpivoted to
     (dimension, value) and deduplicated together; category labels are then
-    applied to the small distinct result.
+    looked up for the small distinct result by a broadcast join that only
+    matches category rows.
     """
     stacked = lines.select(
-        F.col("region").alias("r"), F.col("year").cast("string").alias("y"),
-        F.col("category").alias("c"),
-    ).unpivot([], ["r", "y", "c"], "dimension", "value")
+        F.col("region").alias("region"), F.col("year").cast("string").alias("year"),
+        F.col("category").alias("category"),
+    ).unpivot([], ["region", "year", "category"], "dimension", "value")
     distinct = stacked.filter(F.col("value").isNotNull()).distinct()
-    categories = distinct.filter(F.col("dimension") == "c")
-    labelled = relabel(categories, "value", dictionary, "category")
-    others = distinct.filter(F.col("dimension") != "c")
-    named = F.when(F.col("dimension") == "r", "region").when(F.col("dimension") == "y", "year").otherwise("category")
-    return (others.unionByName(labelled).select(named.alias("dimension"), "value").distinct())
+    lookup = bounded_broadcast(label_slice(dictionary, "category")).select(
+        F.lit("category").alias("_dim"), F.col("stored_value").alias("_key"),
+        F.col("display_label").alias("_label"))
+    joined = distinct.join(lookup, (distinct["dimension"] == lookup["_dim"])
+                           & (distinct["value"] == lookup["_key"]), "left")
+    return joined.select("dimension", F.coalesce("_label", "value").alias("value")).distinct()
 
 
 def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -171,16 +174,20 @@ def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame
 
     Lines are first rolled up into a cube of (year, region, category) cells,
     whose size depends on the value domains and not on the number of lines.
-    Each filter is exploded into the years it covers (clamped to the years
-    present) and its resolved categories, and equi-joined to the cube on year;
-    region and category conditions are then checked per cell.  No line is
-    ever paired with a filter.
+    Each filter is paired with the cube years its range covers and
+    equi-joined to the cube on year; region and category conditions are then
+    checked per cell.  No line is ever paired with a filter, and the lines are
+    scanned once.
     """
     cube = (lines.filter(F.col("year").isNotNull())
             .groupBy("year", "region", "category")
             .agg(F.sum("sales").alias("c_revenue"), F.sum("profit").alias("c_profit"),
                  F.count(F.lit(1)).alias("c_lines")))
-    bounds = cube.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    # The cube is small and used twice; a reliable checkpoint in the shared
+    # folder keeps the lines to one scan and cuts the lineage.
+    work_dir(lines.sparkSession)
+    cube = cube.checkpoint(eager=True)
+    years = cube.select(F.col("year").alias("_year")).distinct()
 
     region_map = bounded_broadcast(stored_slice(dictionary, "region")).select(
         F.col("display_label").alias("_rl"), F.col("stored_value").alias("_rs"))
@@ -195,11 +202,10 @@ def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame
             .groupBy("filter_id")
             .agg(F.collect_set(F.coalesce("_cs", "_cl0")).alias("f_categories")))
     f = f.join(cats, "filter_id", "left")
-    years = (f.crossJoin(F.broadcast(bounds))
-             .withColumn("year", F.explode(F.sequence(F.greatest("year_from", "lo"),
-                                                      F.least("year_to", "hi"))))
-             .filter(F.col("year_from") <= F.col("year_to"))
-             .filter(F.col("year").between(F.col("year_from"), F.col("year_to"))))
+    # Each filter meets only the years present in the cube that its range
+    # covers; the present years are few (a broadcast, range-conditioned join).
+    years = (f.join(F.broadcast(years), F.col("_year").between(F.col("year_from"), F.col("year_to")))
+             .withColumnRenamed("_year", "year"))
     # The cube's size is known once its shuffle stage finishes; adaptive
     # execution then turns this join into a broadcast join when it is small.
     matched = years.join(cube, "year").filter(
