@@ -15,6 +15,7 @@ Target folder layout::
                              tombstones for deletes included
     quarantine/batch=<id>/   the batch's changes that cannot be applied
     cells/v=<id>/            (monthly mart) sums per month, region, customer
+    compacted/through=<id>/  base and batches up to <id> folded together
 
 The current lines are ``base`` plus all change batches reduced to the latest
 version per row_id, without tombstones.
@@ -120,19 +121,49 @@ def _log_batch(batch: DataFrame, batch_id: int, target: str, buckets: int) -> Da
     return spark.read.schema(winners.schema).parquet(out)
 
 
+def _compacted_through(spark: SparkSession, target: str, before: int | None = None) -> int | None:
+    """Highest batch folded into a compacted base (below ``before`` if given)."""
+    root = os.path.join(target, "compacted")
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return None
+    best = None
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            n = int(name[len("through="):])
+            if (before is None or n < before) and (best is None or n > best):
+                best = n
+    return best
+
+
+def _base_path(target: str, through: int | None) -> str:
+    return _paths(target)["base"] if through is None else os.path.join(target, "compacted", f"through={through}")
+
+
 def _versions(spark: SparkSession, target: str, before: int | None = None,
               only_buckets: list[int] | None = None) -> DataFrame:
     """Base plus logged change batches (all, or those with id < ``before``),
-    optionally restricted to some row-id buckets (pruned by directory)."""
+    optionally restricted to some row-id buckets (pruned by directory).
+
+    The base is the latest compacted snapshot that folds only batches below
+    ``before``; batches it already holds are skipped.
+    """
     p = _paths(target)
-    base = spark.read.parquet(p["base"])
+    through = _compacted_through(spark, target, before)
+    base_path = _base_path(target, through)
+    base = spark.read.parquet(base_path)
     if only_buckets is not None:
         base = base.filter(F.col("_bucket").isin(*only_buckets))
     versions = base.select(*CLEAN_COLUMNS, *cf.VERSION_COLUMNS)
     if path_exists(spark, p["changes"]):
-        schema = T.StructType(spark.read.parquet(p["base"]).schema.fields
+        schema = T.StructType(spark.read.parquet(base_path).schema.fields
                               + [T.StructField("batch", T.IntegerType())])
         logged = spark.read.schema(schema).option("basePath", p["changes"]).parquet(p["changes"])
+        if through is not None:
+            logged = logged.filter(F.col("batch") > through)
         if before is not None:
             logged = logged.filter(F.col("batch") < before)
         if only_buckets is not None:
@@ -141,6 +172,29 @@ def _versions(spark: SparkSession, target: str, before: int | None = None,
     return versions
 
 
+def compact_change_log(spark: SparkSession, target: str) -> int | None:
+    """Fold every logged batch into a new base snapshot; returns its last batch.
+
+    The snapshot keeps each row_id's winning version, delete tombstones
+    included, so a late change older than a fold still loses.  It is written
+    to ``compacted/through=<batch>`` and used once complete; older snapshots
+    and folded batches are left in place for a retention job to remove.
+    """
+    p = _paths(target)
+    if not path_exists(spark, p["changes"]):
+        return None
+    batches = spark.read.option("basePath", p["changes"]).parquet(p["changes"]).select("batch").distinct()
+    last = batches.agg(F.max("batch")).first()[0]
+    if last is None or last == _compacted_through(spark, target):
+        return last
+    buckets = row_buckets(spark, target)
+    folded = cf.latest_versions(_versions(spark, target, before=last + 1))
+    out = os.path.join(target, "compacted", f"through={last}")
+    (_with_bucket(folded, buckets).sortWithinPartitions("_bucket")
+     .write.mode("overwrite").partitionBy("_bucket").parquet(out))
+    return last
+
+
 def current_table(spark: SparkSession, target: str) -> DataFrame:
     """The current lines held by a change-feed target folder."""
     return (cf.latest_versions(_versions(spark, target))

@@ -88,3 +88,18 @@ def test_stream_month_mart_retracts_replaced_lines(spark, dirs):
     current = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
     expected = spark_rows(marts.mart_region_month(current))
     assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])), expected)
+
+
+def test_compaction_keeps_the_current_lines(spark, dirs):
+    base = _base(spark)
+    _write_feed(spark, FEED, dirs["feed"], 0, 6)
+    _run(stream.change_feed_stream(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
+                                   dirs["target"], dirs["ck"]))
+    before = spark_rows(stream.current_table(spark, dirs["target"]))
+    assert stream.compact_change_log(spark, dirs["target"]) is not None
+    assert_rows_close(spark_rows(stream.current_table(spark, dirs["target"])), before)
+    _write_feed(spark, FEED, dirs["feed"], 6, len(FEED))
+    _run(stream.change_feed_stream(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
+                                   dirs["target"], dirs["ck"]))
+    expected = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
+    assert_rows_close(spark_rows(stream.current_table(spark, dirs["target"])), spark_rows(expected))
