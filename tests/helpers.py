@@ -19,7 +19,3 @@ def clean_lines(spark: SparkSession, rows: list[dict]) -> DataFrame:
 def extract_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """Raw extract rows (all text); unspecified columns are NULL."""
     return spark.createDataFrame([tuple(r.get(n) for n in EXTRACT_COLUMNS) for r in rows], EXTRACT_DDL)
-
-
-def values_frame(spark: SparkSession, column: str, values: list, dtype: str = "double") -> DataFrame:
-    return spark.createDataFrame([(v,) for v in values], f"{column} {dtype}")
