@@ -157,3 +157,45 @@ STANDARDIZE_PROFILES_SQL = with_clean_lines(f", p AS ({_PROFILE_SQL}) SELECT seg
     f"CASE WHEN stddev_pop({f}) OVER () = 0 THEN 0.0 "
     f"ELSE ({f} - avg({f}) OVER ()) / stddev_pop({f}) OVER () END AS {f}" for f in PROFILE_FEATURES)
     + " FROM p")
+
+
+def _det3(m: list[list[str]]) -> str:
+    (a, b, c), (d, e, f), (g, h, i) = m
+    return (f"(({a}) * (({e}) * ({i}) - ({f}) * ({h})) - ({b}) * (({d}) * ({i}) - ({f}) * ({g}))"
+            f" + ({c}) * (({d}) * ({h}) - ({e}) * ({g})))")
+
+
+def _regression_sql() -> str:
+    q, d, c = REGRESSION_FEATURES
+    cov = [[f"c_{q}_{q}", f"c_{q}_{d}", f"c_{q}_{c}"],
+           [f"c_{q}_{d}", f"c_{d}_{d}", f"c_{d}_{c}"],
+           [f"c_{q}_{c}", f"c_{d}_{c}", f"c_{c}_{c}"]]
+    rhs = [f"c_{q}_y", f"c_{d}_y", f"c_{c}_y"]
+
+    def replaced(col: int) -> list[list[str]]:
+        return [[rhs[r] if k == col else cov[r][k] for k in range(3)] for r in range(3)]
+
+    det = _det3(cov)
+    betas = [f"{_det3(replaced(k))} / {det}" for k in range(3)]
+    return with_clean_lines(f"""
+, data AS (SELECT sales, {q}, {d}, {c} FROM lines
+           WHERE sales IS NOT NULL AND {q} IS NOT NULL AND {d} IS NOT NULL AND {c} IS NOT NULL),
+  m AS (SELECT count(*) AS n, var_pop(sales) AS vy, avg(sales) AS my, avg({q}) AS mq, avg({d}) AS md,
+               avg({c}) AS mc,
+               covar_pop({q}, {q}) AS c_{q}_{q}, covar_pop({q}, {d}) AS c_{q}_{d},
+               covar_pop({q}, {c}) AS c_{q}_{c}, covar_pop({d}, {d}) AS c_{d}_{d},
+               covar_pop({d}, {c}) AS c_{d}_{c}, covar_pop({c}, {c}) AS c_{c}_{c},
+               covar_pop({q}, sales) AS c_{q}_y, covar_pop({d}, sales) AS c_{d}_y,
+               covar_pop({c}, sales) AS c_{c}_y
+        FROM data),
+  b AS (SELECT *, {betas[0]} AS bq, {betas[1]} AS bd, {betas[2]} AS bc FROM m)
+SELECT round(bq, 4) AS coef_quantity, round(bd, 4) AS coef_discount, round(bc, 4) AS coef_shipping_cost,
+       round(my - bq * mq - bd * md - bc * mc, 4) AS intercept,
+       round((bq * c_{q}_y + bd * c_{d}_y + bc * c_{c}_y) / vy, 4) AS r2, n AS rows
+FROM b
+""")
+
+
+# Reference SQL (DuckDB) for the regression: the centred normal equations
+# solved by Cramer's rule from covariance aggregates.
+SALES_REGRESSION_SQL = _regression_sql()

@@ -51,6 +51,7 @@ CASES = {
     "median_margin_by_category": (jobs.median_margin_by_category, stats.MEDIAN_MARGIN_BY_CATEGORY_SQL, False),
     "segment_profiles": (jobs.segment_profiles, models.SEGMENT_PROFILES_SQL, False),
     "standardize_profiles": (jobs.standardize_profiles, models.STANDARDIZE_PROFILES_SQL, False),
+    "sales_regression": (jobs.sales_regression, models.SALES_REGRESSION_SQL, False),
     "change_feed_upsert": (jobs.change_feed_upsert, changes.CHANGE_FEED_UPSERT_SQL, False),
     "change_feed_quarantine": (jobs.change_feed_quarantine, changes.CHANGE_FEED_QUARANTINE_SQL, False),
     "current_mart_region_year": (jobs.current_mart_region_year, changes.CURRENT_MART_REGION_YEAR_SQL, False),
