@@ -64,3 +64,14 @@ def test_approximate_distinct_customers_exact_for_small_groups(spark):
                                  "customer_id": f"c{i % 97}"} for i in range(2000)])
     (row,) = marts.approx_distinct_customers_month(lines).collect()
     assert row["customers"] == 97
+
+
+def test_sketch_counts_are_exact_for_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    ids = spark.range(0, 300 * 120).select((F.col("id") % 300).alias("g"), (F.col("id") / 300).cast("int").alias("k"))
+    rows = ids.filter(F.col("k") < (F.col("g") % 120) + 1).select(
+        "g", F.concat(F.lit("C-"), F.col("g"), F.lit("-"), F.col("k")).alias("c"))
+    got = rows.groupBy("g").agg(F.count_distinct("c").alias("exact"),
+                                F.hll_sketch_estimate(F.hll_sketch_agg("c", marts.HLL_LG_CONFIG_K)).alias("est"))
+    assert got.filter(F.col("exact") != F.col("est")).count() == 0
