@@ -58,29 +58,25 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: list[float],
     keys = list(group_cols)
     values = (df.select(*[F.col(k) for k in keys], F.col(value_col).cast("double").alias("_v"))
               .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = [r for r in values.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
-            if r["n"] > 0]
-        # Wanted order statistics per group: rank -> value (0-based ranks).
-        wanted: dict[tuple, dict[int, float | None]] = {}
-        brackets = {}  # id -> (group, lo, hi, below, ranks)
-        for row in stats:
-            g = tuple(row[k] for k in keys)
-            n = row["n"]
-            ranks = set()
-            for q in probs:
-                pos = (n - 1) * q
-                k = int(math.floor(pos))
-                ranks.add(k)
-                if pos > k and k + 1 < n:
-                    ranks.add(k + 1)
-            wanted[g] = {r: None for r in ranks}
-            brackets[len(brackets)] = (g, row["lo"], row["hi"], 0, n, sorted(ranks))
-        _solve(spark, values, keys, wanted, brackets, buckets, fetch_limit)
-    finally:
-        values.unpersist()
+    stats = [r for r in values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
+        if r["n"] > 0]
+    # Wanted order statistics per group: rank -> value (0-based ranks).
+    wanted: dict[tuple, dict[int, float | None]] = {}
+    brackets = {}  # id -> (group, lo, hi, below, ranks)
+    for row in stats:
+        g = tuple(row[k] for k in keys)
+        n = row["n"]
+        ranks = set()
+        for q in probs:
+            pos = (n - 1) * q
+            k = int(math.floor(pos))
+            ranks.add(k)
+            if pos > k and k + 1 < n:
+                ranks.add(k + 1)
+        wanted[g] = {r: None for r in ranks}
+        brackets[len(brackets)] = (g, row["lo"], row["hi"], 0, n, sorted(ranks))
+    _solve(spark, values, keys, wanted, brackets, buckets, fetch_limit)
 
     out = []
     for row in stats:
@@ -102,26 +98,43 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: list[float],
 
 
 def _solve(spark, values, keys, wanted, brackets, buckets, fetch_limit):
+    """Refine brackets until every wanted rank is solved.
+
+    The first round reads all values; afterwards only the values inside the
+    surviving brackets (normally a small fraction) are kept, persisted and
+    used for the remaining rounds, so the full input is read twice in all.
+    """
+    source, narrowed = values, None
     rounds = 0
-    while brackets:
-        rounds += 1
-        # Brackets whose values are all equal are solved without a pass.
-        open_ = {}
-        for bid, (g, lo, hi, below, n, ranks) in brackets.items():
-            if lo == hi:
-                for r in ranks:
-                    wanted[g][r] = lo
-            else:
-                open_[bid] = (g, lo, hi, below, n, ranks)
-        if not open_:
-            return
-        fetch = {b: v for b, v in open_.items() if v[4] <= fetch_limit or rounds > MAX_ROUNDS}
-        split = {b: v for b, v in open_.items() if b not in fetch}
-        if fetch:
-            _fetch_values(spark, values, keys, wanted, fetch)
-        if not split:
-            return
-        brackets = dict(enumerate(_split(spark, values, keys, split, buckets, stretch=rounds == 1)))
+    try:
+        while brackets:
+            rounds += 1
+            # Brackets whose values are all equal are solved without a pass.
+            open_ = {}
+            for bid, (g, lo, hi, below, n, ranks) in brackets.items():
+                if lo == hi:
+                    for r in ranks:
+                        wanted[g][r] = lo
+                else:
+                    open_[bid] = (g, lo, hi, below, n, ranks)
+            if not open_:
+                return
+            fetch = {b: v for b, v in open_.items() if v[4] <= fetch_limit or rounds > MAX_ROUNDS}
+            split = {b: v for b, v in open_.items() if b not in fetch}
+            if fetch:
+                _fetch_values(spark, source, keys, wanted, fetch)
+            if not split:
+                return
+            brackets = dict(enumerate(_split(spark, source, keys, split, buckets, stretch=rounds == 1)))
+            if narrowed is None and brackets:
+                frame = _bracket_frame(spark, keys, brackets, source)
+                narrowed = (source.join(frame, _in_bracket(source, frame, keys))
+                            .select(*[source[k] for k in keys], source["_v"])
+                            .persist(StorageLevel.MEMORY_AND_DISK))
+                source = narrowed
+    finally:
+        if narrowed is not None:
+            narrowed.unpersist()
 
 
 def _bracket_frame(spark, keys, brackets, values):
