@@ -4,18 +4,23 @@ Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 buffer, so a group holding a large share of the rows exhausts a single task.
 Here each requested order statistic is found by bracketing instead:
 
-1. one aggregation gives each group's count, minimum and maximum;
-2. every round splits each open bracket into equal-width buckets (on a
-   log-stretched scale, which keeps the order) and counts the values per
-   bucket (a partial aggregation, so only bucket counts are shuffled), then
-   keeps the bucket that holds the wanted rank;
-3. a bracket whose values are all equal is solved; one with few values left
-   is solved by fetching those values.
-
-Bucket assignment is monotone in the value, so every bucket is a contiguous
-range of values and the rank bookkeeping is exact.  Only histograms of at
-most ``buckets`` rows per bracket reach the driver.  Percentiles interpolate
-linearly between the order statistics at position (n - 1) * q.
+1. one aggregation counts each group's values per bucket of a fixed,
+   data-independent scale: equal widths of sign(v) * log(1 + |v|) across the
+   whole double range, so heavy tails and any magnitude spread over many
+   buckets.  The counts give each group's size, hence the wanted ranks, and
+   the bucket holding each rank;
+2. only the values inside those buckets are kept (a second and last pass over
+   the input) and persisted;
+3. each later round splits an open bracket into equal-width buckets and
+   counts values per bucket over the kept values, keeping the bucket that
+   holds the rank; a bracket whose values are all equal is solved, one with
+   few values left is solved by fetching them.
+
+Every bucket map is monotone in the value, so a bucket is a contiguous range
+of values and the rank bookkeeping is exact.  The counting is a partial
+aggregation (only bucket counts are shuffled) and only histograms and
+bounded candidate lists reach the driver.  Percentiles interpolate linearly
+between the order statistics at position (n - 1) * q.
 """
 
 from __future__ import annotations
@@ -31,12 +36,22 @@ from pyspark.sql import types as T
 DEFAULT_BUCKETS = 4096
 DEFAULT_FETCH_LIMIT = 50_000
 MAX_ROUNDS = 64
+# Buckets of the first, fixed scale; sign(v) * log(1 + |v|) of any finite
+# double lies within +-STRETCH_LIMIT.
+FIRST_BUCKETS = 1 << 16
+STRETCH_LIMIT = 710.0
 
 
 def _stretch(v):
     return F.signum(v) * F.log1p(F.abs(v))
 
 
+def _first_bucket(v):
+    width = 2 * STRETCH_LIMIT / FIRST_BUCKETS
+    raw = F.floor((_stretch(v) + F.lit(STRETCH_LIMIT)) / F.lit(width))
+    return F.least(F.greatest(raw, F.lit(0)), F.lit(FIRST_BUCKETS - 1)).cast("int")
+
+
 def _in_bracket(left: DataFrame, right: DataFrame, keys: list[str]):
     """Join condition: same group (NULL keys equal) and value inside the bracket."""
     cond = left["_v"].between(right["_lo"], right["_hi"])
@@ -45,43 +60,65 @@ def _in_bracket(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
+def _ranks(n: int, probs: list[float]) -> list[int]:
+    """0-based order statistics needed to interpolate ``probs`` over n values."""
+    ranks = set()
+    for q in probs:
+        pos = (n - 1) * q
+        k = int(math.floor(pos))
+        ranks.add(k)
+        if pos > k and k + 1 < n:
+            ranks.add(k + 1)
+    return sorted(ranks)
+
+
+def _assign(g, cells, below, ranks):
+    """Brackets (group, lo, hi, below, count, ranks) for the cells that hold
+    the ranks; ``cells`` are (bucket, count, min, max), any order."""
+    out = []
+    seen = below
+    pending = sorted(ranks)
+    for _b, c, mn, mx in sorted(cells):
+        inside = [r for r in pending if r < seen + c]
+        if inside:
+            out.append((g, mn, mx, seen, c, inside))
+            pending = [r for r in pending if r >= seen + c]
+        seen += c
+        if not pending:
+            break
+    return out
+
+
 def exact_percentiles(df: DataFrame, value_col: str, probs: list[float],
                       group_cols: tuple[str, ...] | list[str] = (),
                       buckets: int = DEFAULT_BUCKETS,
                       fetch_limit: int = DEFAULT_FETCH_LIMIT) -> DataFrame:
-    """Exact percentiles of ``value_col`` per group, NULL values ignored.
+    """Exact percentiles of ``value_col`` per group, NULL and NaN values ignored.
 
-    Returns one row per group present with at least one non-NULL value:
-    the group columns and one double column ``p<i>`` per entry of ``probs``.
+    Returns one row per group present with at least one value: the group
+    columns and one double column ``p<i>`` per entry of ``probs``.
     """
     spark: SparkSession = df.sparkSession
     keys = list(group_cols)
     values = (df.select(*[F.col(k) for k in keys], F.col(value_col).cast("double").alias("_v"))
               .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    stats = [r for r in values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
-        if r["n"] > 0]
-    # Wanted order statistics per group: rank -> value (0-based ranks).
+    hist = (values.groupBy(*keys, _first_bucket(F.col("_v")).alias("_bucket"))
+            .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))
+            .collect())
+    cells = defaultdict(list)
+    for row in hist:
+        cells[tuple(row[k] for k in keys)].append((row["_bucket"], row["c"], row["mn"], row["mx"]))
+    sizes = {g: sum(c for _b, c, _mn, _mx in cs) for g, cs in cells.items()}
     wanted: dict[tuple, dict[int, float | None]] = {}
-    brackets = {}  # id -> (group, lo, hi, below, ranks)
-    for row in stats:
-        g = tuple(row[k] for k in keys)
-        n = row["n"]
-        ranks = set()
-        for q in probs:
-            pos = (n - 1) * q
-            k = int(math.floor(pos))
-            ranks.add(k)
-            if pos > k and k + 1 < n:
-                ranks.add(k + 1)
+    brackets = []
+    for g, cs in cells.items():
+        ranks = _ranks(sizes[g], probs)
         wanted[g] = {r: None for r in ranks}
-        brackets[len(brackets)] = (g, row["lo"], row["hi"], 0, n, sorted(ranks))
-    _solve(spark, values, keys, wanted, brackets, buckets, fetch_limit)
+        brackets += _assign(g, cs, 0, ranks)
+    _solve(spark, values, keys, wanted, dict(enumerate(brackets)), buckets, fetch_limit)
 
     out = []
-    for row in stats:
-        g = tuple(row[k] for k in keys)
-        n = row["n"]
+    for g, n in sizes.items():
         vals = []
         for q in probs:
             pos = (n - 1) * q
@@ -100,9 +137,8 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: list[float],
 def _solve(spark, values, keys, wanted, brackets, buckets, fetch_limit):
     """Refine brackets until every wanted rank is solved.
 
-    The first round reads all values; afterwards only the values inside the
-    surviving brackets (normally a small fraction) are kept, persisted and
-    used for the remaining rounds, so the full input is read twice in all.
+    Before the first refinement only the values inside the open brackets are
+    kept and persisted (one pass over the input); all later rounds read them.
     """
     source, narrowed = values, None
     rounds = 0
@@ -119,19 +155,19 @@ def _solve(spark, values, keys, wanted, brackets, buckets, fetch_limit):
                     open_[bid] = (g, lo, hi, below, n, ranks)
             if not open_:
                 return
+            if narrowed is None:
+                frame = _bracket_frame(spark, keys, open_, source)
+                narrowed = (source.join(frame, _in_bracket(source, frame, keys))
+                            .select(*[source[k] for k in keys], source["_v"])
+                            .persist(StorageLevel.MEMORY_AND_DISK))
+                source = narrowed
             fetch = {b: v for b, v in open_.items() if v[4] <= fetch_limit or rounds > MAX_ROUNDS}
             split = {b: v for b, v in open_.items() if b not in fetch}
             if fetch:
                 _fetch_values(spark, source, keys, wanted, fetch)
             if not split:
                 return
-            brackets = dict(enumerate(_split(spark, source, keys, split, buckets, stretch=rounds == 1)))
-            if narrowed is None and brackets:
-                frame = _bracket_frame(spark, keys, brackets, source)
-                narrowed = (source.join(frame, _in_bracket(source, frame, keys))
-                            .select(*[source[k] for k in keys], source["_v"])
-                            .persist(StorageLevel.MEMORY_AND_DISK))
-                source = narrowed
+            brackets = dict(enumerate(_split(spark, source, keys, split, buckets)))
     finally:
         if narrowed is not None:
             narrowed.unpersist()
@@ -158,19 +194,10 @@ def _fetch_values(spark, values, keys, wanted, brackets):
             wanted[g][r] = vals[r - below]
 
 
-def _split(spark, values, keys, brackets, buckets, stretch=False):
+def _split(spark, values, keys, brackets, buckets):
     frame = _bracket_frame(spark, keys, brackets, values)
-    raw_width = (frame["_hi"] - frame["_lo"]) / F.lit(float(buckets))
-    raw = F.floor((values["_v"] - frame["_lo"]) / raw_width)
-    if stretch:
-        # First round over [min, max]: buckets equal-width on sign(v)*log(1+|v|).
-        # The map keeps the order, so each bucket is still a contiguous range
-        # of values, and heavy tails no longer crowd almost every value into
-        # one bucket.  Brackets too narrow to stretch keep raw buckets.
-        lo_t, hi_t = _stretch(frame["_lo"]), _stretch(frame["_hi"])
-        width = (hi_t - lo_t) / F.lit(float(buckets))
-        raw = F.when(width > 0, F.floor((_stretch(values["_v"]) - lo_t) / width)).otherwise(raw)
-    bucket = F.least(raw, F.lit(buckets - 1)).cast("int")
+    width = (frame["_hi"] - frame["_lo"]) / F.lit(float(buckets))
+    bucket = F.least(F.floor((values["_v"] - frame["_lo"]) / width), F.lit(buckets - 1)).cast("int")
     joined = values.join(frame, _in_bracket(values, frame, keys))
     hist = (joined.groupBy("_bid", bucket.alias("_bucket"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))
@@ -180,22 +207,5 @@ def _split(spark, values, keys, brackets, buckets, stretch=False):
         per_bracket[row["_bid"]].append((row["_bucket"], row["c"], row["mn"], row["mx"]))
     nxt = []
     for bid, (g, _lo, _hi, below, _n, ranks) in brackets.items():
-        cells = sorted(per_bracket[bid])
-        # Group the ranks by the bucket that holds them.
-        by_cell = defaultdict(list)
-        for r in ranks:
-            seen = below
-            for idx, (_b, c, _mn, _mx) in enumerate(cells):
-                if r < seen + c:
-                    by_cell[idx].append(r)
-                    break
-                seen += c
-        seen = below
-        starts = []
-        for _b, c, _mn, _mx in cells:
-            starts.append(seen)
-            seen += c
-        for idx, rs in by_cell.items():
-            _b, c, mn, mx = cells[idx]
-            nxt.append((g, mn, mx, starts[idx], c, sorted(rs)))
+        nxt += _assign(g, per_bracket[bid], below, ranks)
     return nxt
