@@ -34,6 +34,8 @@ def _base(spark):
     ])
 
 
+# A made-up change feed for the test, covering late, replayed, unknown and
+# invalid changes.
 FEED = [
     _change(1, 1, "upsert", 1, "11"),
     _change(2, 5, "UPSERT ", 1, "15"),

@@ -17,6 +17,7 @@ def _row(order_id, year, week, mode, sales, profit, **extra):
 
 
 def test_cleaning_rebuilds_dates_and_derives_shipping(spark):
+    # Made-up extract rows with broken years, weeks, modes and profits.
     rows = [
         _row("AA-2011-1", "2011", "1", "Same Day", "100", "20", row_id="1"),
         _row("AA-2012-2", None, None, "FIRST CLASS", "50", "-25", row_id="2"),
@@ -42,6 +43,7 @@ def test_cleaning_rebuilds_dates_and_derives_shipping(spark):
 
 
 def test_cleaning_drops_invalid_lines_and_keeps_repeats(spark):
+    # Made-up rows with deliberately broken order ids and sales for the test.
     rows = [
         _row(None, "2011", "1", "Same Day", "100", "1", row_id="1"),
         _row("NA", "2011", "1", "Same Day", "100", "1", row_id="2"),
