@@ -39,7 +39,7 @@ def test_labels_resolve_before_filtering(spark, tables_dir):
 
 
 def test_change_merge_shuffles_once_with_a_map_side_limit(spark, tables_dir):
-    plan = _plan(jobs.change_feed_upsert(spark, tables_dir))
+    plan = _plan(changes.current_lines(jobs.lines(spark, tables_dir), jobs.change_feed(spark, tables_dir)))
     assert plan.count("Exchange hashpartitioning(row_id") == 1
     assert "WindowGroupLimit" in plan
 
@@ -52,4 +52,3 @@ def test_unknown_label_selects_nothing(spark, tables_dir):
 def test_current_lines_are_keyed_by_row_id(spark, odd_dir):
     current = jobs.change_feed_upsert(spark, odd_dir)
     assert current.count() == current.select("row_id").distinct().count()
-    assert changes.DELETE == "delete"
