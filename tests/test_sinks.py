@@ -139,10 +139,16 @@ def test_star_load_buckets_both_sides_and_rejects_long_strings(spark, tables_dir
     sizes = {r["table_name"]: r["rows"] for r in warehouse.warehouse_star_load(
         spark, lines, _targets(spark, tables_dir), out, buckets=4).collect()}
     assert sizes == {"fact_orders": 9, "dim_customer": 3}
-    joined = spark.table("fact_orders").join(spark.table("dim_customer"), "customer_id")
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.count() == 9
-    assert "SortMergeJoin" not in plan or "Exchange hashpartitioning" not in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = spark.table("fact_orders").join(spark.table("dim_customer"), "customer_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 9
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
     long_name = clean_lines(spark, [{"row_id": 1, "order_id": "x" * 40, "sales": 1.0, "customer_id": "C"}])
     with pytest.raises(SchemaLimitError):
