@@ -395,7 +395,10 @@ def product_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_product_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-nearest search over every product (no catalog cap)."""
+    """Near-nearest search over every product (no catalog cap), through a
+    stored vector table and cluster index."""
+    home = _home(spark, tables_dir, "search")
     docs = dimensions.product_documents(dimensions.product_dimension(lines(spark, tables_dir)))
-    vectors = search.embed_documents(docs)
-    return search.approx_product_search(read_table(spark, tables_dir, "search_requests"), vectors)
+    vectors = search.product_vector_table(spark, docs, os.path.join(home, "all_product_vectors"))
+    return search.approx_product_search(read_table(spark, tables_dir, "search_requests"), vectors,
+                                        os.path.join(home, "vector_index"))

@@ -10,8 +10,9 @@
 * :func:`approximate_search` is an inverted-file index for catalogs too
   large to broadcast: MLlib k-means (cosine) assigns products to clusters,
   each query probes its nearest clusters, and queries meet only the products
-  of those clusters in one grouped pandas step scored with NumPy.  Query groups are
-  salted, so a popular query text or a crowded cluster is split over tasks.
+  of those clusters in one grouped pandas step scored with NumPy.  Crowded
+  clusters are cut into parts and heavily probed ones into salts, so every
+  group holds a bounded number of queries and products.
 
 Requests are first reduced to distinct normalised texts (one text may stand
 for a large share of all requests); results are joined back through a
@@ -28,13 +29,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.text import DEFAULT_DIMENSIONS, normalized_text, with_embedding
+from salesframe.session import work_dir
 from salesframe.sources.tables import path_exists
 
 DEFAULT_RESULTS = 5
 # Largest catalog scored exactly by broadcasting its matrix (rows).
 EXACT_LIMIT = 50_000
-# Salt buckets used to split hot query texts and crowded clusters.
+# Salt buckets used to spread a popular query text over tasks when joining
+# results back to requests.
 SALT = 8
+# Most queries and products scored together in one group of the cluster index.
+GROUP_QUERIES = 20_000
+GROUP_PRODUCTS = 50_000
 
 RESULT_SCHEMA = "qkey string, rank int, id string, distance double"
 
@@ -163,8 +169,14 @@ def build_index(vectors: DataFrame, clusters: int, seed: int = 7):
 
 
 def approximate_search(queries: DataFrame, assigned: DataFrame, centroids: np.ndarray,
-                       probes: int = 4, salt: int = SALT) -> DataFrame:
-    """Near-nearest products per query through the cluster index."""
+                       probes: int = 4, group_queries: int = GROUP_QUERIES,
+                       group_products: int = GROUP_PRODUCTS) -> DataFrame:
+    """Near-nearest products per query through the cluster index.
+
+    Queries meet only the products of their ``probes`` nearest clusters, in
+    groups of at most about ``group_queries`` queries and ``group_products``
+    products each.
+    """
     spark = queries.sparkSession
     shared = spark.sparkContext.broadcast(centroids)
     probes = int(min(probes, len(centroids)))
@@ -181,15 +193,29 @@ def approximate_search(queries: DataFrame, assigned: DataFrame, centroids: np.nd
             yield pd.DataFrame({"qkey": np.repeat(pdf["qkey"].to_numpy(), probes),
                                 "cluster": near.reshape(-1).astype(np.int32)})
 
+    # The probe results feed both the group sizing and the groups; a reliable
+    # checkpoint in the shared folder computes them once.
+    work_dir(spark)
     probed = (queries.select("qkey", "qvec").mapInPandas(probe, "qkey string, cluster int")
-              .join(queries.select("qkey", "k", "qvec"), "qkey"))
-    probed = probed.withColumn("_salt", F.pmod(F.xxhash64("qkey"), F.lit(salt)).cast("int"))
-    products = assigned.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    # Queries and the products of their probed clusters meet in one group per
-    # (cluster, salt): a tagged union grouped once, scored with NumPy.
-    tagged = probed.select("cluster", "_salt", F.lit(True).alias("_query"), F.col("qkey").alias("_key"),
-                           "k", F.col("qvec").alias("_vec")).unionByName(
-        products.select("cluster", "_salt", F.lit(False).alias("_query"), F.col("id").alias("_key"),
+              .join(queries.select("qkey", "k", "qvec"), "qkey")).checkpoint(eager=True)
+    # Each (cluster, salt, part) group holds a bounded share of a cluster: a
+    # cluster with many products is cut into parts, one probed by many queries
+    # into salts; queries are copied to every part, products to every salt.
+    n_p = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_np"))
+    n_q = probed.groupBy("cluster").agg(F.count(F.lit(1)).alias("_nq"))
+    layout = F.broadcast(n_p.join(n_q, "cluster", "full").select(
+        "cluster",
+        F.greatest(F.lit(1), F.ceil(F.coalesce("_np", F.lit(0)) / F.lit(group_products))).cast("int").alias("_parts"),
+        F.greatest(F.lit(1), F.ceil(F.coalesce("_nq", F.lit(0)) / F.lit(group_queries))).cast("int").alias("_salts")))
+    probed = (probed.join(layout, "cluster")
+              .withColumn("_salt", F.pmod(F.xxhash64("qkey"), F.col("_salts")).cast("int"))
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))))
+    products = (assigned.join(layout, "cluster")
+                .withColumn("_part", F.pmod(F.xxhash64("id"), F.col("_parts")).cast("int"))
+                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))))
+    tagged = probed.select("cluster", "_salt", "_part", F.lit(True).alias("_query"),
+                           F.col("qkey").alias("_key"), "k", F.col("qvec").alias("_vec")).unionByName(
+        products.select("cluster", "_salt", "_part", F.lit(False).alias("_query"), F.col("id").alias("_key"),
                         F.lit(None).cast("int").alias("k"), F.col("embedding").alias("_vec")))
 
     def score(group: pd.DataFrame) -> pd.DataFrame:
@@ -201,20 +227,41 @@ def approximate_search(queries: DataFrame, assigned: DataFrame, centroids: np.nd
         return _top_k(queries_g["_key"].tolist(), queries_g["_vec"].tolist(),
                       queries_g["k"].tolist(), ids, mat)
 
-    partial = tagged.groupBy("cluster", "_salt").applyInPandas(score, RESULT_SCHEMA)
+    partial = tagged.groupBy("cluster", "_salt", "_part").applyInPandas(score, RESULT_SCHEMA)
     w = Window.partitionBy("qkey").orderBy("distance", "id")
     return (partial.withColumn("rank", F.row_number().over(w))
             .join(queries.select("qkey", "k"), "qkey")
             .filter(F.col("rank") <= F.col("k")).select("qkey", "rank", "id", "distance"))
 
 
-def approx_product_search(requests: DataFrame, vectors: DataFrame, clusters: int | None = None,
-                          probes: int = 4, dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
-    """Every request answered through the cluster index (near-nearest)."""
+def vector_index(spark: SparkSession, vectors: DataFrame, path: str, clusters: int | None = None,
+                 rebuild: bool = False):
+    """The cluster index stored under ``path``: built once, reused after.
+
+    Returns the products with their cluster (read from the stored table) and
+    the centroid matrix.  Without ``clusters`` about sqrt(products) are used.
+    """
+    assigned_path, centroids_path = f"{path}/assigned", f"{path}/centroids"
+    done = path_exists(spark, f"{assigned_path}/_SUCCESS") and path_exists(spark, f"{centroids_path}/_SUCCESS")
+    if rebuild or not done:
+        if clusters is None:
+            clusters = max(2, int(np.sqrt(max(vectors.count(), 1))))
+        assigned, centroids = build_index(vectors, clusters)
+        assigned.sortWithinPartitions("cluster").write.mode("overwrite").parquet(assigned_path)
+        spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centroids)],
+                              "cluster int, centroid array<float>").coalesce(1) \
+            .write.mode("overwrite").parquet(centroids_path)
+    rows = spark.read.parquet(centroids_path).orderBy("cluster").collect()
+    centroids = np.array([r["centroid"] for r in rows], dtype=np.float32)
+    return spark.read.parquet(assigned_path), centroids
+
+
+def approx_product_search(requests: DataFrame, vectors: DataFrame, index_path: str,
+                          clusters: int | None = None, probes: int = 4,
+                          dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
+    """Every request answered through the stored cluster index (near-nearest)."""
+    spark = requests.sparkSession
     reqs = request_texts(requests)
-    if clusters is None:
-        n = vectors.count()
-        clusters = max(2, int(np.sqrt(max(n, 1))))
-    assigned, centroids = build_index(vectors, clusters)
+    assigned, centroids = vector_index(spark, vectors, index_path, clusters)
     results = approximate_search(distinct_queries(reqs, dimensions), assigned, centroids, probes)
     return answer_requests(reqs, results, vectors)

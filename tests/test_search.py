@@ -93,6 +93,11 @@ def test_approximate_search_recall(spark):
                                     "qkey string, k int, qvec array<float>")
     exact = {(r["qkey"], r["id"]) for r in search.exact_search(queries, vectors).collect()}
     assigned, centroids = search.build_index(vectors, clusters=6)
+    assigned = assigned.cache()
     approx = {(r["qkey"], r["id"]) for r in
               search.approximate_search(queries, assigned, centroids, probes=2).collect()}
     assert len(approx & exact) / len(exact) >= 0.9
+    # Cutting clusters into small parts and salts changes the work split, not the answer.
+    split = {(r["qkey"], r["id"]) for r in search.approximate_search(
+        queries, assigned, centroids, probes=2, group_queries=3, group_products=7).collect()}
+    assert split == approx
