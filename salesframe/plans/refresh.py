@@ -65,6 +65,23 @@ def etl_refresh(spark: SparkSession, extract: DataFrame, dictionary: DataFrame,
     return spark.createDataFrame([(rows_read, rows_written)], "rows_read bigint, rows_written bigint")
 
 
+def register_sql_views(spark: SparkSession, lines: DataFrame, shared: bool = False) -> list[str]:
+    """Make the clean lines and the marts queryable with ``spark.sql``.
+
+    Views are plans, not copies: a query over ``mart_region_year`` runs the
+    mart's aggregation over the lines.  Returns the view names.
+    """
+    views = {
+        "order_lines": lines,
+        "mart_region_year": marts.mart_region_year(lines),
+        "mart_region_year_weighted": marts.mart_region_year_weighted(lines),
+        "mart_region_month": marts.mart_region_month(lines),
+    }
+    for name, df in views.items():
+        register_view(spark, name, df, shared)
+    return list(views)
+
+
 class MissingTableError(FileNotFoundError):
     """Raised when a stored table is absent."""
 

@@ -24,6 +24,13 @@ def replace_bucketed_table(df: DataFrame, name: str, path: str, key: str, bucket
      .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
 
 
-def register_view(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Expose ``df`` to SQL under ``name`` for this session."""
-    df.createOrReplaceTempView(name)
+def register_view(spark: SparkSession, name: str, df: DataFrame, shared: bool = False) -> None:
+    """Expose ``df`` to SQL under ``name``.
+
+    A session view by default; with ``shared`` a global view, visible to
+    every session of the application as ``global_temp.<name>``.
+    """
+    if shared:
+        df.createOrReplaceGlobalTempView(name)
+    else:
+        df.createOrReplaceTempView(name)

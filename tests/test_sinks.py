@@ -153,3 +153,12 @@ def test_star_load_buckets_both_sides_and_rejects_long_strings(spark, tables_dir
     long_name = clean_lines(spark, [{"row_id": 1, "order_id": "x" * 40, "sales": 1.0, "customer_id": "C"}])
     with pytest.raises(SchemaLimitError):
         warehouse.warehouse_star_load(spark, long_name, _targets(spark, tables_dir), out, buckets=4)
+
+
+def test_sql_views_serve_spark_sql(spark):
+    lines = clean_lines(spark, [{"row_id": 1, "order_id": "A", "sales": 2.0, "region": "R", "year": 2012},
+                                {"row_id": 2, "order_id": "B", "sales": 3.0, "region": "R", "year": 2012}])
+    names = refresh.register_sql_views(spark, lines, shared=True)
+    assert "mart_region_year" in names
+    (row,) = spark.sql("SELECT revenue, order_lines FROM global_temp.mart_region_year").collect()
+    assert (row["revenue"], row["order_lines"]) == (5.0, 2)
