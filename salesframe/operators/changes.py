@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesframe.operators.cleaning import CLEAN_ORDER_LINES_SQL, line_values
+from salesframe.functions.parsing import DECIMAL_TEXT_DUCKDB, duckdb_missing_list
+from salesframe.operators.cleaning import CLEAN_ORDER_LINES_SQL, duckdb_clean_sql, line_values
 from salesframe.operators.marts import MART_REGION_YEAR_BODY
 from salesframe.operators.quality import QUALITY_REPORT_BODY
 from salesframe.schema import CLEAN_COLUMNS, EXTRACT_COLUMNS
@@ -148,7 +149,6 @@ def late_changes(arrivals: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
 
 
 def _duck_quarantine_sql() -> str:
-    from salesframe.functions.parsing import DECIMAL_TEXT_DUCKDB, duckdb_missing_list
     return f"""
 WITH ops AS (SELECT DISTINCT change_id, row_id AS row_text, extracted_at, lower(trim(op)) AS op_n,
                     order_id, sales FROM order_line_changes)
@@ -167,10 +167,9 @@ CHANGE_FEED_QUARANTINE_SQL = _duck_quarantine_sql()
 
 
 def _duck_current_sql() -> str:
-    from salesframe.operators.cleaning import _duckdb_clean_sql
     cols = ", ".join(CLEAN_COLUMNS)
     nulls = ", ".join("NULL" for _ in CLEAN_COLUMNS[1:])
-    upserts = _duckdb_clean_sql(
+    upserts = duckdb_clean_sql(
         "(SELECT * FROM order_line_changes WHERE lower(trim(op)) = 'upsert')",
         extra=("extracted_at", "change_id"))
     tie = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_BREAK)
@@ -199,12 +198,8 @@ def with_current_lines(select_sql: str) -> str:
     return f"WITH lines AS ({CHANGE_FEED_UPSERT_SQL})\n{select_sql}"
 
 
-def _current_sql(body: str) -> str:
-    return with_current_lines(body)
-
-
 # Reference SQL (DuckDB) for the main mart over the current lines.
-CURRENT_MART_REGION_YEAR_SQL = _current_sql(MART_REGION_YEAR_BODY)
+CURRENT_MART_REGION_YEAR_SQL = with_current_lines(MART_REGION_YEAR_BODY)
 
 # Reference SQL (DuckDB) for the quality checks over the current lines.
-CURRENT_QUALITY_REPORT_SQL = _current_sql(QUALITY_REPORT_BODY)
+CURRENT_QUALITY_REPORT_SQL = with_current_lines(QUALITY_REPORT_BODY)

@@ -129,7 +129,9 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     return line_values(raw).filter("_keep").drop("_keep")
 
 
-def _duckdb_clean_sql(source: str, extra: tuple[str, ...] = ()) -> str:
+def duckdb_clean_sql(source: str, extra: tuple[str, ...] = ()) -> str:
+    """DuckDB SQL of the cleaning rule over any extract-shaped ``source``;
+    ``extra`` columns are carried through unchanged."""
     cols = ", ".join(c for c in (*EXTRACT_COLUMNS, *extra))
     tail = "".join(f", {c}" for c in extra)
     missing = duckdb_missing_list()
@@ -170,7 +172,7 @@ FROM (
 
 
 # Reference SQL (DuckDB) for the clean order lines over the raw extract.
-CLEAN_ORDER_LINES_SQL = _duckdb_clean_sql("order_extract")
+CLEAN_ORDER_LINES_SQL = duckdb_clean_sql("order_extract")
 
 # Reference SQL (DuckDB) for the header mapping of the extract.
 NORMALIZE_HEADERS_SQL = """
