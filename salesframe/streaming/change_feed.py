@@ -14,7 +14,9 @@ Target folder layout::
     changes/batch=<id>/      the batch's winning version per row_id,
                              tombstones for deletes included
     quarantine/batch=<id>/   the batch's changes that cannot be applied
-    cells/v=<id>/            (monthly mart) sums per month, region, customer
+    cells/initial/           (monthly mart) starting sums per month, region, customer
+    cells/deltas/batch=<id>/ (monthly mart) the batch's changes to those sums
+    cells/folded/through=<id>/ (monthly mart) sums with deltas up to <id> folded in
     compacted/through=<id>/  base and batches up to <id> folded together
 
 The current lines are ``base`` plus all change batches reduced to the latest
@@ -264,29 +266,16 @@ def _contributions(lines: DataFrame, sign: int) -> DataFrame:
         s.cast("bigint").alias("lines"))
 
 
-def _cells(contribs: DataFrame) -> DataFrame:
+def _cells(contribs: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Sums per (month, region, customer).  Deltas keep every changed cell;
+    totals drop cells whose lines have all gone."""
     keys = [F.col("month"), F.col("region"), F.col("customer_id")]
-    return (contribs.groupBy(*keys)
-            .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
-                 F.sum("profit_n").alias("profit_n"), F.sum("lines").alias("lines"))
-            .filter(F.col("lines") != 0))
-
-
-def _latest_cells_version(spark: SparkSession, cells_dir: str, before: int) -> str | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(cells_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v="):
-            v = int(name[2:])
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            if v < before and done and (best is None or v > best):
-                best = v
-    return None if best is None else os.path.join(cells_dir, f"v={best}")
+    summed = (contribs.groupBy(*keys)
+              .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
+                   F.sum("profit_n").alias("profit_n"), F.sum("lines").alias("lines")))
+    if keep_empty:
+        return summed
+    return summed.filter(F.col("lines") != 0)
 
 
 def mart_from_cells(cells: DataFrame) -> DataFrame:
@@ -298,10 +287,60 @@ def mart_from_cells(cells: DataFrame) -> DataFrame:
         F.count("customer_id").alias("customers"))
 
 
-def current_month_mart(spark: SparkSession, target: str) -> DataFrame:
+def _folded_cells(spark: SparkSession, cells_dir: str) -> tuple[str, int | None]:
+    """The newest complete snapshot of summed cells and the last batch it holds."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(os.path.join(cells_dir, "folded"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = None
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                n = int(name[len("through="):])
+                best = n if best is None or n > best else best
+    if best is None:
+        return os.path.join(cells_dir, "initial"), None
+    return os.path.join(cells_dir, "folded", f"through={best}"), best
+
+
+def _cell_deltas(spark: SparkSession, target: str, through: int | None = None) -> DataFrame:
+    """The newest cell snapshot plus the batch deltas it does not hold yet
+    (up to batch ``through`` when given)."""
+    cells_dir = _paths(target)["cells"]
+    snapshot_path, folded = _folded_cells(spark, cells_dir)
+    snapshot = spark.read.parquet(snapshot_path)
+    deltas_dir = os.path.join(cells_dir, "deltas")
+    if not path_exists(spark, deltas_dir):
+        return snapshot
+    schema = T.StructType(snapshot.schema.fields + [T.StructField("batch", T.IntegerType())])
+    deltas = spark.read.schema(schema).option("basePath", deltas_dir).parquet(deltas_dir)
+    if folded is not None:
+        deltas = deltas.filter(F.col("batch") > folded)
+    if through is not None:
+        deltas = deltas.filter(F.col("batch") <= through)
+    return snapshot.unionByName(deltas.select(*snapshot.columns))
+
+
+def compact_cells(spark: SparkSession, target: str) -> int | None:
+    """Fold the cell deltas into a new snapshot of summed cells; returns the
+    last batch folded.  Older snapshots and deltas are left in place."""
     cells_dir = _paths(target)["cells"]
-    latest = _latest_cells_version(spark, cells_dir, before=1 << 62)
-    return mart_from_cells(spark.read.parquet(latest))
+    deltas_dir = os.path.join(cells_dir, "deltas")
+    if not path_exists(spark, deltas_dir):
+        return None
+    last = spark.read.option("basePath", deltas_dir).parquet(deltas_dir).agg(F.max("batch")).first()[0]
+    if last is None or last == _folded_cells(spark, cells_dir)[1]:
+        return last
+    folded = _cells(_cell_deltas(spark, target, through=last))
+    folded.write.mode("overwrite").parquet(os.path.join(cells_dir, "folded", f"through={last}"))
+    return last
+
+
+def current_month_mart(spark: SparkSession, target: str) -> DataFrame:
+    """The monthly region mart held by a streaming target: the starting cells
+    and all batch deltas summed per cell, then rolled up."""
+    return mart_from_cells(_cells(_cell_deltas(spark, target)))
 
 
 def stream_current_mart_region_month(spark: SparkSession, base_lines: DataFrame, feed: DataFrame,
@@ -310,15 +349,16 @@ def stream_current_mart_region_month(spark: SparkSession, base_lines: DataFrame,
     """Keep the monthly region mart current as changes stream in.
 
     Per batch: log the batch's winning versions; for the row_ids it touches,
-    take their current version before and after the batch; subtract the old
-    contributions and add the new ones to the previous cells version; write
-    the result as the batch's cells version.  Cells are per (month, region,
-    customer), so exact distinct customers survive retraction.  Only the
-    row-id buckets the batch touches are read from the base and the log.
+    take their current version before and after the batch; write the old
+    contributions subtracted and the new ones added, summed per (month,
+    region, customer), as the batch's cell delta.  The work per batch depends
+    on the batch, not on the size of the mart, and cells per customer keep
+    exact distinct customers under retraction.  Only the row-id buckets the
+    batch touches are read from the base and the log.
     """
     buckets = ensure_base(spark, base_lines, target, buckets)
     cells_dir = _paths(target)["cells"]
-    initial = os.path.join(cells_dir, "v=-1")
+    initial = os.path.join(cells_dir, "initial")
     if not path_exists(spark, os.path.join(initial, "_SUCCESS")):
         start = cf.latest_versions(_versions(spark, target, before=-1))
         _cells(_contributions(start, 1)).write.mode("overwrite").parquet(initial)
@@ -331,10 +371,8 @@ def stream_current_mart_region_month(spark: SparkSession, base_lines: DataFrame,
         stored = _versions(s, target, before=batch_id, only_buckets=touched)
         before = cf.latest_versions(stored.join(keys, "row_id", "left_semi"))
         after = cf.latest_versions(before.unionByName(winners.select(*before.columns)))
-        previous = s.read.parquet(_latest_cells_version(s, cells_dir, batch_id))
-        delta = _contributions(before, -1).unionByName(_contributions(after, 1))
-        merged = _cells(previous.unionByName(delta))
-        merged.write.mode("overwrite").parquet(os.path.join(cells_dir, f"v={batch_id}"))
+        delta = _cells(_contributions(before, -1).unionByName(_contributions(after, 1)), keep_empty=True)
+        delta.write.mode("overwrite").parquet(os.path.join(cells_dir, "deltas", f"batch={batch_id}"))
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -103,3 +103,26 @@ def test_compaction_keeps_the_current_lines(spark, dirs):
                                    dirs["target"], dirs["ck"]))
     expected = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
     assert_rows_close(spark_rows(stream.current_table(spark, dirs["target"])), spark_rows(expected))
+
+
+def test_folding_cell_deltas_keeps_the_mart(spark, dirs):
+    import datetime as dt
+
+    from helpers import clean_lines
+
+    base = clean_lines(spark, [
+        {"row_id": r, "order_id": "A-2012-1", "sales": s_, "profit": 1.0, "region": "R",
+         "customer_id": c, "order_date": dt.date(2012, 1, 15)}
+        for r, s_, c in [(1, 10.0, "x"), (2, 20.0, "y"), (3, 30.0, "y")]])
+    _write_feed(spark, FEED, dirs["feed"], 0, 5)
+    _run(stream.stream_current_mart_region_month(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
+                                                 dirs["mart"], dirs["ck3"]))
+    before = spark_rows(stream.current_month_mart(spark, dirs["mart"]))
+    assert stream.compact_cells(spark, dirs["mart"]) is not None
+    assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])), before)
+    _write_feed(spark, FEED, dirs["feed"], 5, len(FEED))
+    _run(stream.stream_current_mart_region_month(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
+                                                 dirs["mart"], dirs["ck3"]))
+    current = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
+    assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])),
+                      spark_rows(marts.mart_region_month(current)))
