@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pandas as pd
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from helpers import clean_lines
 
 from salesframe.operators import changes
@@ -119,3 +122,47 @@ def test_apply_change_feed_writes_both_tables(spark, tmp_path):
     again = sorted(tuple(r) for r in current.apply_change_feed(spark, _base(spark), feed, out).collect())
     assert again == first
     assert spark.read.parquet(os.path.join(out, current.QUARANTINE_TABLE)).count() == 3
+
+
+def _brute_force(base_sales: dict[int, float], feed: list[tuple]) -> dict[int, float]:
+    """Current sales per row_id by the stated rule, one change at a time."""
+    def number(text):
+        return float(text) if text is not None and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", text) else None
+
+    best: dict[int, tuple] = {}
+    for cid, when, op, row_id, sales in feed:
+        op_n = op.strip().lower()
+        value = number(sales)
+        valid = op_n == "delete" or (op_n == "upsert" and value is not None and value > 0)
+        if valid and (row_id not in best or (when, cid) > best[row_id][:2]):
+            best[row_id] = (when, cid, op_n, value)
+    out = dict(base_sales)
+    for row_id, (_w, _c, op_n, value) in best.items():
+        if op_n == "delete":
+            out.pop(row_id, None)
+        else:
+            out[row_id] = value
+    return out
+
+
+# Made-up random change feeds for the test: ops with odd case and blanks,
+# unparsable or non-positive sales, tied event times and replayed changes.
+change_rows = st.lists(
+    st.tuples(st.integers(0, 6), st.sampled_from(["upsert", "UPSERT ", "delete", "merge"]),
+              st.integers(1, 6), st.sampled_from(["5", "7.5", "0", "-2", "oops", "12"])),
+    min_size=1, max_size=25)
+
+
+@settings(max_examples=10, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(change_rows, st.randoms())
+def test_merge_matches_brute_force_on_random_feeds(spark, raw, rnd):
+    feed = [(i + 1, when, op, row_id, None if op.strip().lower() == "delete" else sales)
+            for i, (when, op, row_id, sales) in enumerate(raw)]
+    feed += feed[::3]
+    rnd.shuffle(feed)
+    start = {1: 10.0, 3: 30.0, 4: 40.0}
+    base = clean_lines(spark, [{"row_id": r, "order_id": f"A-2011-{r}", "sales": v, "region": "R"}
+                               for r, v in start.items()])
+    rows = spark.createDataFrame([_change(*c) for c in feed], CHANGE_DDL)
+    got = {r["row_id"]: r["sales"] for r in changes.current_lines(base, rows).collect()}
+    assert got == _brute_force(start, feed)
