@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from helpers import clean_lines
 
 from salesframe.functions.quantiles import exact_percentiles
@@ -75,3 +77,19 @@ def test_sketch_counts_are_exact_for_small_groups(spark):
     got = rows.groupBy("g").agg(F.count_distinct("c").alias("exact"),
                                 F.hll_sketch_estimate(F.hll_sketch_agg("c", marts.HLL_LG_CONFIG_K)).alias("est"))
     assert got.filter(F.col("exact") != F.col("est")).count() == 0
+
+
+values_lists = st.lists(
+    st.one_of(st.floats(min_value=-1e12, max_value=1e12, allow_nan=False, allow_infinity=False),
+              st.sampled_from([0.0, -0.0, 1.5, 1.5000000000000002, -3.0, 1e-300])),
+    min_size=1, max_size=300)
+
+
+@settings(max_examples=25, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(values_lists, st.integers(min_value=2, max_value=64), st.integers(min_value=1, max_value=40))
+def test_exact_percentiles_match_numpy_on_random_values(spark, values, buckets, fetch_limit):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    (row,) = exact_percentiles(df, "v", PROBS, buckets=buckets, fetch_limit=fetch_limit).collect()
+    expected = np.quantile(np.array(values, dtype=float), PROBS)
+    got = [row[f"p{i}"] for i in range(len(PROBS))]
+    assert got == pytest.approx(list(expected), rel=1e-9, abs=1e-300)
