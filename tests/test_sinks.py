@@ -8,6 +8,8 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from helpers import clean_lines, extract_rows
 
 from salesframe.operators.conform import SchemaLimitError
@@ -162,3 +164,24 @@ def test_sql_views_serve_spark_sql(spark):
     assert "mart_region_year" in names
     (row,) = spark.sql("SELECT revenue, order_lines FROM global_temp.mart_region_year").collect()
     assert (row["revenue"], row["order_lines"]) == (5.0, 2)
+
+
+# Made-up field text for the test: quotes, commas, line breaks, blanks and
+# non-ASCII letters, as product and customer names may hold.
+field_text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\nÜçñ;#/-.0')), max_size=12))
+
+
+@settings(max_examples=15, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(st.lists(st.tuples(field_text, field_text), min_size=1, max_size=30))
+def test_csv_round_trip_on_generated_text(spark, tmp_path_factory, pairs):
+    from salesframe.functions.parsing import MISSING_TOKENS
+
+    rows = [{"row_id": str(i), "product_name": a, "customer_name": b} for i, (a, b) in enumerate(pairs)]
+    folder = os.path.join(str(tmp_path_factory.mktemp("csv")), "extract")
+    csv.write_csv(extract_rows(spark, rows), folder)
+    got = {r["row_id"]: (r["product_name"], r["customer_name"]) for r in csv.read_raw_csv(spark, folder).collect()}
+
+    def rule(text):
+        return None if text is None or text in MISSING_TOKENS else text
+
+    assert got == {str(i): (rule(a), rule(b)) for i, (a, b) in enumerate(pairs)}
