@@ -143,9 +143,8 @@ def late_changes(arrivals: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
     return (scanned.withColumn("latest_seen_at", prior)
             .filter(F.col("extracted_at") < F.col("latest_seen_at"))
             .select("arrival", "change_id", "row_id", "op", "extracted_at", "latest_seen_at",
-                    ((F.unix_micros(F.col("latest_seen_at").cast("timestamp"))
-                      - F.unix_micros(F.col("extracted_at").cast("timestamp"))) / F.lit(1e6))
-                    .alias("lateness_seconds")))
+                    (F.timestamp_diff("MICROSECOND", F.col("extracted_at"), F.col("latest_seen_at"))
+                     / F.lit(1e6)).alias("lateness_seconds")))
 
 
 def _duck_quarantine_sql() -> str:
