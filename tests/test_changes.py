@@ -166,3 +166,17 @@ def test_merge_matches_brute_force_on_random_feeds(spark, raw, rnd):
     rows = spark.createDataFrame([_change(*c) for c in feed], CHANGE_DDL)
     got = {r["row_id"]: r["sales"] for r in changes.current_lines(base, rows).collect()}
     assert got == _brute_force(start, feed)
+
+
+def test_incremental_refresh_publishes_when_checks_pass(spark, tmp_path):
+    from salesframe.plans import current
+
+    start = clean_lines(spark, [{"row_id": i, "order_id": f"A-2012-{i}", "sales": 5.0, "year": 2012,
+                                 "region": ["N", "S", "E", "W"][i % 4], "order_date": dt.date(2012, 1, 1),
+                                 "profit_margin": 0.2} for i in range(10, 30)])
+    feed = spark.createDataFrame([_change(1, 1, "delete", 10)], CHANGE_DDL)
+    out = os.path.join(str(tmp_path), "inc_ok")
+    report = current.incremental_refresh(spark, start, feed, out, min_rows=5)
+    assert all(r["passed"] for r in report.collect())
+    published = spark.read.parquet(os.path.join(out, current.CURRENT_TABLE))
+    assert published.count() == 19 and published.filter("row_id = 10").count() == 0

@@ -185,3 +185,12 @@ def test_csv_round_trip_on_generated_text(spark, tmp_path_factory, pairs):
         return None if text is None or text in MISSING_TOKENS else text
 
     assert got == {str(i): (rule(a), rule(b)) for i, (a, b) in enumerate(pairs)}
+
+
+def test_validation_passes_a_good_table(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "good")
+    rows = [{"row_id": i, "order_id": f"A-{i}", "sales": 1.0 + i, "year": 2011 + i % 4,
+             "region": ["N", "S", "E", "W"][i % 4], "order_date": dt.date(2011 + i % 4, 1, 1),
+             "profit_margin": 0.1} for i in range(20)]
+    clean_lines(spark, rows).write.parquet(path)
+    assert refresh.quality_validation(spark, path, min_rows=10).count() == 0
