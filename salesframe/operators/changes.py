@@ -202,3 +202,16 @@ CURRENT_MART_REGION_YEAR_SQL = with_current_lines(MART_REGION_YEAR_BODY)
 
 # Reference SQL (DuckDB) for the quality checks over the current lines.
 CURRENT_QUALITY_REPORT_SQL = with_current_lines(QUALITY_REPORT_BODY)
+
+
+# Reference SQL (DuckDB) for late arrivals: arrival order is the file's row
+# order, which DuckDB keeps when scanning a single Parquet file.
+LATE_CHANGE_REPORT_SQL = """
+WITH arrived AS (SELECT *, row_number() OVER () - 1 AS arrival FROM order_line_changes),
+seen AS (SELECT *, max(extracted_at) OVER (ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   AS latest_seen_at
+         FROM arrived)
+SELECT arrival, change_id, row_id, op, extracted_at, latest_seen_at,
+       (epoch_us(latest_seen_at) - epoch_us(extracted_at)) / 1e6 AS lateness_seconds
+FROM seen WHERE extracted_at < latest_seen_at
+"""

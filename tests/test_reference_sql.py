@@ -54,6 +54,7 @@ CASES = {
     "sales_regression": (jobs.sales_regression, models.SALES_REGRESSION_SQL, False),
     "change_feed_upsert": (jobs.change_feed_upsert, changes.CHANGE_FEED_UPSERT_SQL, False),
     "change_feed_quarantine": (jobs.change_feed_quarantine, changes.CHANGE_FEED_QUARANTINE_SQL, False),
+    "late_change_report": (jobs.late_change_report, changes.LATE_CHANGE_REPORT_SQL, False),
     "current_mart_region_year": (jobs.current_mart_region_year, changes.CURRENT_MART_REGION_YEAR_SQL, False),
     "current_quality_report": (jobs.current_quality_report, changes.CURRENT_QUALITY_REPORT_SQL, False),
 }
