@@ -52,3 +52,13 @@ def test_unknown_label_selects_nothing(spark, tables_dir):
 def test_current_lines_are_keyed_by_row_id(spark, odd_dir):
     current = jobs.change_feed_upsert(spark, odd_dir)
     assert current.count() == current.select("row_id").distinct().count()
+
+
+def test_dashboard_domains_and_saved_slices_scan_the_lines_once(spark, tables_dir):
+    domains = _plan(jobs.filter_domains(spark, tables_dir))
+    assert domains.count("order_extract.parquet") == 1
+    kpis = jobs.saved_slice_kpis(spark, tables_dir)
+    # The cube of the lines is checkpointed while the plan is built, so the
+    # final plan reads only the checkpoint and the small filter tables.
+    assert "order_extract.parquet" not in _plan(kpis)
+    assert kpis.count() == jobs.read_table(spark, tables_dir, "dashboard_filters").count()
