@@ -2,7 +2,8 @@
 
 Each dimension is one aggregation keyed on its id: the minimum of a struct
 led by row_id keeps the attributes of the line with the lowest row_id
-together (ties on row_id resolve deterministically by the attributes).  The
+together (ties on row_id resolve deterministically by the attributes,
+present values before NULL).  The
 aggregation is partial on the map side, so a customer or product with a
 large share of the lines contributes one row per map task to the shuffle.
 """
@@ -18,9 +19,13 @@ CATALOG_LIMIT = 3000
 
 
 def _first_line(lines: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
+    # Among lines sharing the lowest row_id, present values win over NULL:
+    # each attribute is preceded by its null flag in the compared struct.
+    fields = [F.col("row_id").alias("_r")]
+    for a in attrs:
+        fields += [F.col(a).isNull().alias(f"_null_{a}"), F.col(a)]
     return (lines.filter(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.min(F.struct(F.col("row_id").alias("_r"), *attrs)).alias("_a"),
-                 F.count(F.lit(1)).alias("lines"))
+            .agg(F.min(F.struct(*fields)).alias("_a"), F.count(F.lit(1)).alias("lines"))
             .select(key, *[F.col(f"_a.{a}").alias(a) for a in attrs],
                     F.col("_a._r").alias("first_row_id"), "lines"))
 
@@ -66,15 +71,15 @@ def product_documents(catalog: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the customer dimension.
 CUSTOMER_DIMENSION_SQL = with_clean_lines("""
 SELECT customer_id, a.customer_name AS customer_name, a.segment AS segment, a.country AS country
-FROM (SELECT customer_id, arg_min({'customer_name': customer_name, 'segment': segment,
-                                   'country': country}, row_id) AS a
+FROM (SELECT customer_id, min({'r': row_id, 'customer_name': customer_name, 'segment': segment,
+                               'country': country}) AS a
       FROM lines WHERE customer_id IS NOT NULL GROUP BY 1)
 """)
 
 # Reference SQL (DuckDB) for the order dimension.
 ORDER_DIMENSION_SQL = with_clean_lines("""
 SELECT order_id, a.order_date AS order_date, a.ship_date AS ship_date, n AS lines
-FROM (SELECT order_id, arg_min({'order_date': order_date, 'ship_date': ship_date}, row_id) AS a,
+FROM (SELECT order_id, min({'r': row_id, 'order_date': order_date, 'ship_date': ship_date}) AS a,
              count(*) AS n
       FROM lines GROUP BY 1)
 """)
@@ -82,8 +87,8 @@ FROM (SELECT order_id, arg_min({'order_date': order_date, 'ship_date': ship_date
 _PRODUCT_SQL = """
 SELECT product_id, a.product_name AS product_name, a.category AS category,
        a.sub_category AS sub_category, first_row_id
-FROM (SELECT product_id, arg_min({'product_name': product_name, 'category': category,
-                                  'sub_category': sub_category}, row_id) AS a,
+FROM (SELECT product_id, min({'r': row_id, 'product_name': product_name, 'category': category,
+                              'sub_category': sub_category}) AS a,
              min(row_id) AS first_row_id
       FROM lines WHERE product_id IS NOT NULL GROUP BY 1)
 """

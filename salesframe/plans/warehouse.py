@@ -149,7 +149,7 @@ SEGMENT_YEAR_SALES_SQL = with_clean_lines(f"""
 , fact AS (SELECT customer_id, year, {_money("sales", 12, 2)} AS sales,
                   {_money("profit", 12, 2)} AS profit
            FROM lines WHERE customer_id IS NOT NULL),
-  dim AS (SELECT customer_id, arg_min({{'s': segment}}, row_id).s AS segment
+  dim AS (SELECT customer_id, min({{'r': row_id, 'n': customer_name, 's': segment, 'c': country}}).s AS segment
           FROM lines WHERE customer_id IS NOT NULL GROUP BY 1)
 SELECT d.segment, f.year, count(*) AS order_lines, CAST(sum(f.sales) AS DOUBLE) AS revenue,
        CAST(sum(f.profit) AS DOUBLE) AS profit
