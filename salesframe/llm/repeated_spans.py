@@ -6,8 +6,8 @@ Equal windows have equal anchors, so windows around an anchor that occurs once a
 more work.
 
 The anchors are the edges of a sparse de Bruijn graph, and each leads to the next one in its text.
-Where all occurrences of an anchor go on alike, and all occurrences of the next one were
-reached alike, the path doesn't branch, and the two are joined into one longer repeated path.  What lies
+Where all occurrences of an anchor go on alike, and the next one has no other occurrences, the
+path doesn't branch, and the two are joined into one longer repeated path.  What lies
 on a path is repeated as a whole; only windows that stick out at a path's ends are compared
 one by one, at the places they come from.
 """
@@ -120,11 +120,10 @@ def _find_anchors(window: int, anchor: int):
                 owner = block.owner[at]
                 # The words up to the end of the next anchor; 0 where the text has none.
                 steps = np.where(owner[1:] == owner[:-1], block.runs(at[:-1], at[1:] + anchor), np.uint64(0))
-                zero = np.zeros(1, dtype=np.uint64)
                 yield _rows(batch, rows[owner],
                             [pa.array((at - block.begins[owner]).astype(np.int32)), _signed(block.runs(at, at + anchor)),
-                             _signed(np.append(steps, zero)), _signed(np.append(zero, steps))],
-                            ["at", "anchor", "next", "before"])
+                             _signed(np.append(steps, np.uint64(0)))],
+                            ["at", "anchor", "next"])
 
     return find
 
@@ -137,9 +136,9 @@ def _find_spans(window: int, anchor: int):
                 marks = [np.unique(np.array(all_marks[i], dtype=np.int64)) for i in rows]
                 owner = np.repeat(np.arange(len(rows)), [len(m) for m in marks])
                 marks = np.concatenate(marks)
-                at = (marks >> 2) + block.begins[owner]
+                at, times, goes_on = (marks >> 33) + block.begins[owner], marks & 0xFFFFFFFF, marks >> 32 & 1 != 0
                 # A path ends where the next anchor isn't joined to it.
-                joined = (marks[:-1] & 2 != 0) & (marks[1:] & 1 != 0) & (owner[1:] == owner[:-1])
+                joined = goes_on[:-1] & (times[1:] == times[:-1]) & (owner[1:] == owner[:-1])
                 starts = at[np.append(True, ~joined)]
                 ends = at[np.append(~joined, True)] + anchor
                 starts, ends = starts[ends - starts >= window], ends[ends - starts >= window]
@@ -159,36 +158,37 @@ def _find_spans(window: int, anchor: int):
                 starts, ends = np.append(starts, windows), np.append(ends, windows + window)
                 owner = block.owner[starts]
                 yield _rows(batch, rows[owner],
-                            [pa.array((x - block.begins[owner]).astype(np.int32)) for x in (starts, ends)]
-                            + [_signed(first), _signed(second)], ["start", "end", "first", "second"])
+                            [pa.array(x.astype(np.int32)) for x in (starts - block.begins[owner], ends - starts)]
+                            + [_signed(first), _signed(second)], ["start", "size", "first", "second"])
 
     return find
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """``start`` and ``end`` of repeated spans in words, for keyed texts; spans may overlap.
+    """``start`` and ``size`` of repeated spans in words, for keyed texts; spans may overlap.
 
     ``docs`` has the key columns ``_doc`` and ``_text_key``, ``text`` and ``doc_id``.
     """
-    key = f"_doc {docs.schema['_doc'].dataType.simpleString()}, _text_key long"
-    anchors = docs.select(*_KEY, "text").mapInArrow(_find_anchors(window, anchor), f"{key}, at int, anchor long, next long, before long")
+    key = f"_doc {docs.schema['_doc'].dataType.simpleString()}, _text_key int"
+    anchors = docs.select(*_KEY, "text").mapInArrow(_find_anchors(window, anchor), f"{key}, at int, anchor long, next long")
     repeated = (
         anchors.groupBy("anchor").agg(
-            F.count(F.lit(1)).alias("n"), F.min("next").alias("next"), F.max("next").alias("_next"),
-            F.min("before").alias("before"), F.max("before").alias("_before"))
+            F.count(F.lit(1)).alias("n"), F.min("next").alias("next"), F.max("next").alias("_next"))
         .where("n > 1")
-        .select("anchor", F.expr("if(next = _next and next <> 0, 2, 0) + if(before = _before and before <> 0, 1, 0)").alias("_path"))
+        # A key that the rows aren't dealt by yet: a very common anchor's side of the join can then be split.
+        .select(F.bitwise_not("anchor").alias("_anchor"),
+                F.expr("n % 4294967296 + if(next = _next and next <> 0, 4294967296, 0)").alias("_path"))
     )
-    marks = (anchors.select(*_KEY, "at", "anchor").join(repeated, "anchor")
-             .groupBy(*_KEY).agg(F.collect_list(F.col("at").cast("long") * 4 + F.col("_path")).alias("marks")))
+    marks = (anchors.select(*_KEY, "at", F.bitwise_not("anchor").alias("_anchor")).join(repeated, "_anchor")
+             .groupBy(*_KEY).agg(F.collect_list(F.shiftleft(F.col("at").cast("long"), 33) + F.col("_path")).alias("marks")))
     # All joins with the texts take the same columns, so that the texts are shuffled once.
     spans = (docs.join(marks, _KEY).select(*_KEY, "text", "marks", "doc_id")
-             .mapInArrow(_find_spans(window, anchor), f"{key}, start int, end int, first long, second long"))
+             .mapInArrow(_find_spans(window, anchor), f"{key}, start int, size int, first long, second long"))
     on_paths = (F.col("first") == 0) & (F.col("second") == 0)
     again = spans.where(~on_paths).groupBy("first", "second").count().where("count > 1").select("first", "second")
     # What lies on a path needs no partner.
     known = again.unionByName(docs.sparkSession.createDataFrame([(0, 0)], "first long, second long"))
-    return spans.join(known, ["first", "second"]).select(*_KEY, "start", "end")
+    return spans.join(known, ["first", "second"]).select(*_KEY, "start", "size")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -200,9 +200,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     """
     # A missing id gets a value, as nulls don't join; the text's hash keeps such rows apart.
     known_id = F.coalesce("doc_id", F.lit(-1).cast(docs.schema["doc_id"].dataType))
-    keyed = docs.select("doc_id", known_id.alias("_doc"), F.xxhash64("doc_id", "text").alias("_text_key"), "text")
+    keyed = docs.select("doc_id", known_id.alias("_doc"), F.hash("text").alias("_text_key"), "text")
     spans = (repeated_spans(keyed, window, anchor).groupBy(*_KEY)
-             .agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans")))
+             .agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("size")).alias("spans")))
 
     @pandas_udf("n_words long, n_removed long, kept string")
     def without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -214,7 +214,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
                 found = np.asarray(found, dtype=np.int64)
                 inside = np.zeros(n + 1, dtype=np.int64)
                 np.add.at(inside, found >> 32, 1)
-                np.add.at(inside, found & 0xFFFFFFFF, -1)
+                np.add.at(inside, (found >> 32) + (found & 0xFFFFFFFF), -1)
                 words = [words[i] for i in np.flatnonzero(inside.cumsum()[:n] == 0).tolist()]
             out.append((n, n - len(words), b" ".join(words).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
