@@ -16,7 +16,7 @@ from salesframe import jobs
 from salesframe.session import get_session
 
 # Helpers in the jobs module that are building blocks, not jobs to run.
-_HELPERS = {"extract", "lines", "labels", "targets", "change_feed", "current", "documents",
+_HELPERS = {"extract", "lines", "labels", "targets", "change_feed", "current", "documents", "search_documents",
             "declared_schema", "stored_table_path"}
 
 
@@ -31,6 +31,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--year-from", type=int, help="first year of a dashboard slice")
+    parser.add_argument("--year-to", type=int, help="last year of a dashboard slice")
+    parser.add_argument("--region", help="region of a dashboard slice")
+    parser.add_argument("--category", action="append", dest="categories", help="category of a slice; may be repeated")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -40,8 +44,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.tables_dir:
         parser.error("tables_dir is required")
+    job = getattr(jobs, args.job)
+    chosen = {name: value for name in ("year_from", "year_to", "region", "categories")
+              if (value := getattr(args, name)) is not None}
+    if chosen and len(inspect.signature(job).parameters) < 3:
+        parser.error(f"{args.job} takes no slice")
     spark = get_session()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **chosen)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -8,13 +8,16 @@ Jobs that publish tables write under the session's shared work folder
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesframe.operators import (
     changes,
     cleaning,
+    customers,
     dimensions,
     marts,
     models,
@@ -26,9 +29,11 @@ from salesframe.operators import (
 )
 from salesframe.plans import current as plans_current
 from salesframe.plans import refresh, reports, warehouse
-from salesframe.session import run_folder, work_dir
+from salesframe.session import work_dir
 from salesframe.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_extract")
@@ -83,44 +88,47 @@ def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.dataset_overview(lines(spark, tables_dir))
 
 
-# Slices
+# Slices.  ``chosen`` takes year_from, year_to, region and categories; without any, the
+# whole range of years is shown.
 
-def slice_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.slice_orders(lines(spark, tables_dir))
+def slice_orders(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return slices.slice_orders(lines(spark, tables_dir), **chosen)
 
 
-def slice_by_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.slice_by_labels(lines(spark, tables_dir), labels(spark, tables_dir))
+def slice_by_labels(spark: SparkSession, tables_dir: str, region: str | None = None, categories=(),
+                    **years) -> DataFrame:
+    return slices.slice_by_labels(lines(spark, tables_dir), labels(spark, tables_dir), region_label=region,
+                                  category_labels=categories, **years)
 
 
 def translate_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.translate_values(lines(spark, tables_dir), labels(spark, tables_dir))
 
 
-def kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.kpi_totals(slices.slice_orders(lines(spark, tables_dir)))
+def kpi_totals(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return slices.kpi_totals(slice_orders(spark, tables_dir, **chosen))
 
 
-def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.monthly_trend(slices.slice_orders(lines(spark, tables_dir)))
+def monthly_trend(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return slices.monthly_trend(slice_orders(spark, tables_dir, **chosen))
 
 
-def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.category_totals(slices.slice_orders(lines(spark, tables_dir)))
+def category_totals(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return slices.category_totals(slice_orders(spark, tables_dir, **chosen))
 
 
-def segment_profit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.segment_profit_share(slices.slice_orders(lines(spark, tables_dir)))
+def segment_profit_share(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return slices.segment_profit_share(slice_orders(spark, tables_dir, **chosen))
 
 
-def region_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.region_year_summary(slices.slice_orders(lines(spark, tables_dir)))
+def region_year_summary(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return slices.region_year_summary(slice_orders(spark, tables_dir, **chosen))
 
 
-def display_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The region-year summary of the default slice, as the dashboard shows it."""
-    summary = slices.region_year_summary(slices.slice_orders(lines(spark, tables_dir)))
-    return slices.display_table(summary, labels(spark, tables_dir))
+def display_table(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    """The region-year summary of a slice, as the dashboard shows it."""
+    return slices.display_table(region_year_summary(spark, tables_dir, **chosen), labels(spark, tables_dir),
+                                order_by=("region", "year"))
 
 
 def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,7 +320,14 @@ def current_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              raise_on_failure=False)
 
 
-# Publishing, reports and warehouse loads
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the current lines if they pass every check; fail naming the checks otherwise."""
+    return plans_current.incremental_refresh(spark, lines(spark, tables_dir), change_feed(spark, tables_dir),
+                                             _home(spark, tables_dir, "incremental_refresh"))
+
+
+# Publishing, reports and warehouse loads.  The reports write their side tables under
+# <work folder>/<report>/<key of the input folder>, where later runs replace them.
 
 def _home(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Stable output folder of a job for one input folder."""
@@ -337,17 +352,17 @@ def load_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.eda_report(load_order_lines(spark, tables_dir), labels(spark, tables_dir),
-                              run_folder(spark, "eda_report"))
+                              _home(spark, tables_dir, "eda_report"))
 
 
 def stats_models_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stats_models_report(load_order_lines(spark, tables_dir),
-                                       run_folder(spark, "stats_models_report"))
+                                       _home(spark, tables_dir, "stats_models_report"))
 
 
 def r_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.r_analysis_report(load_order_lines(spark, tables_dir),
-                                     run_folder(spark, "r_analysis_report"))
+                                     _home(spark, tables_dir, "r_analysis_report"))
 
 
 def targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,12 +395,17 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.product_documents(dimensions.product_catalog(lines(spark, tables_dir)))
 
 
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document of every product, without the catalog's cap."""
+    return dimensions.product_documents(dimensions.product_dimension(lines(spark, tables_dir)))
+
+
 def embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.embed_documents(documents(spark, tables_dir))
+    return search.embed_documents(search_documents(spark, tables_dir))
 
 
 def product_vector_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.product_vector_table(spark, documents(spark, tables_dir),
+    return search.product_vector_table(spark, search_documents(spark, tables_dir),
                                        os.path.join(_home(spark, tables_dir, "search"), "product_vectors"))
 
 
@@ -395,10 +415,37 @@ def product_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_product_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-nearest search over every product (no catalog cap), through a
-    stored vector table and cluster index."""
-    home = _home(spark, tables_dir, "search")
-    docs = dimensions.product_documents(dimensions.product_dimension(lines(spark, tables_dir)))
-    vectors = search.product_vector_table(spark, docs, os.path.join(home, "all_product_vectors"))
-    return search.approx_product_search(read_table(spark, tables_dir, "search_requests"), vectors,
-                                        os.path.join(home, "vector_index"))
+    """Near-nearest search through a stored cluster index over the vector table."""
+    return search.approx_product_search(read_table(spark, tables_dir, "search_requests"),
+                                        product_vector_table(spark, tables_dir),
+                                        os.path.join(_home(spark, tables_dir, "search"), "vector_index"))
+
+
+def search_relevance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search results against the products opened afterwards; logs the share of related results."""
+    report = search.search_relevance_report(
+        product_search_requests(spark, tables_dir), read_table(spark, tables_dir, "search_requests"),
+        read_table(spark, tables_dir, "search_choices"), dimensions.product_dimension(lines(spark, tables_dir)))
+    work_dir(spark)
+    report = report.checkpoint()
+    related, results = report.agg(F.sum("related"), F.sum("results")).first()
+    log.info("%.1f %% of the results are related to what was opened", 100 * (related or 0) / max(results or 0, 1))
+    return report
+
+
+# Buying behaviour
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_cohorts(lines(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.bought_together(lines(spark, tables_dir))
+
+
+def quality_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.with_labels(quality_report(spark, tables_dir), labels(spark, tables_dir))
+
+
+def persistent_mart_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.persistent_mart_views(spark, lines(spark, tables_dir), _home(spark, tables_dir, "mart_views"))

@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesframe.functions.labels import relabel
 from salesframe.functions.quantiles import exact_percentiles
 from salesframe.operators.cleaning import with_clean_lines
 from salesframe.schema import REQUIRED_COLUMNS
@@ -74,6 +75,12 @@ def failed_checks(report: DataFrame) -> list[str]:
     return [r["check"] for r in report.filter(~F.col("ok")).select("check").collect()]
 
 
+def with_labels(report: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The report with each check's display label, or its name where there is none."""
+    return (relabel(report.withColumn("label", F.col("check")), "label", dictionary, "quality_check")
+            .select("check", "label", "ok", "value", "passed"))
+
+
 def gate(report: DataFrame) -> None:
     """Raise :class:`QualityGateError` naming every failed check."""
     failed = failed_checks(report)

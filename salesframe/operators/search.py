@@ -3,16 +3,12 @@
 * :func:`embed_documents` adds a unit vector to each product document.
 * :func:`product_vector_table` stores the vectors once and reuses a
   non-empty stored table on later runs.
-* :func:`exact_search` ranks every product for every distinct query text.
-  The catalog is capped (3,000 products by default, checked before use), so
-  its matrix is broadcast and each task scores a batch of queries with one
-  matrix product; no (query, product) rows are ever materialised.
-* :func:`approximate_search` is an inverted-file index for catalogs too
-  large to broadcast: MLlib k-means (cosine) assigns products to clusters,
-  each query probes its nearest clusters, and queries meet only the products
-  of those clusters in one grouped pandas step scored with NumPy.  Crowded
-  clusters are cut into parts and heavily probed ones into salts, so every
-  group holds a bounded number of queries and products.
+* :func:`exact_search` ranks every product for every distinct query text, block
+  by block: each task scores a bounded number of queries against a bounded number
+  of products with one matrix product, and the best of all blocks are merged.
+* :func:`approximate_search` is an inverted-file index for catalogs where that
+  takes too long: MLlib k-means (cosine) assigns products to clusters, and each query
+  meets only the products of its nearest clusters, in the same kind of blocks.
 
 Requests are first reduced to distinct normalised texts (one text may stand
 for a large share of all requests); results are joined back through a
@@ -33,14 +29,13 @@ from salesframe.session import work_dir
 from salesframe.sources.tables import path_exists
 
 DEFAULT_RESULTS = 5
-# Largest catalog scored exactly by broadcasting its matrix (rows).
-EXACT_LIMIT = 50_000
 # Salt buckets used to spread a popular query text over tasks when joining
 # results back to requests.
 SALT = 8
-# Most queries and products scored together in one group of the cluster index.
-GROUP_QUERIES = 20_000
-GROUP_PRODUCTS = 50_000
+# Most queries and products (about) scored in one task, and queries scored at once.
+GROUP_QUERIES = 2_000
+GROUP_PRODUCTS = 10_000
+SCORED_AT_ONCE = 200
 
 RESULT_SCHEMA = "qkey string, rank int, id string, distance double"
 
@@ -53,7 +48,7 @@ def embed_documents(docs: DataFrame, dimensions: int = DEFAULT_DIMENSIONS) -> Da
 def product_vector_table(spark: SparkSession, docs: DataFrame, path: str, rebuild: bool = False,
                          dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
     """Stored vectors of the documents; a non-empty stored table is reused as is."""
-    if not rebuild and path_exists(spark, path):
+    if not rebuild and path_exists(spark, f"{path}/_SUCCESS"):
         stored = spark.read.parquet(path)
         if not stored.isEmpty():
             return stored
@@ -76,15 +71,9 @@ def distinct_queries(requests: DataFrame, dimensions: int = DEFAULT_DIMENSIONS)
     return with_embedding(wanted, "qkey", "qkey", "qvec", dimensions)
 
 
-def _catalog_matrix(vectors: DataFrame, limit: int):
-    live = vectors.filter(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x) > 0)
-    n = live.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"catalog has more than {limit} vectors; use approximate_search")
-    rows = live.select("id", "embedding").orderBy("id").collect()
-    ids = np.array([r["id"] for r in rows], dtype=object)
-    mat = np.array([r["embedding"] for r in rows], dtype=np.float32).reshape(len(rows), -1)
-    return ids, mat
+def _with_words(vectors: DataFrame) -> DataFrame:
+    """Vectors that aren't all zeros."""
+    return vectors.filter(F.exists("embedding", lambda x: x != 0))
 
 
 def _empty_result() -> pd.DataFrame:
@@ -100,34 +89,32 @@ def _top_k(qkeys, qvecs, ks, ids, mat):
     out_q, out_r, out_i, out_d = [], [], [], []
     if len(ids) == 0 or len(qkeys) == 0:
         return _empty_result()
-    q = np.stack([np.asarray(v, dtype=np.float32) for v in qvecs])
-    dist = 1.0 - (q @ mat.T).astype(np.float64)
-    pos = np.arange(len(ids))
-    for row, (key, k) in enumerate(zip(qkeys, ks)):
-        k = int(min(k, len(ids)))
-        order = np.lexsort((pos, dist[row]))[:k]
-        out_q += [key] * k
-        out_r += list(range(1, k + 1))
-        out_i += list(ids[order])
-        out_d += list(dist[row, order])
+    mat = np.asarray(mat, dtype=np.float64)
+    for at in range(0, len(qkeys), SCORED_AT_ONCE):
+        part = slice(at, at + SCORED_AT_ONCE)
+        q = np.stack([np.asarray(v, dtype=np.float64) for v in qvecs[part]])
+        # Rounded, so that equal vectors tie wherever they are scored.
+        dist = np.round(1.0 - q @ mat.T, 9)
+        for row, key, k in zip(dist, qkeys[part], ks[part]):
+            k = int(min(k, len(ids)))
+            near = np.flatnonzero(row <= np.partition(row, k - 1)[k - 1])
+            order = near[np.lexsort((near, row[near]))[:k]]
+            out_q += [key] * k
+            out_r += list(range(1, k + 1))
+            out_i += list(ids[order])
+            out_d += list(row[order])
     return pd.DataFrame({"qkey": pd.Series(out_q, dtype=object),
                          "rank": np.array(out_r, dtype=np.int32),
                          "id": pd.Series(out_i, dtype=object),
                          "distance": np.array(out_d, dtype=np.float64)})
 
 
-def exact_search(queries: DataFrame, vectors: DataFrame, limit: int = EXACT_LIMIT) -> DataFrame:
+def exact_search(queries: DataFrame, vectors: DataFrame, group_queries: int = GROUP_QUERIES,
+                 group_products: int = GROUP_PRODUCTS) -> DataFrame:
     """k nearest catalog products per distinct query by cosine distance."""
-    spark = queries.sparkSession
-    ids, mat = _catalog_matrix(vectors, limit)
-    shared = spark.sparkContext.broadcast((ids, mat))
-
-    def score(batches):
-        ids_b, mat_b = shared.value
-        for pdf in batches:
-            yield _top_k(pdf["qkey"].tolist(), pdf["qvec"].tolist(), pdf["k"].tolist(), ids_b, mat_b)
-
-    return queries.select("qkey", "qvec", "k").mapInPandas(score, RESULT_SCHEMA)
+    together = F.lit(0).alias("cluster")
+    return _search_groups(queries.select("qkey", "k", "qvec", together),
+                          _with_words(vectors).select("id", "embedding", together), group_queries, group_products)
 
 
 def answer_requests(requests: DataFrame, results: DataFrame, vectors: DataFrame,
@@ -137,11 +124,11 @@ def answer_requests(requests: DataFrame, results: DataFrame, vectors: DataFrame,
     Results are replicated over ``salt`` buckets and each request picks one
     bucket, so a text asked by many requests joins in ``salt`` tasks.
     """
-    salted = results.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    docs = vectors.select("id", "document", "category", "sub_category")
+    salted = results.join(docs, "id").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
     reqs = requests.withColumn("_salt", F.pmod(F.col("request_id"), F.lit(salt)).cast("int"))
     joined = reqs.join(salted, ["qkey", "_salt"]).filter(F.col("rank") <= F.col("k"))
-    docs = vectors.select("id", "document", "category", "sub_category")
-    return joined.join(docs, "id").select(
+    return joined.select(
         "request_id", "query_text", "rank", F.col("id").alias("product_id"), "document",
         "category", "sub_category", "distance")
 
@@ -157,8 +144,7 @@ def product_search_requests(requests: DataFrame, vectors: DataFrame,
 def build_index(vectors: DataFrame, clusters: int, seed: int = 7):
     """Cluster the product vectors (k-means, cosine); returns the products
     with their cluster and the centroid matrix (clusters x dimensions)."""
-    live = (vectors.filter(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x) > 0)
-            .withColumn("_features", array_to_vector("embedding")))
+    live = _with_words(vectors).withColumn("_features", array_to_vector("embedding"))
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", featuresCol="_features",
                    predictionCol="cluster", maxIter=20).fit(live)
     centroids = np.array([c for c in model.clusterCenters()], dtype=np.float32)
@@ -173,31 +159,43 @@ def approximate_search(queries: DataFrame, assigned: DataFrame, centroids: np.nd
                        group_products: int = GROUP_PRODUCTS) -> DataFrame:
     """Near-nearest products per query through the cluster index.
 
-    Queries meet only the products of their ``probes`` nearest clusters, in
-    groups of at most about ``group_queries`` queries and ``group_products``
-    products each.
+    Queries meet only the products of their ``probes`` nearest clusters, and of
+    further ones while those hold fewer products than the query wants.
     """
     spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(centroids)
-    probes = int(min(probes, len(centroids)))
+    counts = dict(assigned.groupBy("cluster").count().collect())
+    sizes = np.array([counts.get(c, 0) for c in range(len(centroids))])
+    shared = spark.sparkContext.broadcast((centroids, sizes))
 
     def probe(batches):
-        cents = shared.value
+        cents, held = shared.value
         for pdf in batches:
             if pdf.empty:
                 yield pd.DataFrame({"qkey": pd.Series([], dtype=object),
                                     "cluster": pd.Series([], dtype="int32")})
                 continue
             q = np.stack([np.asarray(v, dtype=np.float32) for v in pdf["qvec"]])
-            near = np.argsort(-(q @ cents.T), axis=1)[:, :probes]
-            yield pd.DataFrame({"qkey": np.repeat(pdf["qkey"].to_numpy(), probes),
-                                "cluster": near.reshape(-1).astype(np.int32)})
+            near = np.argsort(-(q @ cents.T), axis=1)
+            short = held[near].cumsum(axis=1) < pdf["k"].to_numpy()[:, None]
+            wanted = np.clip(short.sum(axis=1) + 1, min(probes, len(cents)), len(cents))
+            yield pd.DataFrame({"qkey": np.repeat(pdf["qkey"].to_numpy(), wanted),
+                                "cluster": near[np.arange(len(cents)) < wanted[:, None]].astype(np.int32)})
+
+    probed = (queries.select("qkey", "k", "qvec").mapInPandas(probe, "qkey string, cluster int")
+              .join(queries.select("qkey", "k", "qvec"), "qkey"))
+    return _search_groups(probed, assigned, group_queries, group_products)
 
-    # The probe results feed both the group sizing and the groups; a reliable
+
+def _search_groups(probed: DataFrame, assigned: DataFrame, group_queries: int, group_products: int) -> DataFrame:
+    """The k nearest products per query among those that share a cluster with it.
+
+    ``probed`` has a row for each query and cluster, ``assigned`` one for each product.
+    """
+    # The queries feed both the group sizing and the groups; a reliable
     # checkpoint in the shared folder computes them once.
-    work_dir(spark)
-    probed = (queries.select("qkey", "qvec").mapInPandas(probe, "qkey string, cluster int")
-              .join(queries.select("qkey", "k", "qvec"), "qkey")).checkpoint(eager=True)
+    work_dir(probed.sparkSession)
+    probed = probed.checkpoint(eager=True)
+    queries = probed.select("qkey", "k").distinct()
     # Each (cluster, salt, part) group holds a bounded share of a cluster: a
     # cluster with many products is cut into parts, one probed by many queries
     # into salts; queries are copied to every part, products to every salt.
@@ -265,3 +263,25 @@ def approx_product_search(requests: DataFrame, vectors: DataFrame, index_path: s
     assigned, centroids = vector_index(spark, vectors, index_path, clusters)
     results = approximate_search(distinct_queries(reqs, dimensions), assigned, centroids, probes)
     return answer_requests(reqs, results, vectors)
+
+
+def search_relevance_report(results: DataFrame, requests: DataFrame, choices: DataFrame, products: DataFrame) -> DataFrame:
+    """How the results of each request compare with the products opened after it.
+
+    ``products`` gives the sub-category by which a result counts as related.
+    """
+    kinds = products.select("product_id", "sub_category").filter("sub_category is not null").distinct()
+    opened = choices.join(requests.select("request_id"), "request_id").select("request_id", "product_id").distinct()
+    totals = opened.groupBy("request_id").agg(F.count(F.lit(1)).alias("chosen"))
+    wanted = opened.join(kinds, "product_id").select("request_id", "sub_category", F.lit(1).alias("_related")).distinct()
+    shown = (results.select("request_id", "rank", "product_id")
+             .join(opened.withColumn("_found", F.lit(1)), ["request_id", "product_id"], "left")
+             .join(kinds, "product_id", "left").join(wanted, ["request_id", "sub_category"], "left")
+             .groupBy("request_id").agg(
+                 F.count(F.lit(1)).alias("results"), F.count("_found").alias("found"),
+                 F.min(F.when(F.col("_found") == 1, F.col("rank"))).alias("first_rank"),
+                 F.count("_related").alias("related")))
+    none = F.lit(0).cast("bigint")
+    return totals.join(shown, "request_id", "left").select(
+        "request_id", F.coalesce("results", none).alias("results"), "chosen", F.coalesce("found", none).alias("found"),
+        F.col("first_rank").cast("int").alias("first_rank"), F.coalesce("related", none).alias("related"))

@@ -61,7 +61,8 @@ class DuplicateColumnLabelError(ValueError):
     """Raised when two columns would get the same display name."""
 
 
-def display_table(df: DataFrame, dictionary: DataFrame, translate: bool = True) -> DataFrame:
+def display_table(df: DataFrame, dictionary: DataFrame, translate: bool = True,
+                  order_by: tuple[str, ...] = ()) -> DataFrame:
     """A table ready to show: coded values recoded, then columns renamed.
 
     Values of the coded dimensions present in ``df`` become display labels
@@ -69,22 +70,25 @@ def display_table(df: DataFrame, dictionary: DataFrame, translate: bool = True)
     dictionary's ``column`` entries (names without an entry are kept).  Two
     columns mapping to the same display name are rejected rather than
     silently shadowing each other.  The column map is small metadata and is
-    read to the driver.
+    read to the driver.  Rows are shown in the order of the stored values of
+    ``order_by``.
     """
-    out = df
+    kept = [f"_stored_{c}" for c in order_by]
+    out = df.withColumns({k: F.col(c) for k, c in zip(kept, order_by)}) if kept else df
     if translate:
         for dim in TRANSLATED_DIMENSIONS:
             if dim in out.columns:
                 out = relabel(out, dim, dictionary, dim)
-        out = out.select(*df.columns)
+        out = out.select(*df.columns, *kept)
     names = {r["stored_value"]: r["display_label"] for r in
              dictionary.filter(F.col("dimension") == "column")
              .filter(F.col("stored_value").isin(*df.columns)).collect()}
-    renamed = [names.get(c, c) for c in out.columns]
+    renamed = [names.get(c, c) for c in df.columns]
     dupes = sorted({n for n in renamed if renamed.count(n) > 1})
     if dupes:
         raise DuplicateColumnLabelError("columns share display names: " + ", ".join(dupes))
-    return out.toDF(*renamed)
+    out = out.toDF(*renamed, *kept)
+    return out.orderBy(*kept).drop(*kept) if kept else out
 
 
 def kpi_totals(slice_df: DataFrame) -> DataFrame:
@@ -169,14 +173,22 @@ def filter_domains(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     return joined.select("dimension", F.coalesce("_label", "value").alias("value")).distinct()
 
 
+# Keys of the dashboard cube: every value, or a single one after its mark.
+ALL, ONE = "*", "="
+
+
+def _choices(column: str):
+    """The keys under which a cell counts; the one of a missing value is null."""
+    return F.array(F.lit(ALL), F.concat(F.lit(ONE), F.col(column)))
+
+
 def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Headline figures for every saved dashboard filter.
 
     Lines are first rolled up into a cube of (year, region, category) cells,
     whose size depends on the value domains and not on the number of lines.
     Each filter is paired with the cube years its range covers and
-    equi-joined to the cube on year; region and category conditions are then
-    checked per cell.  No line is ever paired with a filter, and the lines are
+    equi-joined to the cube on year, region and category.  No line is ever paired with a filter, and the lines are
     scanned once.
     """
     cube = (lines.filter(F.col("year").isNotNull())
@@ -188,6 +200,12 @@ def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame
     work_dir(lines.sparkSession)
     cube = cube.checkpoint(eager=True)
     years = cube.select(F.col("year").alias("_year")).distinct()
+    # Each cell also counts towards all regions and all categories, so that a filter
+    # without a choice has keys to join on like any other.
+    cube = (cube.withColumn("_region", F.explode(_choices("region"))).withColumn("_category", F.explode(_choices("category")))
+            .filter("_region is not null and _category is not null")
+            .groupBy("year", "_region", "_category")
+            .agg(*[F.sum(c).alias(c) for c in ("c_revenue", "c_profit", "c_lines")]))
 
     region_map = bounded_broadcast(stored_slice(dictionary, "region")).select(
         F.col("display_label").alias("_rl"), F.col("stored_value").alias("_rs"))
@@ -206,12 +224,13 @@ def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame
     # covers; the present years are few (a broadcast, range-conditioned join).
     years = (f.join(F.broadcast(years), F.col("_year").between(F.col("year_from"), F.col("year_to")))
              .withColumnRenamed("_year", "year"))
+    chosen = F.when(F.coalesce(F.size("f_categories"), F.lit(0)) == 0, F.array(F.lit(ALL))).otherwise(
+        F.transform("f_categories", lambda c: F.concat(F.lit(ONE), c)))
+    wanted = (years.withColumn("_region", F.coalesce(F.concat(F.lit(ONE), "f_region"), F.lit(ALL)))
+              .withColumn("_category", F.explode(chosen)))
     # The cube's size is known once its shuffle stage finishes; adaptive
     # execution then turns this join into a broadcast join when it is small.
-    matched = years.join(cube, "year").filter(
-        (F.col("f_region").isNull() | (F.col("region") == F.col("f_region")))
-        & ((F.coalesce(F.size("f_categories"), F.lit(0)) == 0)
-           | F.coalesce(F.array_contains("f_categories", F.col("category")), F.lit(False))))
+    matched = wanted.join(cube, ["year", "_region", "_category"])
     sums = matched.groupBy("filter_id").agg(
         F.sum("c_revenue").alias("revenue"), F.sum("c_profit").alias("profit"),
         F.sum("c_lines").alias("lines"))

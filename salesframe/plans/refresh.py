@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +41,21 @@ def etl_refresh(spark: SparkSession, extract: DataFrame, dictionary: DataFrame,
     seen_in, seen_out = Observation("rows_read"), Observation("rows_written")
     observed = extract.observe(seen_in, F.count(F.lit(1)).alias("n"))
     clean = clean_order_lines(observed).observe(seen_out, F.count(F.lit(1)).alias("n"))
-    clean.write.mode("overwrite").parquet(staging)
-    rows_read, rows_written = seen_in.get["n"], seen_out.get["n"]
-
-    staged = spark.read.parquet(staging)
-    report = quality.quality_report(staged, min_rows).cache()
     try:
-        quality.gate(report)
+        clean.write.mode("overwrite").parquet(staging)
+        rows_read, rows_written = seen_in.get["n"], seen_out.get["n"]
+
+        staged = spark.read.parquet(staging)
+        report = quality.quality_report(staged, min_rows).cache()
+        try:
+            quality.gate(report)
+        finally:
+            report.unpersist()
+
+        published_path = os.path.join(out_dir, CLEAN_TABLE)
+        replace_catalog_table(staged, table, published_path)
     finally:
-        report.unpersist()
-
-    published_path = os.path.join(out_dir, CLEAN_TABLE)
-    replace_catalog_table(staged, table, published_path)
-    delete_own_path(spark, staging)
+        delete_own_path(spark, staging)
     published = spark.table(table)
     register_view(spark, "mart_region_year", marts.mart_region_year(published))
 
@@ -82,6 +85,42 @@ def register_sql_views(spark: SparkSession, lines: DataFrame, shared: bool = Fal
     return list(views)
 
 
+# Definitions of the marts as lasting views; {lines} is the stored table.
+MART_VIEWS = {
+    "mart_region_year": """
+        SELECT region, country, year, count(*) AS order_lines, sum(sales) AS revenue, sum(profit) AS profit,
+               avg(profit_margin) AS avg_margin
+        FROM {lines} GROUP BY region, country, year""",
+    "mart_region_year_weighted": """
+        SELECT region, country, year, count(*) AS order_lines, sum(sales) AS revenue, sum(profit) AS profit,
+               try_divide(sum(profit), sum(sales)) AS margin
+        FROM {lines} GROUP BY region, country, year""",
+    "mart_region_month": """
+        SELECT month, region, sum(revenue) AS revenue, sum(profit) AS profit, count(customer_id) AS customers
+        FROM (SELECT CAST(trunc(order_date, 'month') AS DATE) AS month, region, customer_id,
+                     sum(sales) AS revenue, sum(profit) AS profit
+              FROM {lines} GROUP BY 1, 2, 3)
+        GROUP BY month, region""",
+}
+
+
+def persistent_mart_views(spark: SparkSession, lines: DataFrame, out_dir: str, table: str = "mart_order_lines") -> DataFrame:
+    """Store the clean lines and define the marts over them as views of the catalog.
+
+    Any later session on the same catalog can query the views by name.  They hold no rows, so
+    they follow the table when it is replaced.  Returns each view's rows and revenue.
+    """
+    database = spark.catalog.currentDatabase()
+    replace_catalog_table(lines, table, os.path.join(out_dir, table))
+    read_back = []
+    for name, definition in MART_VIEWS.items():
+        # The database is named, as a session's own view of the same name would hide this one.
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition.format(lines=f'{database}.{table}')}")
+        read_back.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"), F.sum("revenue").alias("revenue"))
+                         .select(F.lit(name).alias("view_name"), "row_count", "revenue"))
+    return reduce(DataFrame.unionAll, read_back)
+
+
 class MissingTableError(FileNotFoundError):
     """Raised when a stored table is absent."""
 

@@ -36,7 +36,7 @@ def rowstore_warehouse_load(spark: SparkSession, lines: DataFrame, targets: Data
                             out_dir: str, table: str = "rowstore_orders") -> DataFrame:
     """Conformed row-store table plus the weighted-margin mart view."""
     rows = conform(lines, _declared(targets, "rowstore_orders"))
-    laid_out = (rows.repartitionByRange("region", "order_date")
+    laid_out = (rows.repartitionByRange("region", "order_date", "row_id")
                 .sortWithinPartitions("region", "order_date", "row_id"))
     replace_catalog_table(laid_out, table, os.path.join(out_dir, table))
     stored = spark.table(table)
@@ -50,7 +50,7 @@ def columnar_warehouse_load(spark: SparkSession, lines: DataFrame, targets: Data
     plus the monthly region mart view."""
     fields = _declared(targets, "columnar_orders")
     rows = conform(lines, fields)
-    laid_out = (rows.repartitionByRange("region", "order_date")
+    laid_out = (rows.repartitionByRange("region", "order_date", "row_id")
                 .sortWithinPartitions("region", "order_date", "row_id"))
     replace_catalog_table(laid_out, table, os.path.join(out_dir, table), partition_by=("region",))
     # An empty partition value is stored as the default partition and reads

@@ -46,8 +46,6 @@ CLEAN_SCHEMA = (
 )
 CLEAN_COLUMNS = tuple(name for name, _ in CLEAN_SCHEMA)
 
-# Numeric columns parsed from text during cleaning.
-NUMERIC_COLUMNS = ("sales", "profit", "quantity", "discount", "shipping_cost", "year", "weeknum")
 
 # The columns every consumer of the clean table relies on.
 REQUIRED_COLUMNS = ("order_id", "sales", "profit", "region", "category", "order_date", "profit_margin")

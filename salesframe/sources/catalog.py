@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def replace_catalog_table(df: DataFrame, name: str, path: str,
@@ -14,13 +14,18 @@ def replace_catalog_table(df: DataFrame, name: str, path: str,
     writer.saveAsTable(name)
 
 
-def replace_bucketed_table(df: DataFrame, name: str, path: str, key: str, buckets: int) -> None:
+def replace_bucketed_table(df: DataFrame, name: str, path: str, key: str, buckets: int,
+                           files: int = 4) -> None:
     """Replace ``name`` as a table bucketed and sorted on ``key``.
 
     Two tables bucketed the same way on the join key join without an
-    exchange.
+    exchange.  Rows are first brought together by bucket and part, so a bucket has at
+    most ``files`` files however many tasks write, and a common key is written by
+    several tasks.
     """
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(files))
+    (df.repartition(buckets * files, bucket, part).write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
 
 

@@ -31,8 +31,3 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
-
-
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` in full (no index column)."""
-    df.write.mode("overwrite").parquet(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_rows_close, spark_rows
+from helpers import assert_rows_close, spark_rows
 from pyspark.sql import functions as F
 
 from salesframe import jobs

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_rows_close, duck, duck_rows, spark_rows
+from helpers import assert_rows_close, duck, duck_rows, spark_rows
 
 from salesframe import jobs
 from salesframe.operators import changes, cleaning, dimensions, marts, models, quality, rankings, slices, stats

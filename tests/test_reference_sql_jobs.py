@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_rows_close, data_root, duck, duck_rows, spark_rows
+from helpers import assert_rows_close, data_root, duck, duck_rows, spark_rows
 
 from salesframe import jobs
 from salesframe.plans import refresh, reports, warehouse

@@ -72,11 +72,29 @@ def test_vector_table_reuses_a_stored_collection(spark, tmp_path):
     assert search.product_vector_table(spark, other, path, rebuild=True).count() == 2
 
 
-def test_exact_search_refuses_an_unbounded_catalog(spark):
-    vectors = search.embed_documents(_docs(spark))
-    reqs = search.request_texts(_requests(spark))
-    with pytest.raises(ValueError):
-        search.exact_search(search.distinct_queries(reqs), vectors, limit=3)
+def test_exact_search_is_complete_over_many_blocks(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(3500, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[3400:] = points[:100]
+    vectors = spark.createDataFrame([(f"P{i:04d}", [float(x) for x in p]) for i, p in enumerate(points)],
+                                    "id string, embedding array<double>")
+    queries = spark.createDataFrame([(f"q{i}", k, [float(x) for x in points[i]]) for i, k in enumerate([1, 2, 7, 3500])],
+                                    "qkey string, k int, qvec array<double>")
+    got = search.exact_search(queries, vectors, group_queries=2, group_products=300).collect()
+    for i, k in enumerate([1, 2, 7, 3500]):
+        dist = np.round(1 - points @ points[i], 9)
+        expected = [f"P{j:04d}" for j in np.lexsort((np.arange(3500), dist))[:k]]
+        assert [r.id for r in sorted((r for r in got if r.qkey == f"q{i}"), key=lambda r: r["rank"])] == expected
+
+
+def test_approximate_search_fills_up_from_further_clusters(spark):
+    vectors = spark.createDataFrame([(f"P{i}", i % 4, [float(i % 4 == c) + 0.01 * i for c in range(4)]) for i in range(20)],
+                                    "id string, cluster int, embedding array<double>")
+    queries = spark.createDataFrame([("q", 12, [1.0, 0.0, 0.0, 0.0]), ("r", 50, [0.0, 1.0, 0.0, 0.0])],
+                                    "qkey string, k int, qvec array<double>")
+    got = search.approximate_search(queries, vectors, np.eye(4), probes=1).groupBy("qkey").count().collect()
+    assert dict(map(tuple, got)) == {"q": 12, "r": 20}
 
 
 def test_approximate_search_recall(spark):

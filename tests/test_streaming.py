@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_rows_close, spark_rows
+from helpers import assert_rows_close, spark_rows
 from test_changes import CHANGE_DDL, FEED, _base
 
 from salesframe.operators import changes, marts
