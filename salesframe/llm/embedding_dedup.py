@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from salesframe.functions.labels import bounded_broadcast
 from salesframe.llm.graph import connected_components
-from salesframe.llm.text import broadcast_if_small, cut_lineage
+from salesframe.llm.text import cut_lineage
 
 LEAST_COSINE = 0.93
 RECALL = 0.98
@@ -185,7 +186,7 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, recall: flo
     parts_r, parts_v = F.greatest(F.coalesce("_r", F.lit(1)), F.lit(1)), F.greatest(F.coalesce("_v", F.lit(1)), F.lit(1))
     own = F.when(F.col("resident"), F.pmod(F.xxhash64("id"), parts_r)).otherwise(F.pmod(F.xxhash64("id"), parts_v))
     other = F.explode(F.sequence(F.lit(0), F.when(F.col("resident"), parts_v).otherwise(parts_r) - 1))
-    dealt = (both.join(broadcast_if_small(crowded), key, "left").withColumns({"_own": own, "_other": other})
+    dealt = (both.join(bounded_broadcast(crowded), key, "left").withColumns({"_own": own, "_other": other})
              .withColumn("_part", F.when(F.col("resident"), F.struct(F.col("_own").cast("int").alias("r"), F.col("_other").alias("v")))
                          .otherwise(F.struct(F.col("_other").alias("r"), F.col("_own").cast("int").alias("v"))))
              .select(*key, "_part", "id", "copies", "home", "cells", "resident", "embedding"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from salesframe.llm.text import broadcast_if_small
+from salesframe.functions.labels import bounded_broadcast
 
 # Notices and short licences with their SPDX identifiers.
 KNOWN = [
@@ -111,6 +111,6 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
         .select("doc_id", F.posexplode(F.concat(F.array(_joined(F.col("_plain"))), lines)).alias("line", "_unit"))
         .where(fits)
         .withColumn("_digest", F.coalesce(F.sha2(_one_spelling(F.col("_unit")), 256), F.lit("")))
-        .join(broadcast_if_small(digests.select("licence", "_digest")), "_digest")
+        .join(bounded_broadcast(digests.select("licence", "_digest")), "_digest")
         .select("doc_id", "licence", "line")
     )

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from salesframe.llm.text import broadcast_if_small, cut_lineage, n_words
+from salesframe.functions.labels import bounded_broadcast
+from salesframe.llm.text import cut_lineage, n_words
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -95,7 +96,7 @@ def mix(docs: DataFrame, weights=SOURCE_WEIGHTS, share=SHARE, most=MOST_COPIES,
     whole, part = F.floor(F.col("_rate")), F.col("_rate") - F.floor(F.col("_rate"))
     crossed = F.floor(part * F.col("_at") + offset) - F.floor(part * (F.col("_at") - 1) + offset)
     return (
-        keyed.join(broadcast_if_small(steps), same_group)
+        keyed.join(bounded_broadcast(steps), same_group)
         .withColumn("_at", F.col("_before") + F.row_number().over(within))
         .withColumn("copies", (whole + crossed).cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))

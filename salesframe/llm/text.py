@@ -47,8 +47,3 @@ def blocks(texts: pd.Series, most_chars: int = 4_000_000) -> Iterator[list[int]]
         chars += len(text)
     if rows:
         yield rows
-
-
-def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
-    """Mark a small table for broadcast; a larger one is left to be joined by a shuffle."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
