@@ -24,12 +24,13 @@ DROPOUT = 0.1
 # Ways in which equal words are cut; a keyed hash picks one for each stretch of a text.
 VARIANTS = 3
 STRETCH = 32
-# Words remembered by a task before it starts afresh.
-CACHE_WORDS = 400_000
+# Words of each variant remembered by a task before it starts afresh.
+CACHE_WORDS = 120_000
 
 # Words above this length are merged one by one.
 LONG_WORD = 64
-BLOCK_WORDS = 20_000
+BLOCK_WORDS = 5_000
+BLOCK_CHARS = 2_000_000
 NOTHING = (1 << 31) - 1
 NO_MERGE = 1 << 40
 
@@ -37,50 +38,57 @@ _MIX = 0x9E3779B97F4A7C15
 _ALL = (1 << 64) - 1
 
 
-class Encoder(dict):
-    """Words of one variant with their ids as packed 32-bit numbers.
-
-    ``learn`` encodes many words side by side: each row of the agenda holds the ranks of a
-    word's candidate merges, and every step takes the best one of each row.  Words longer
-    than LONG_WORD have an agenda of their own, a heap.  Both make the same choices.
-    """
+class Tables:
+    """Symbols and merges of a model, shared by all variants of a task."""
 
-    def __init__(self, model: PieceModel, dropout: float, seed: int):
-        super().__init__()
-        self.first_byte, self.limit, self.seed = model.first_byte, int(dropout * (1 << 32)), seed
-        # Symbols are piece ids; characters without a piece follow as OWN + code point.
-        self.ids = model.ids
-        own = max(model.ids.values()) + 1
-        self.own = own
-        self.symbols = np.arange(0x110000, dtype=np.int64) + own
+    def __init__(self, model: PieceModel):
+        # Symbols are piece ids; characters without a piece follow as ``own`` + code point.
+        self.own = max(model.ids.values()) + 1
+        self.symbols = np.arange(0x110000, dtype=np.int64) + self.own
         for piece, i in model.ids.items():
             if len(piece) == 1 and piece != SPACE:
                 self.symbols[ord(piece)] = i
         self.symbols[ord(" ")] = model.ids[SPACE]
         # Candidate merges by pair of symbols.  Pieces of spaces alone come after all others.
-        self.late = np.zeros(own, dtype=np.int64)
-        pairs = {}
+        self.late = np.zeros(self.own, dtype=np.int64)
+        self.pairs: dict[int, int] = {}
         for piece, i in model.ids.items():
             self.late[i] = (1 << 30) * (len(piece) > 1 and not piece.strip(SPACE))
             for k in range(1, len(piece)):
                 left, right = model.ids.get(piece[:k]), model.ids.get(piece[k:])
                 if left is not None and right is not None:
-                    pairs[left << 32 | right] = i
-        self.pairs = pairs
-        self.pair_keys = np.array(sorted(pairs), dtype=np.int64)
-        self.pair_ranks = np.array([self._rank(pairs[k]) for k in self.pair_keys.tolist()], dtype=np.int64)
+                    self.pairs[left << 32 | right] = i
+        self.pair_keys = np.array(sorted(self.pairs), dtype=np.int64)
+        self.pair_ranks = np.array([self.rank(self.pairs[k]) for k in self.pair_keys.tolist()], dtype=np.int64)
 
-    def _rank(self, piece: int) -> int:
+    def rank(self, piece: int) -> int:
         return piece + int(self.late[piece])
 
+
+class Encoder(dict):
+    """Words of one variant with their ids as packed 32-bit numbers.
+
+    ``learn`` encodes many words side by side: each row of the agenda holds the ranks of a
+    word's candidate merges, and every step takes the best one of each row.  Words longer
+    than LONG_WORD have an agenda of their own, a heap.  Both make the same choices.
+    """
+
+    def __init__(self, model: PieceModel, dropout: float, seed: int, tables: Tables | None = None):
+        super().__init__()
+        self.first_byte, self.limit, self.seed = model.first_byte, int(dropout * (1 << 32)), seed
+        self.tables = tables or Tables(model)
+        self.own, self.symbols, self.late = self.tables.own, self.tables.symbols, self.tables.late
+        self.pairs, self.pair_keys, self.pair_ranks = self.tables.pairs, self.tables.pair_keys, self.tables.pair_ranks
+
+    def _rank(self, piece: int) -> int:
+        return self.tables.rank(piece)
+
     def __missing__(self, word: str) -> bytes:
         self.learn([word])
         return self[word]
 
     def learn(self, words: list[str]) -> None:
         """Encode the words and remember them."""
-        if len(self) + len(words) > CACHE_WORDS:
-            self.clear()
         short = [w for w in words if len(w) <= LONG_WORD]
         short.sort(key=len)
         at = 0
@@ -207,7 +215,11 @@ def encode_texts(encoders: list[Encoder], texts: list[str], keys: list[int]) ->
             new[variant].update(stretches[-1][1])
         cut.append(stretches)
     for encoder, words in zip(encoders, new):
-        encoder.learn(list(words.difference(encoder)))
+        missing = words.difference(encoder)
+        if len(encoder) + len(missing) > CACHE_WORDS:
+            encoder.clear()
+            missing = words
+        encoder.learn(list(missing))
     return [np.frombuffer(b"".join([b"".join(map(encoder.__getitem__, words)) for encoder, words in stretches]),
                           dtype=np.int32) for stretches in cut]
 
@@ -241,12 +253,13 @@ def encode(docs: DataFrame, model: PieceModel, dropout: float = DROPOUT, variant
 
     @pandas_udf("ids array<int>, n_ids int, lossless boolean")
     def to_ids(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        encoders = [Encoder(model, dropout, seed * 1000 + v) for v in range(variants if dropout else 1)]
+        tables = Tables(model)
+        encoders = [Encoder(model, dropout, seed * 1000 + v, tables) for v in range(variants if dropout else 1)]
         decoder = Decoder(model)
         for texts, keys in batches:
             found: list[tuple] = [(None, None, None)] * len(texts)
             keys = keys.tolist()
-            for rows in blocks(texts):
+            for rows in blocks(texts, BLOCK_CHARS):
                 block = [texts[i] for i in rows]
                 for i, text, ids in zip(rows, block, encode_texts(encoders, block, [keys[i] for i in rows])):
                     found[i] = (ids, len(ids), decoder.spell(ids) == text.encode())
