@@ -9,9 +9,9 @@ from dataclasses import dataclass
 SPACE = "▁"
 FILE = "piece_bpe_32k.model"
 
-# No piece holds a space after another character, or a tab or line break, so a text can
-# be cut there without changing its pieces.
-PRETOKEN = re.compile(r" *[^ \n\t]+| +|[\n\t]")
+# No piece holds a space after another character, a tab or line break, or a Latin letter beside
+# anything else, so a text can be cut there without changing its pieces.
+PRETOKEN = re.compile(r" *(?:[A-Za-zÀ-ɏ]+|[^ \n\tA-Za-zÀ-ɏ]+)| +|[\n\t]")
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,8 @@ def load(path: str | None = None) -> PieceModel:
     if order != sorted(order) and [i for i in order if model.get_score(i) > -1e8] != sorted(
             i for i in order if model.get_score(i) > -1e8):
         raise ValueError("the pieces' ids don't follow their ranks")
+    if cut := [piece for piece in ids if not PRETOKEN.fullmatch(piece.replace(SPACE, " "))]:
+        raise ValueError(f"texts can't be cut before lookup, as there are pieces such as {cut[0]!r}")
     return PieceModel(ids, model.piece_to_id("<0x00>"))
 
 

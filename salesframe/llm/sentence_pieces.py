@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
@@ -24,7 +25,7 @@ DROPOUT = 0.1
 # Ways in which equal words are cut; a keyed hash picks one for each stretch of a text.
 VARIANTS = 3
 STRETCH = 32
-# Words of each variant remembered by a task before it starts afresh.
+# Words of each variant remembered by a task before it forgets those that it doesn't need at the moment.
 CACHE_WORDS = 120_000
 
 # Words above this length are merged one by one.
@@ -104,6 +105,12 @@ class Encoder(dict):
             if len(word) > LONG_WORD:
                 self._store([word], *self._merge_long(word))
 
+    def keep(self, words: set[str]) -> None:
+        """Forget all other words."""
+        known = {word: self[word] for word in words if word in self}
+        self.clear()
+        self.update(known)
+
     def _key(self, word: str) -> int:
         return xxhash.xxh3_64_intdigest(word.encode(), self.seed) if self.limit else 0
 
@@ -217,8 +224,7 @@ def encode_texts(encoders: list[Encoder], texts: list[str], keys: list[int]) ->
     for encoder, words in zip(encoders, new):
         missing = words.difference(encoder)
         if len(encoder) + len(missing) > CACHE_WORDS:
-            encoder.clear()
-            missing = words
+            encoder.keep(words)
         encoder.learn(list(missing))
     return [np.frombuffer(b"".join([b"".join(map(encoder.__getitem__, words)) for encoder, words in stretches]),
                           dtype=np.int32) for stretches in cut]
@@ -251,22 +257,28 @@ def encode(docs: DataFrame, model: PieceModel, dropout: float = DROPOUT, variant
     model.  Other columns are left out.
     """
 
-    @pandas_udf("ids array<int>, n_ids int, lossless boolean")
-    def to_ids(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = Tables(model)
         encoders = [Encoder(model, dropout, seed * 1000 + v, tables) for v in range(variants if dropout else 1)]
         decoder = Decoder(model)
-        for texts, keys in batches:
-            found: list[tuple] = [(None, None, None)] * len(texts)
-            keys = keys.tolist()
+        for batch in batches:
+            doc_ids, texts, keys = batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            # Results leave block by block, so a task never holds those of a whole batch.
             for rows in blocks(texts, BLOCK_CHARS):
                 block = [texts[i] for i in rows]
-                for i, text, ids in zip(rows, block, encode_texts(encoders, block, [keys[i] for i in rows])):
-                    found[i] = (ids, len(ids), decoder.spell(ids) == text.encode())
-            yield pd.DataFrame(found, columns=["ids", "n_ids", "lossless"], dtype=object)
-
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    return docs.select("doc_id", to_ids("text", key).alias("_found")).select("doc_id", "_found.*")
+                ids = encode_texts(encoders, block, [keys[i] for i in rows])
+                lossless = [decoder.spell(found) == text.encode() for found, text in zip(ids, block)]
+                sizes = np.array([len(found) for found in ids], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(np.append(np.int32(0), sizes.cumsum(dtype=np.int32)), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([doc_ids.take(pa.array(rows)), lists, pa.array(sizes), pa.array(lossless)], names)
+            if none := [i for i, text in enumerate(texts) if text is None]:
+                nulls = [pa.nulls(len(none), kind) for kind in (pa.list_(pa.int32()), pa.int32(), pa.bool_())]
+                yield pa.RecordBatch.from_arrays([doc_ids.take(pa.array(none)), *nulls], names)
+
+    names = ["doc_id", "ids", "n_ids", "lossless"]
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return (docs.select("doc_id", "text", F.xxhash64(F.lit(seed), F.col("doc_id")))
+            .mapInArrow(to_ids, f"doc_id {doc_id}, ids array<int>, n_ids int, lossless boolean"))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from salesframe.session import work_dir
@@ -31,7 +30,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def blocks(texts: pd.Series, most_chars: int = 4_000_000) -> Iterator[list[int]]:
+def blocks(texts: Iterable[str | None], most_chars: int = 4_000_000) -> Iterator[list[int]]:
     """Positions of the texts that aren't null, in blocks of about ``most_chars`` characters.
 
     A longer text has a block of its own, so memory is bounded by the longest text.
