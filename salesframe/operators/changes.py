@@ -80,16 +80,20 @@ def as_versioned(lines: DataFrame) -> DataFrame:
 TIE_BREAK = ("sales", "profit") + tuple(c for c in CLEAN_COLUMNS if c not in ("row_id", "sales", "profit"))
 
 
-def version_order():
+def version_order(columns=TIE_BREAK):
     """Winner first: latest change time, then highest change id; starting
     lines come after every change, ties among them broken by their values."""
     return [F.col("_t").desc_nulls_last(), F.col("_c").desc_nulls_last(),
-            *[F.col(c).desc_nulls_last() for c in TIE_BREAK]]
+            *[F.col(c).desc_nulls_last() for c in TIE_BREAK if c in columns]]
 
 
-def latest_versions(versioned: DataFrame) -> DataFrame:
-    """One row per row_id: its winning version, tombstones included."""
-    w = Window.partitionBy("row_id").orderBy(*version_order())
+def latest_versions(versioned: DataFrame, keys: tuple[str, ...] = ("row_id",)) -> DataFrame:
+    """One row per row_id: its winning version, tombstones included.
+
+    Only the line columns that ``versioned`` has are read.  ``keys`` may add a column that
+    depends on the row_id, to keep rows that are already dealt by it in place.
+    """
+    w = Window.partitionBy(*keys).orderBy(*version_order(versioned.columns))
     return (versioned.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn"))
 

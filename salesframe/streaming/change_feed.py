@@ -39,6 +39,16 @@ from salesframe.sources.tables import path_exists
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The stored base is cut into buckets of row_ids, and a micro-batch reads only those that its
+# row_ids fall in.  Their number follows the size of the base when a target is made, so what a
+# change costs stays the same up to LINES_PER_BUCKET * MOST_BUCKETS lines.
+LINES_PER_BUCKET = 250_000
+FEWEST_BUCKETS, MOST_BUCKETS = 16, 20_000
+# A stream folds its logs into new snapshots after so many batches.
+FOLD_EVERY = 100
+# What the monthly mart needs of a line.
+MART_COLUMNS = ("row_id", "order_date", "region", "customer_id", "sales", "profit")
+
 
 @contextmanager
 def stream_settings(spark: SparkSession, state_partitions: int | None):
@@ -73,17 +83,11 @@ def read_change_stream(spark: SparkSession, feed_dir: str, files_per_batch: int
     return reader.parquet(feed_dir)
 
 
-# Row-id hash buckets of the stored base and change log.  A micro-batch reads
-# only the buckets its row_ids fall in; the count is fixed per target and
-# should grow with the base (thousands for a very large one).
-DEFAULT_ROW_BUCKETS = 16
-
-
 def _paths(target: str) -> dict[str, str]:
     return {k: os.path.join(target, k) for k in ("base", "changes", "quarantine", "cells", "layout")}
 
 
-def row_buckets(spark: SparkSession, target: str, wanted: int = DEFAULT_ROW_BUCKETS) -> int:
+def row_buckets(spark: SparkSession, target: str, wanted: int = FEWEST_BUCKETS) -> int:
     """The target's bucket count: recorded on first use, read back afterwards."""
     layout = _paths(target)["layout"]
     if path_exists(spark, os.path.join(layout, "_SUCCESS")):
@@ -96,15 +100,25 @@ def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col("row_id")), F.lit(buckets)).cast("int"))
 
 
-def ensure_base(spark: SparkSession, base_lines: DataFrame, target: str,
-                buckets: int = DEFAULT_ROW_BUCKETS) -> int:
-    """Write the starting lines once (bucketed by row_id); later runs keep
-    the stored copy.  Returns the target's bucket count."""
-    buckets = row_buckets(spark, target, buckets)
+def _store_snapshot(versions: DataFrame, buckets: int, path: str) -> None:
+    """Write one version per row_id; a single shuffle gives each bucket one file."""
+    dealt = _with_bucket(versions, buckets).repartition(buckets, "_bucket")
+    (cf.latest_versions(dealt, ("_bucket", "row_id"))
+     .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+
+
+def ensure_base(spark: SparkSession, base_lines: DataFrame, target: str, buckets: int | None = None) -> int:
+    """Write the starting lines once; later runs keep the stored copy.
+
+    Returns the target's bucket count, which follows the number of lines unless given.
+    """
     base = _paths(target)["base"]
-    if not path_exists(spark, os.path.join(base, "_SUCCESS")):
-        (_with_bucket(cf.as_versioned(base_lines), buckets).sortWithinPartitions("_bucket")
-         .write.mode("overwrite").partitionBy("_bucket").parquet(base))
+    if path_exists(spark, os.path.join(base, "_SUCCESS")):
+        return row_buckets(spark, target)
+    if buckets is None:
+        buckets = min(max(base_lines.count() // LINES_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
+    buckets = row_buckets(spark, target, buckets)
+    _store_snapshot(cf.as_versioned(base_lines), buckets, base)
     return buckets
 
 
@@ -118,8 +132,8 @@ def _log_batch(batch: DataFrame, batch_id: int, target: str, buckets: int) -> Da
         os.path.join(p["quarantine"], f"batch={batch_id}"))
     winners = _with_bucket(cf.latest_versions(cf.applicable_changes(classified)), buckets)
     out = os.path.join(p["changes"], f"batch={batch_id}")
-    winners.sortWithinPartitions("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(out)
-    # A batch without applicable changes writes no files; the schema is given.
+    # Folding keeps the log short, so it isn't cut into buckets, which would give each change a file.
+    winners.write.mode("overwrite").parquet(out)
     return spark.read.schema(winners.schema).parquet(out)
 
 
@@ -146,9 +160,9 @@ def _base_path(target: str, through: int | None) -> str:
 
 
 def _versions(spark: SparkSession, target: str, before: int | None = None,
-              only_buckets: list[int] | None = None) -> DataFrame:
+              only_buckets: list[int] | None = None, columns: tuple[str, ...] = tuple(CLEAN_COLUMNS)) -> DataFrame:
     """Base plus logged change batches (all, or those with id < ``before``),
-    optionally restricted to some row-id buckets (pruned by directory).
+    optionally restricted to some row-id buckets and line columns.
 
     The base is the latest compacted snapshot that folds only batches below
     ``before``; batches it already holds are skipped.
@@ -159,7 +173,7 @@ def _versions(spark: SparkSession, target: str, before: int | None = None,
     base = spark.read.parquet(base_path)
     if only_buckets is not None:
         base = base.filter(F.col("_bucket").isin(*only_buckets))
-    versions = base.select(*CLEAN_COLUMNS, *cf.VERSION_COLUMNS)
+    versions = base.select(*columns, *cf.VERSION_COLUMNS)
     if path_exists(spark, p["changes"]):
         schema = T.StructType(spark.read.parquet(base_path).schema.fields
                               + [T.StructField("batch", T.IntegerType())])
@@ -170,7 +184,7 @@ def _versions(spark: SparkSession, target: str, before: int | None = None,
             logged = logged.filter(F.col("batch") < before)
         if only_buckets is not None:
             logged = logged.filter(F.col("_bucket").isin(*only_buckets))
-        versions = versions.unionByName(logged.select(*CLEAN_COLUMNS, *cf.VERSION_COLUMNS))
+        versions = versions.unionByName(logged.select(*columns, *cf.VERSION_COLUMNS))
     return versions
 
 
@@ -189,11 +203,8 @@ def compact_change_log(spark: SparkSession, target: str) -> int | None:
     last = batches.agg(F.max("batch")).first()[0]
     if last is None or last == _compacted_through(spark, target):
         return last
-    buckets = row_buckets(spark, target)
-    folded = cf.latest_versions(_versions(spark, target, before=last + 1))
     out = os.path.join(target, "compacted", f"through={last}")
-    (_with_bucket(folded, buckets).sortWithinPartitions("_bucket")
-     .write.mode("overwrite").partitionBy("_bucket").parquet(out))
+    _store_snapshot(_versions(spark, target, before=last + 1), row_buckets(spark, target), out)
     return last
 
 
@@ -212,16 +223,19 @@ def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
 
 def change_feed_stream(spark: SparkSession, base_lines: DataFrame, feed: DataFrame, target: str,
                        checkpoint: str, available_now: bool = True,
-                       buckets: int = DEFAULT_ROW_BUCKETS) -> StreamingQuery:
+                       buckets: int | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Start the stream that keeps ``target`` current; returns the query.
 
     With ``available_now`` the query processes what the feed holds and
-    stops; otherwise it keeps running on the default trigger.
+    stops; otherwise it keeps running on the default trigger.  The change log is
+    folded after every ``fold_every`` batches.
     """
     buckets = ensure_base(spark, base_lines, target, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _log_batch(batch, batch_id, target, buckets)
+        if (batch_id + 1) % fold_every == 0:
+            compact_change_log(batch.sparkSession, target)
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -345,22 +359,22 @@ def current_month_mart(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_current_mart_region_month(spark: SparkSession, base_lines: DataFrame, feed: DataFrame,
                                      target: str, checkpoint: str, available_now: bool = True,
-                                     buckets: int = DEFAULT_ROW_BUCKETS) -> StreamingQuery:
+                                     buckets: int | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Keep the monthly region mart current as changes stream in.
 
     Per batch: log the batch's winning versions; for the row_ids it touches,
     take their current version before and after the batch; write the old
     contributions subtracted and the new ones added, summed per (month,
-    region, customer), as the batch's cell delta.  The work per batch depends
-    on the batch, not on the size of the mart, and cells per customer keep
-    exact distinct customers under retraction.  Only the row-id buckets the
-    batch touches are read from the base and the log.
+    region, customer), as the batch's cell delta.  Cells per customer keep
+    exact distinct customers under retraction.  Of the base, a batch reads the
+    buckets its row_ids fall in, and only the columns the mart needs.  Logs and
+    deltas are folded after every ``fold_every`` batches.
     """
     buckets = ensure_base(spark, base_lines, target, buckets)
     cells_dir = _paths(target)["cells"]
     initial = os.path.join(cells_dir, "initial")
     if not path_exists(spark, os.path.join(initial, "_SUCCESS")):
-        start = cf.latest_versions(_versions(spark, target, before=-1))
+        start = _versions(spark, target, before=-1, columns=MART_COLUMNS)
         _cells(_contributions(start, 1)).write.mode("overwrite").parquet(initial)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -368,11 +382,14 @@ def stream_current_mart_region_month(spark: SparkSession, base_lines: DataFrame,
         winners = _log_batch(batch, batch_id, target, buckets)
         touched = sorted(r["_bucket"] for r in winners.select("_bucket").distinct().collect())
         keys = winners.select("row_id").distinct()
-        stored = _versions(s, target, before=batch_id, only_buckets=touched)
+        stored = _versions(s, target, before=batch_id, only_buckets=touched, columns=MART_COLUMNS)
         before = cf.latest_versions(stored.join(keys, "row_id", "left_semi"))
         after = cf.latest_versions(before.unionByName(winners.select(*before.columns)))
         delta = _cells(_contributions(before, -1).unionByName(_contributions(after, 1)), keep_empty=True)
         delta.write.mode("overwrite").parquet(os.path.join(cells_dir, "deltas", f"batch={batch_id}"))
+        if (batch_id + 1) % fold_every == 0:
+            compact_change_log(s, target)
+            compact_cells(s, target)
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -90,6 +90,35 @@ def test_stream_month_mart_retracts_replaced_lines(spark, dirs):
     assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])), expected)
 
 
+def test_a_change_reads_as_much_of_a_larger_base(spark, tmp_path, monkeypatch):
+    from helpers import clean_lines
+
+    monkeypatch.setattr(stream, "LINES_PER_BUCKET", 20)
+    monkeypatch.setattr(stream, "FEWEST_BUCKETS", 1)
+    read = []
+    for n in (400, 4_000):
+        target = str(tmp_path / str(n))
+        base = clean_lines(spark, [{"row_id": 1, "order_id": "A-2012-1", "sales": 1.0}]).drop("row_id").crossJoin(
+            spark.range(n).withColumnRenamed("id", "row_id"))
+        buckets = stream.ensure_base(spark, base, target)
+        touched = stream._with_bucket(spark.range(5).withColumnRenamed("id", "row_id"), buckets)
+        touched = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
+        read.append(stream._versions(spark, target, only_buckets=touched, columns=stream.MART_COLUMNS).count())
+    assert 5 <= read[1] <= 2 * read[0] < 400
+
+
+def test_streams_fold_their_logs(spark, dirs):
+    base = _base(spark)
+    _write_feed(spark, FEED, dirs["feed"], 0, len(FEED))
+    _run(stream.stream_current_mart_region_month(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
+                                                 dirs["mart"], dirs["ck3"], fold_every=2))
+    assert os.listdir(os.path.join(dirs["mart"], "compacted")) and os.listdir(os.path.join(dirs["mart"], "cells", "folded"))
+    current = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
+    assert_rows_close(spark_rows(stream.current_table(spark, dirs["mart"])), spark_rows(current))
+    assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])),
+                      spark_rows(marts.mart_region_month(current)))
+
+
 def test_compaction_keeps_the_current_lines(spark, dirs):
     base = _base(spark)
     _write_feed(spark, FEED, dirs["feed"], 0, 6)
