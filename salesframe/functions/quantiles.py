@@ -29,7 +29,7 @@ import math
 from collections import defaultdict
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,3 +209,33 @@ def _split(spark, values, keys, brackets, buckets):
     for bid, (g, _lo, _hi, below, _n, ranks) in brackets.items():
         nxt += _assign(g, per_bracket[bid], below, ranks)
     return nxt
+
+
+# Values whose logarithms to base 2 agree to this fraction share a bucket.
+MEDIAN_BUCKETS = 64
+
+
+def group_medians(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key`` and the exact ``median`` of its positive values, for any number of groups.
+
+    Equal values are counted first.  A histogram of a group tells which bucket holds its middle, and only
+    that bucket's values are put in order, so a group with very many values is never sorted in one
+    task.
+    """
+    bucket = F.coalesce(F.floor(F.log2(value) * MEDIAN_BUCKETS), F.lit(-(1 << 20)).cast("long"))
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", bucket)
+    whole = Window.partitionBy(key)
+    before = F.coalesce(F.sum("_n").over(whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # The two middle ranks, from 0; they are equal if the number of values is odd.
+    middle = (counts.groupBy(key, "_bucket").agg(F.sum("_n").alias("_n"))
+              .select(key, "_bucket", "_n", before.alias("_before"), F.sum("_n").over(whole).alias("_all"))
+              .selectExpr(f"`{key}`", "_bucket", "_n", "_before", "(_all - 1) div 2 as _low", "_all div 2 as _high")
+              .filter("_before <= _high and _before + _n > _low").drop("_n"))
+    inside = Window.partitionBy(key, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_before") + F.sum("_n").over(inside)
+    placed = counts.join(middle, [key, "_bucket"]).withColumn("_end", end)
+
+    def at(rank: str):
+        return F.max(F.when((F.col("_end") > F.col(rank)) & (F.col("_end") - F.col("_n") <= F.col(rank)), F.col(value)))
+
+    return placed.groupBy(key).agg(((at("_low") + at("_high")) / 2).alias("median"))

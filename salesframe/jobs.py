@@ -145,6 +145,11 @@ def saved_slice_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    labels(spark, tables_dir))
 
 
+def saved_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slices.saved_dashboards(lines(spark, tables_dir), read_table(spark, tables_dir, "dashboard_filters"),
+                                   labels(spark, tables_dir))
+
+
 # Rankings
 
 def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,6 +308,10 @@ def change_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           _home(spark, tables_dir, "change_feed"))
 
 
+def order_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.line_history(lines(spark, tables_dir), change_feed(spark, tables_dir))
+
+
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.late_changes(changes.with_arrival(change_feed(spark, tables_dir)))
 
@@ -443,6 +452,10 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.bought_together(lines(spark, tables_dir))
 
 
+def sales_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.sales_outliers(lines(spark, tables_dir))
+
+
 def quality_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.with_labels(quality_report(spark, tables_dir), labels(spark, tables_dir))
 

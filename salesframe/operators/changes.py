@@ -105,6 +105,25 @@ def current_lines(base_lines: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_versions(versions).filter(F.col("_op") != DELETE).select(*CLEAN_COLUMNS)
 
 
+def line_history(base_lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each line with the time it was valid.
+
+    The starting line, if any, is the first version and has no start.  Each upsert begins a
+    version and ends the one before it; a delete only ends one.  Of several changes
+    to a line at the same time the one with the greatest change_id counts, which also leaves out
+    replays.  All windows work on one shuffle by row_id.
+    """
+    versions = as_versioned(base_lines).unionByName(applicable_changes(classify_changes(changes)))
+    same_time = Window.partitionBy("row_id", "_t").orderBy(*version_order()[1:])
+    in_time = Window.partitionBy("row_id").orderBy(F.col("_t").asc_nulls_first())
+    return (versions.repartition("row_id")
+            .withColumn("_rn", F.row_number().over(same_time)).filter(F.col("_rn") == 1)
+            .withColumn("valid_to", F.lead("_t").over(in_time))
+            .filter(F.col("_op") != DELETE)
+            .select("row_id", F.row_number().over(in_time).alias("version"), F.col("_c").alias("change_id"),
+                    F.col("_t").alias("valid_from"), "valid_to", *CLEAN_COLUMNS[1:]))
+
+
 def with_arrival(changes: DataFrame) -> DataFrame:
     """Adds the arrival position of each change: file path and row index.
 
@@ -169,13 +188,13 @@ WHERE op_n NOT IN ('upsert', 'delete')
 CHANGE_FEED_QUARANTINE_SQL = _duck_quarantine_sql()
 
 
-def _duck_current_sql() -> str:
+def _duck_versions_sql() -> str:
+    """Starting lines and valid changes as the common table ``versions``."""
     cols = ", ".join(CLEAN_COLUMNS)
     nulls = ", ".join("NULL" for _ in CLEAN_COLUMNS[1:])
     upserts = duckdb_clean_sql(
         "(SELECT * FROM order_line_changes WHERE lower(trim(op)) = 'upsert')",
         extra=("extracted_at", "change_id"))
-    tie = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_BREAK)
     return f"""
 WITH base AS ({CLEAN_ORDER_LINES_SQL}),
 ups AS ({upserts}),
@@ -184,17 +203,34 @@ dels AS (SELECT TRY_CAST(row_id AS BIGINT) AS row_id, extracted_at, change_id
 versions AS (
   SELECT {cols}, 'base' AS op, NULL::TIMESTAMP AS t, NULL::BIGINT AS c FROM base
   UNION ALL SELECT {cols}, 'upsert', extracted_at, change_id FROM ups
-  UNION ALL SELECT row_id, {nulls}, 'delete', extracted_at, change_id FROM dels),
+  UNION ALL SELECT row_id, {nulls}, 'delete', extracted_at, change_id FROM dels)"""
+
+
+_DUCK_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_BREAK)
+
+
+def _duck_current_sql() -> str:
+    return f"""{_duck_versions_sql()},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY t DESC NULLS LAST,
-                      c DESC NULLS LAST, {tie}) AS rn
+                      c DESC NULLS LAST, {_DUCK_TIE_BREAK}) AS rn
            FROM versions)
-SELECT {cols} FROM ranked WHERE rn = 1 AND op <> 'delete'
+SELECT {", ".join(CLEAN_COLUMNS)} FROM ranked WHERE rn = 1 AND op <> 'delete'
 """
 
 
 # Reference SQL (DuckDB) for the current lines after the change feed.
 CHANGE_FEED_UPSERT_SQL = _duck_current_sql()
 
+# Reference SQL (DuckDB) for all versions of the lines.
+ORDER_LINE_HISTORY_SQL = f"""{_duck_versions_sql()},
+picked AS (SELECT *, row_number() OVER (PARTITION BY row_id, t ORDER BY c DESC NULLS LAST, {_DUCK_TIE_BREAK}) AS rn
+           FROM versions),
+ended AS (SELECT *, lead(t) OVER (PARTITION BY row_id ORDER BY t NULLS FIRST) AS valid_to FROM picked WHERE rn = 1)
+SELECT row_id, CAST(row_number() OVER (PARTITION BY row_id ORDER BY t NULLS FIRST) AS INT) AS version,
+       c AS change_id, t AS valid_from, valid_to, {", ".join(CLEAN_COLUMNS[1:])}
+FROM ended WHERE op <> 'delete'
+"""
+
 
 def with_current_lines(select_sql: str) -> str:
     """Wrap a query over ``lines`` so it reads the current lines."""

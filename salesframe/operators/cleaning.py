@@ -26,6 +26,13 @@ HEADER_RENAMES = {
     "market2": "market_group",
 }
 
+# Further spellings in exports with display-style headers.
+EXPORT_RENAMES = HEADER_RENAMES | {
+    "Sub-Category": "sub_category",
+    "ji_lu-shu": "record_count",
+    "Market2": "market_group",
+}
+
 # Days from order to shipment by lower-cased ship mode; any other mode,
 # including a missing one, ships in DEFAULT_DELIVERY_DAYS.
 DELIVERY_DAYS = {
@@ -41,9 +48,9 @@ DEFAULT_WEEK = 26
 FIRST_WEEK, LAST_WEEK = 1, 52
 
 
-def clean_header(name: str) -> str:
+def clean_header(name: str, renames: dict[str, str] = HEADER_RENAMES) -> str:
     """Clean column name for one raw export header."""
-    name = HEADER_RENAMES.get(name, name)
+    name = renames.get(name, name)
     return name.strip().lower().replace(" ", "_")
 
 

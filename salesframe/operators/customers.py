@@ -1,10 +1,11 @@
-"""Buying behaviour: returning customers, and products bought together."""
+"""Buying behaviour: returning customers, products bought together, and prices out of line."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesframe.functions.quantiles import group_medians
 from salesframe.operators.cleaning import with_clean_lines
 
 
@@ -47,6 +48,28 @@ def bought_together(lines: DataFrame) -> DataFrame:
                     (F.col("orders") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
 
 
+# How many times its product's usual price a line's price must be to be listed.
+LEAST_RATIO = 100.0
+
+
+def sales_outliers(lines: DataFrame, min_ratio: float = LEAST_RATIO) -> DataFrame:
+    """Lines whose price is at least ``min_ratio`` times the median price of their product."""
+    priced = (lines.filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
+              .select("row_id", "product_id", "sales", "quantity", (F.col("sales") / F.col("quantity")).alias("price")))
+    usual = group_medians(priced, "product_id", "price").withColumnRenamed("median", "usual_price")
+    return (priced.join(usual, "product_id").withColumn("ratio", F.try_divide("price", "usual_price"))
+            .filter(F.col("ratio") >= min_ratio)
+            .select("row_id", "product_id", "sales", "quantity", "usual_price", "ratio"))
+
+
+# Reference SQL (DuckDB) for the outliers.
+SALES_OUTLIERS_SQL = with_clean_lines(f"""
+SELECT row_id, product_id, sales, quantity, usual_price, price / usual_price AS ratio
+FROM (SELECT *, sales / quantity AS price, median(sales / quantity) OVER (PARTITION BY product_id) AS usual_price
+      FROM lines WHERE product_id IS NOT NULL AND quantity > 0)
+WHERE price / usual_price >= {LEAST_RATIO}
+""")
+
 # Reference SQL (DuckDB) for the cohorts.
 CUSTOMER_COHORTS_SQL = with_clean_lines("""
 SELECT cohort, CAST(date_diff('month', cohort, month) AS INT) AS months_since, count(DISTINCT customer_id) AS customers,

@@ -182,31 +182,20 @@ def _choices(column: str):
     return F.array(F.lit(ALL), F.concat(F.lit(ONE), F.col(column)))
 
 
-def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Headline figures for every saved dashboard filter.
+def _by_choice(cells: DataFrame, *also: str) -> DataFrame:
+    """Sums of cells by year and the keys that filters choose by.
 
-    Lines are first rolled up into a cube of (year, region, category) cells,
-    whose size depends on the value domains and not on the number of lines.
-    Each filter is paired with the cube years its range covers and
-    equi-joined to the cube on year, region and category.  No line is ever paired with a filter, and the lines are
-    scanned once.
+    Each cell also counts towards all regions and all categories, so that a filter without a
+    choice has keys to join on like any other.
     """
-    cube = (lines.filter(F.col("year").isNotNull())
-            .groupBy("year", "region", "category")
-            .agg(F.sum("sales").alias("c_revenue"), F.sum("profit").alias("c_profit"),
-                 F.count(F.lit(1)).alias("c_lines")))
-    # The cube is small and used twice; a reliable checkpoint in the shared
-    # folder keeps the lines to one scan and cuts the lineage.
-    work_dir(lines.sparkSession)
-    cube = cube.checkpoint(eager=True)
-    years = cube.select(F.col("year").alias("_year")).distinct()
-    # Each cell also counts towards all regions and all categories, so that a filter
-    # without a choice has keys to join on like any other.
-    cube = (cube.withColumn("_region", F.explode(_choices("region"))).withColumn("_category", F.explode(_choices("category")))
+    return (cells.withColumn("_region", F.explode(_choices("region"))).withColumn("_category", F.explode(_choices("category")))
             .filter("_region is not null and _category is not null")
-            .groupBy("year", "_region", "_category")
+            .groupBy("year", "_region", "_category", *also)
             .agg(*[F.sum(c).alias(c) for c in ("c_revenue", "c_profit", "c_lines")]))
 
+
+def _wanted_keys(filters: DataFrame, dictionary: DataFrame, years: DataFrame) -> DataFrame:
+    """The keys of the cells that each saved filter selects; ``years`` lists the present ones as ``_year``."""
     region_map = bounded_broadcast(stored_slice(dictionary, "region")).select(
         F.col("display_label").alias("_rl"), F.col("stored_value").alias("_rs"))
     cat_map = bounded_broadcast(stored_slice(dictionary, "category")).select(
@@ -226,11 +215,58 @@ def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame
              .withColumnRenamed("_year", "year"))
     chosen = F.when(F.coalesce(F.size("f_categories"), F.lit(0)) == 0, F.array(F.lit(ALL))).otherwise(
         F.transform("f_categories", lambda c: F.concat(F.lit(ONE), c)))
-    wanted = (years.withColumn("_region", F.coalesce(F.concat(F.lit(ONE), "f_region"), F.lit(ALL)))
-              .withColumn("_category", F.explode(chosen)))
+    return (years.withColumn("_region", F.coalesce(F.concat(F.lit(ONE), "f_region"), F.lit(ALL)))
+            .withColumn("_category", F.explode(chosen))
+            .select("filter_id", "year", "_region", "_category"))
+
+
+def saved_dashboards(lines: DataFrame, filters: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every panel of the dashboard for every saved filter.
+
+    ``panel`` is month, category, segment or region_year; ``item`` is what a figure belongs to, and ``year``
+    is set in region_year only.  As in :func:`saved_slice_kpis`, filters meet a cube of the lines, never
+    the lines themselves.
+    """
+    cells = (lines.filter(F.col("year").isNotNull())
+             .groupBy("year", "region", "category", "segment", F.date_format("order_date", "yyyy-MM").alias("month"))
+             .agg(F.sum("sales").alias("c_revenue"), F.sum("profit").alias("c_profit"),
+                  F.count(F.lit(1)).alias("c_lines")))
+    work_dir(lines.sparkSession)
+    cells = cells.checkpoint(eager=True)
+    panels = F.explode(F.create_map(*[x for panel, item in (
+        ("month", "month"), ("category", "category"), ("segment", "segment"), ("region_year", "region"))
+        for x in (F.lit(panel), F.col(item))])).alias("panel", "item")
+    cube = _by_choice(cells.select("*", panels).filter("item is not null"), "panel", "item")
+    wanted = _wanted_keys(filters, dictionary, cells.select(F.col("year").alias("_year")).distinct())
+    return (wanted.join(cube, ["year", "_region", "_category"])
+            .withColumn("year", F.when(F.col("panel") == "region_year", F.col("year")))
+            .groupBy("filter_id", "panel", "item", "year")
+            .agg(F.sum("c_revenue").alias("revenue"), F.coalesce(F.sum("c_profit"), F.lit(0.0)).alias("profit"),
+                 F.sum("c_lines").alias("lines")))
+
+
+def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Headline figures for every saved dashboard filter.
+
+    Lines are first rolled up into a cube of (year, region, category) cells,
+    whose size depends on the value domains and not on the number of lines.
+    Each filter is paired with the cube years its range covers and
+    equi-joined to the cube on year, region and category.  No line is ever paired with a filter, and the lines are
+    scanned once.
+    """
+    cube = (lines.filter(F.col("year").isNotNull())
+            .groupBy("year", "region", "category")
+            .agg(F.sum("sales").alias("c_revenue"), F.sum("profit").alias("c_profit"),
+                 F.count(F.lit(1)).alias("c_lines")))
+    # The cube is small and used twice; a reliable checkpoint in the shared
+    # folder keeps the lines to one scan and cuts the lineage.
+    work_dir(lines.sparkSession)
+    cube = cube.checkpoint(eager=True)
+    years = cube.select(F.col("year").alias("_year")).distinct()
+    wanted = _wanted_keys(filters, dictionary, years)
     # The cube's size is known once its shuffle stage finishes; adaptive
     # execution then turns this join into a broadcast join when it is small.
-    matched = wanted.join(cube, ["year", "_region", "_category"])
+    matched = wanted.join(_by_choice(cube), ["year", "_region", "_category"])
     sums = matched.groupBy("filter_id").agg(
         F.sum("c_revenue").alias("revenue"), F.sum("c_profit").alias("profit"),
         F.sum("c_lines").alias("lines"))
@@ -322,8 +358,8 @@ TRANSLATE_VALUES_SQL = with_clean_lines(
     + " FROM lines l " + " ".join(_label_join(d, d) for d in TRANSLATED_DIMENSIONS)
 )
 
-# Reference SQL (DuckDB) for headline figures of every saved filter.
-SAVED_SLICE_KPIS_SQL = with_clean_lines("""
+# The saved filters with their labels resolved, and what makes a line belong to one.
+_SAVED_FILTERS = """
 , rl AS (SELECT display_label, min(stored_value) AS stored_value FROM label_dictionary
          WHERE dimension = 'region' GROUP BY 1),
   cl AS (SELECT display_label, min(stored_value) AS stored_value FROM label_dictionary
@@ -335,14 +371,27 @@ SAVED_SLICE_KPIS_SQL = with_clean_lines("""
                coalesce(rl.stored_value, d.region_label) AS region, coalesce(fc.cats, []) AS cats
         FROM dashboard_filters d LEFT JOIN rl ON rl.display_label = d.region_label
         LEFT JOIN fc ON fc.filter_id = d.filter_id),
-  m AS (SELECT f.filter_id, sum(l.sales) AS revenue, sum(l.profit) AS profit, count(l.row_id) AS n
+  s AS (SELECT f.filter_id, l.*
         FROM f JOIN lines l
           ON l.year BETWEEN f.year_from AND f.year_to
          AND (f.region IS NULL OR l.region = f.region)
-         AND (len(f.cats) = 0 OR list_contains(f.cats, l.category))
-        GROUP BY 1)
+         AND (len(f.cats) = 0 OR list_contains(f.cats, l.category)))
+"""
+
+# Reference SQL (DuckDB) for headline figures of every saved filter.
+SAVED_SLICE_KPIS_SQL = with_clean_lines(_SAVED_FILTERS + """
+, m AS (SELECT filter_id, sum(sales) AS revenue, sum(profit) AS profit, count(row_id) AS n FROM s GROUP BY 1)
 SELECT f.filter_id, coalesce(m.revenue, 0.0) AS revenue, coalesce(m.profit, 0.0) AS profit,
        100.0 * coalesce(m.profit, 0.0) / greatest(coalesce(m.revenue, 0.0), 1.0) AS margin_pct,
        coalesce(m.n, 0) AS lines
 FROM f LEFT JOIN m USING (filter_id)
 """)
+
+# Reference SQL (DuckDB) for the dashboards of every saved filter.
+SAVED_DASHBOARDS_SQL = with_clean_lines(_SAVED_FILTERS + " UNION ALL ".join(f"""
+SELECT filter_id, '{panel}' AS panel, {item} AS item, {year} AS year, sum(sales) AS revenue,
+       coalesce(sum(profit), 0.0) AS profit, count(*) AS lines
+FROM s WHERE {item} IS NOT NULL GROUP BY 1, 2, 3, 4
+""" for panel, item, year in (
+    ("month", "strftime(order_date, '%Y-%m')", "CAST(NULL AS INT)"), ("category", "category", "CAST(NULL AS INT)"),
+    ("segment", "segment", "CAST(NULL AS INT)"), ("region_year", "region", "year"))))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from salesframe.operators import marts, quality
 from salesframe.operators.cleaning import CLEAN_ORDER_LINES_SQL, clean_order_lines, with_clean_lines
 from salesframe.plans import reports
+from salesframe.sources import csv
 from salesframe.sources.catalog import register_view, replace_catalog_table
 from salesframe.sources.tables import delete_own_path, path_exists
 
@@ -163,3 +164,8 @@ ETL_REFRESH_SQL = with_clean_lines(
 
 # Reference SQL (DuckDB) for the lines handed to analyses when nothing is stored yet.
 LOAD_ORDER_LINES_SQL = CLEAN_ORDER_LINES_SQL
+
+
+def load_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines of a folder of CSV exports, whatever style their headers have."""
+    return clean_order_lines(csv.read_exports(spark, folder))

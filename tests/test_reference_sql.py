@@ -6,7 +6,7 @@ import pytest
 from helpers import assert_rows_close, duck, duck_rows, spark_rows
 
 from salesframe import jobs
-from salesframe.operators import changes, cleaning, dimensions, marts, models, quality, rankings, slices, stats
+from salesframe.operators import changes, cleaning, customers, dimensions, marts, models, quality, rankings, slices, stats
 
 # (job, reference SQL, whether row order is part of the result)
 CASES = {
@@ -28,6 +28,7 @@ CASES = {
     "filter_domains": (jobs.filter_domains, slices.FILTER_DOMAINS_SQL, False),
     "translate_values": (jobs.translate_values, slices.TRANSLATE_VALUES_SQL, False),
     "saved_slice_kpis": (jobs.saved_slice_kpis, slices.SAVED_SLICE_KPIS_SQL, False),
+    "saved_dashboards": (jobs.saved_dashboards, slices.SAVED_DASHBOARDS_SQL, False),
     "yoy_growth": (jobs.yoy_growth, rankings.YOY_GROWTH_SQL, False),
     "top_subcategories": (jobs.top_subcategories, rankings.TOP_SUBCATEGORIES_SQL, False),
     "running_revenue_share": (jobs.running_revenue_share, rankings.RUNNING_REVENUE_SHARE_SQL, False),
@@ -55,6 +56,8 @@ CASES = {
     "change_feed_upsert": (jobs.change_feed_upsert, changes.CHANGE_FEED_UPSERT_SQL, False),
     "change_feed_quarantine": (jobs.change_feed_quarantine, changes.CHANGE_FEED_QUARANTINE_SQL, False),
     "late_change_report": (jobs.late_change_report, changes.LATE_CHANGE_REPORT_SQL, False),
+    "order_line_history": (jobs.order_line_history, changes.ORDER_LINE_HISTORY_SQL, False),
+    "sales_outliers": (jobs.sales_outliers, customers.SALES_OUTLIERS_SQL, False),
     "current_mart_region_year": (jobs.current_mart_region_year, changes.CURRENT_MART_REGION_YEAR_SQL, False),
     "current_quality_report": (jobs.current_quality_report, changes.CURRENT_QUALITY_REPORT_SQL, False),
 }
