@@ -177,9 +177,14 @@ def sample(labelled: DataFrame) -> list[tuple[str, list[str]]]:
     and from each of them SAMPLE_WORDS words in a row, from a hashed place on.
     """
     first = Window.partitionBy("lang").orderBy("_hash", "doc_id")
+    known = (labelled.where("lang is not null and text is not null")
+             .select("doc_id", "lang", F.xxhash64(F.lit("sample"), F.col("doc_id")).alias("_hash")))
+    # Hashes are even, so the smallest ones lie below a bound that few others do, and a common
+    # language brings no more rows to its task than any other.
+    place = F.col("_hash") / 2.0 ** 64 + 0.5
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
     chosen = (
-        labelled.where("lang is not null and text is not null")
-        .select("doc_id", "lang", F.xxhash64(F.lit("sample"), F.col("doc_id")).alias("_hash"))
+        known.join(sizes, "lang").where(place * F.col("_size") <= 4 * SAMPLE_DOCUMENTS)
         .withColumn("_place", F.row_number().over(first))
         .where(F.col("_place") <= SAMPLE_DOCUMENTS)
         .select("doc_id", "lang", "_hash")
