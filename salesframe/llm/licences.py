@@ -3,7 +3,7 @@
 A text counts as a known licence if the two are equal in canonical form: lower case,
 without copyright lines, punctuation and spacing, and with equivalent spellings made
 one.  Digests of whole documents and of each of their lines are joined with the
-digests of the known texts.
+digests of the known texts: complete licences and one-line notices.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesframe.functions.labels import bounded_broadcast
+from salesframe.llm.licence_digests import COMPLETE
 
-# Notices and short licences with their SPDX identifiers.
+# Notices and short licences with their SPDX identifiers, besides the complete texts known by digest.
 KNOWN = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -83,9 +84,18 @@ def canonical(text: Column) -> Column:
     return _one_spelling(_joined(_plain(F.lower(text))))
 
 
-def known_licences(spark: SparkSession, texts=KNOWN) -> DataFrame:
-    """``(licence, text)`` rows for ``scan``."""
-    return spark.createDataFrame(list(texts), "licence string, text string")
+def known_licences(spark: SparkSession, texts=KNOWN, complete=COMPLETE) -> DataFrame:
+    """Digests for ``scan``: those of ``(licence, text)`` pairs and the ready ones of ``complete``."""
+    ready = [(licence, digest, int(length), start) for licence, lines in complete.items()
+             for digest, length, start in (line.split(" ", 2) for line in lines.split("\n") if line)]
+    return (
+        spark.createDataFrame(list(texts), "licence string, text string")
+        .select("licence", canonical(F.col("text")).alias("_canon")).where("_canon <> ''")
+        .select("licence", F.sha2("_canon", 256).alias("digest"), F.length("_canon").alias("length"),
+                F.substring("_canon", 1, START).alias("start"))
+        .union(spark.createDataFrame(ready, "licence string, digest string, length int, start string"))
+        .distinct()
+    )
 
 
 def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -95,14 +105,16 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     is reported once for each place; each of several repeated document rows is
     reported.  Other columns of ``docs`` are ignored, so their names can't clash.
     """
-    digests = (known.select("licence", canonical(F.col("text")).alias("_canon")).where("_canon <> ''")
-               .select("licence", F.sha2("_canon", 256).alias("_digest"), F.length("_canon").alias("_length"),
-                       F.substring("_canon", 1, START).alias("_start")).distinct())
-    shortest, longest, starts = digests.agg(F.min("_length"), F.max("_length"), F.collect_set("_start")).first()
+    lengths: dict[str, list[int]] = {}
+    for row in known.select("start", "length").collect():
+        lengths.setdefault(row.start, []).append(row.length)
     # Respelling changes a length by these factors at most, so others can't match.
     factors = [1.0] + [len(usual) / len(spelling) for spelling, usual in SPELLINGS.items()]
-    fits = F.length("_unit").between((shortest or 1) / max(factors) - 1, (longest or 0) / min(factors) + 1)
-    fits = fits & F.substring("_unit", 1, START).isin(starts)
+    start, fits = F.substring("_unit", 1, START), F.lit(False)
+    for letters, found in lengths.items():
+        fits = fits | (start == letters) & F.length("_unit").between(
+            min(found) / max(factors) - 1, max(found) / min(factors) + 1)
+    fits = start.isin(list(lengths)) & fits
     # A text of one line is looked up as a whole only.
     lines = F.when(F.instr("_plain", "\n") > 0, F.transform(F.split("_plain", "\n"), lambda line: F.trim(line))).otherwise(F.array())
     return (
@@ -111,6 +123,6 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
         .select("doc_id", F.posexplode(F.concat(F.array(_joined(F.col("_plain"))), lines)).alias("line", "_unit"))
         .where(fits)
         .withColumn("_digest", F.coalesce(F.sha2(_one_spelling(F.col("_unit")), 256), F.lit("")))
-        .join(bounded_broadcast(digests.select("licence", "_digest")), "_digest")
+        .join(bounded_broadcast(known.select("licence", F.col("digest").alias("_digest"))), "_digest")
         .select("doc_id", "licence", "line")
     )
