@@ -3,7 +3,8 @@
 A text counts as a known licence if the two are equal in canonical form: lower case,
 without copyright lines, punctuation and spacing, and with equivalent spellings made
 one.  Digests of whole documents and of each of their lines are joined with the
-digests of the known texts: complete licences and one-line notices.
+digests of the known texts: complete licences, with or without their usual titles, and
+one-line notices.
 """
 
 from __future__ import annotations
