@@ -2,8 +2,8 @@
 
 The patterns find keys, tokens and passwords of some length.  Beyond them, a value that
 stands where a credential belongs is taken for a secret if guessing it is expensive.
-Its cost is that of the cheapest way to put it together from common words, dates,
-repeats, keyboard walks and single characters, found by dynamic programming.
+Its cost is that of the cheapest way to put it together from common words, other words,
+dates, repeats, keyboard walks and single characters, found by dynamic programming.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ LEAST_ASSIGN, LEAST_ACCESS = 12, 18
 CONTEXT = re.compile(
     r"""(?ia:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|(?:access|private|signing)[_-]?key|credentials?)"""
     r"""["']?\x20*(?::=|=>|[:=])\x20*["']?([^\x00-\x20"'<>]{6,})""")
-# Log10 of the guesses from which a value counts as a secret.
-LEAST_COST = 10.0
+# Log10 of the guesses from which a value counts as a secret: that of eight random letters and digits.
+LEAST_COST = 8.0
 
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -43,6 +43,14 @@ june july august september october november december monday friday company offic
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 LEET = str.maketrans("013457@$!", "oleastasi")
 
+# Each letter with those that often follow it in words of European languages.
+PAIRS = """aabcdfghiklmnoprstuvy baeilorsu cacehiklortu dadeiosu eacdefghilmnopqrstuvxz faefioru gaehinoru haeinort
+iabcdefghjlmnoprstvz keit ladehilostuy mabeimops nacdefgilnostuvy obcdefgilmnoprstuvw paehiloprtu qu
+racdeiklmnoprstuvy sacehilopstu taehilorstuyz uabcdefgilmnprstx vaeio waehino xcept yps zu""".split()
+# A run of letters of which most pairs are such is taken for a word out of a large dictionary.
+WORD_RUN = re.compile(r"[A-Z]?[a-z]{5,}|[A-Z]{6,}")
+WORD_PAIRS, WORD_COST = 0.8, 5.0
+
 # Letters and digits are guessed as one of so many, other characters as one of more.
 CHAR_COST, SIGN_COST = 1.0, 1.5
 LONGEST_WORD = max(map(len, COMMON_WORDS))
@@ -67,6 +75,7 @@ def _walk_steps() -> dict[str, set[str]]:
 
 _WORD_COST = {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
 _STEPS = _walk_steps()
+_FOLLOWS = {a + b for a, *others in PAIRS for b in others}
 _DATE = re.compile(r"(?:(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
                    r"|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)?\d\d|(?:19|20)\d\d)")
 
@@ -86,6 +95,10 @@ def guess_cost(value: str) -> float:
                 reach[i].append((end, cost + 0.5 * capitals + 0.5 * swapped))
         if date := _DATE.match(value, i):
             reach[i].append((date.end(), 2.1 if date.end() - i == 4 else 4.6))
+    for run in WORD_RUN.finditer(value):
+        letters = run[0].lower()
+        if sum(a + b in _FOLLOWS for a, b in zip(letters, letters[1:])) >= WORD_PAIRS * (len(letters) - 1):
+            reach[run.start()].append((run.end(), WORD_COST + 0.5 * (letters != run[0])))
     # Runs of one character and walks are found from their first character on.
     i = 0
     while i < n:
