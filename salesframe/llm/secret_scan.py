@@ -28,6 +28,7 @@ LEAST_ASSIGN, LEAST_ACCESS = 12, 18
 CONTEXT = re.compile(
     r"""(?ia:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|(?:access|private|signing)[_-]?key|credentials?)"""
     r"""["']?\x20*(?::=|=>|[:=])\x20*["']?([^\x00-\x20"'<>]{6,})""")
+CLOSING = ".,;:)]}"
 # Log10 of the guesses from which a value counts as a secret: that of eight random letters and digits.
 LEAST_COST = 8.0
 
@@ -130,7 +131,11 @@ def guess_cost(value: str) -> float:
 
 
 def find_secrets(text: str, least_cost: float = LEAST_COST) -> list[Span]:
-    """All spans by start, then kind.  Those by guess cost never overlap the others."""
+    """All spans by start, then kind.
+
+    A credential value that patterns cover only in part is judged as a whole, and its span
+    stands beside theirs.  Closing marks after a pattern's match don't make it longer.
+    """
     found = [Span(m.start(), m.end(), 0, m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGN]
     if "AKIA" in text:
         found += [Span(m.start(), m.end(), 1, m.start()) for m in ACCESS.finditer(text)
@@ -138,11 +143,13 @@ def find_secrets(text: str, least_cost: float = LEAST_COST) -> list[Span]:
     found += [Span(m.start(), m.end(), 2, m.start()) for m in HEX.finditer(text)]
     taken, at, covered = sorted(found), 0, 0
     for m in CONTEXT.finditer(text):
-        # ``covered`` is how far the spans that begin before this match's end reach.
-        while at < len(taken) and taken[at].start < m.end():
+        # ``covered`` is how far spans reach without a gap from the value's start on.
+        covered = max(covered, m.start(1))
+        while at < len(taken) and taken[at].start <= covered:
             covered = max(covered, taken[at].end)
             at += 1
-        if covered <= m.start() and guess_cost(m[1]) >= least_cost:
+        whole = covered > m.start(1) and not text[covered:m.end()].strip(CLOSING)
+        if not whole and guess_cost(m[1]) >= least_cost:
             found.append(Span(m.start(), m.end(), 3, m.start(1)))
     return sorted(found)
 
