@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from salesframe import session
 from salesframe.llm import language_id, mixing, piece_model, secret_scan, sentence_pieces, simhash
 
-# Documents go if no language reaches this share of their words.
+# Documents stay if one language reaches this share of their words, or if as many words look like
+# those of any known language, so that texts which switch between languages stay too.
 LEAST_SHARE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are written in a language the labels know."""
+    """Keep the documents that are written in one or several languages the labels know."""
     model = language_id.fit_on(docs.where(~language_id.held_out(F.col("doc_id"))))
     return (docs.withColumn("_found", language_id.predict(F.col("text"), model))
-            .where((F.col("_found.lang_pred") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_SHARE))
+            .where((F.col("_found.lang_pred") != language_id.UNDETERMINED)
+                   & (F.greatest("_found.score", "_found.familiar") >= LEAST_SHARE))
             .select(docs.columns))
 
 

@@ -32,19 +32,25 @@ STRETCHES = (4, 20)
 EPOCHS = 5
 BATCH = 256
 RATE = 0.3
+# A word of which this share of n-grams occurs in the sample is familiar.
+FAMILIAR_GRAMS = 0.9
 # Words remembered by a task before it starts afresh.
 CACHE_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Model:
-    """``grams`` scores hashed n-grams, ``in_lexicon`` the membership in each language's lexicon."""
+    """``grams`` scores hashed n-grams, ``in_lexicon`` the membership in each language's lexicon.
+
+    ``seen`` tells which n-grams the sample holds.
+    """
 
     languages: tuple[str, ...]
     grams: np.ndarray
     in_lexicon: np.ndarray
     lexicon: dict[str, np.ndarray]
     transitions: np.ndarray
+    seen: np.ndarray
 
 
 def gram_features(found: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +107,15 @@ def _gram_scores(grams: np.ndarray, features: np.ndarray, starts: np.ndarray) ->
     return np.add.reduceat(grams[features], starts, axis=0) / np.sqrt(counts)[:, None]
 
 
-def word_scores(model: Model, found: list[str]) -> np.ndarray:
-    """Score of each word for each language."""
-    scores = _gram_scores(model.grams, *gram_features(found))
+def _familiar(model: Model, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each word looks like those of the model's languages."""
+    counts = np.diff(np.append(starts, len(features)))
+    return np.add.reduceat(model.seen[features], starts, dtype=np.int64) >= FAMILIAR_GRAMS * counts
+
+
+def word_scores(model: Model, found: list[str], grams: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Score of each word for each language; ``grams`` are the words' features if they are at hand."""
+    scores = _gram_scores(model.grams, *(grams or gram_features(found)))
     known = [(i, model.lexicon[w]) for i, w in enumerate(found) if w in model.lexicon]
     if known:
         rows, member = [i for i, _ in known], np.array([m for _, m in known])
@@ -125,10 +137,12 @@ def fit(samples: list[tuple[str, list[str]]], seed: int = 3) -> Model:
     vocabulary = sorted({w for documents in by_language for d in documents for w in d})
     number = {w: i for i, w in enumerate(vocabulary)}
     grams, in_lexicon, transitions = np.zeros((1 << BUCKET_BITS, n)), np.zeros((n, n)), np.zeros((n, n))
-    model = Model(languages, grams, in_lexicon, lexicon, transitions)
+    seen = np.zeros(1 << BUCKET_BITS, dtype=bool)
+    model = Model(languages, grams, in_lexicon, lexicon, transitions, seen)
     if not n:
         return model
     features, starts = gram_features(vocabulary)
+    seen[features] = True
     ends = np.append(starts[1:], len(features))
     members = np.array([lexicon.get(w, np.zeros(n)) for w in vocabulary])
 
@@ -200,8 +214,11 @@ def sample(labelled: DataFrame) -> list[tuple[str, list[str]]]:
     return [(r[0], r[2]) for r in sorted(rows, key=lambda r: (r[0], r[1], r[2]))]
 
 
-def label_texts(model: Model, texts: list[str], known: dict[str, int], scores: list[np.ndarray]) -> list[tuple[str, float]]:
-    """Language and share of each text.  ``known`` and ``scores`` keep the words seen before."""
+def label_texts(model: Model, texts: list[str], known: dict[str, int], scores: list[np.ndarray]) -> list[tuple[str, float, float]]:
+    """Language, its share and the share of familiar words of each text.
+
+    ``known`` and ``scores`` keep the words seen before; the last column says which are familiar.
+    """
     cut = [t.split() for t in texts]
     new = set().union(*cut).difference(known)
     if len(known) + len(new) > CACHE_WORDS:
@@ -211,7 +228,9 @@ def label_texts(model: Model, texts: list[str], known: dict[str, int], scores: l
     if new:
         found = sorted(new)
         known.update(zip(found, range(len(known), len(known) + len(found))))
-        scores[0] = np.concatenate([scores[0], word_scores(model, found).astype(np.float32)])
+        grams = gram_features(found)
+        rows = np.column_stack([word_scores(model, found, grams), _familiar(model, *grams)])
+        scores[0] = np.concatenate([scores[0], rows.astype(np.float32)])
     lengths = np.array([len(w) for w in cut])
     longest_first = np.argsort(-lengths, kind="stable")
     cut = [cut[i] for i in longest_first]
@@ -221,18 +240,22 @@ def label_texts(model: Model, texts: list[str], known: dict[str, int], scores: l
     active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
     step = np.repeat(np.arange(len(active)), active)
     owner = np.arange(len(step)) - np.repeat(np.cumsum(active) - active, active)
-    chance = forward_backward(scores[0][numbers[begins[owner] + step]], model.transitions.astype(np.float32), active)
+    found_scores = scores[0][numbers[begins[owner] + step]]
+    chance = forward_backward(found_scores[:, :-1], model.transitions.astype(np.float32), active)
+    familiar = np.bincount(owner, found_scores[:, -1], len(cut)) / sizes
     share = np.stack([np.bincount(owner, chance[:, k], len(cut)) for k in range(chance.shape[1])], axis=1)
     share /= share.sum(axis=1, keepdims=True)
-    out: list[tuple[str, float]] = [("", 0.0)] * len(cut)
-    for place, row in zip(longest_first.tolist(), share):
+    out: list[tuple[str, float, float]] = [("", 0.0, 0.0)] * len(cut)
+    for place, row, own in zip(longest_first.tolist(), share, familiar.tolist()):
         best = int(row.argmax())
-        out[place] = (model.languages[best], min(1.0, float(row[best])))
+        out[place] = (model.languages[best], min(1.0, float(row[best])), own)
     return out
 
 
 def predict(text: Column, model: Model) -> Column:
-    """A struct of ``lang_pred`` and ``score`` for a text column.
+    """A struct of ``lang_pred``, ``score`` and ``familiar`` for a text column.
+
+    ``familiar`` is the share of words that look like those of any language of the model.
 
     Texts that are null or hold no letter, and all texts if the model knows no language, are
     undetermined with score 0.
@@ -240,17 +263,17 @@ def predict(text: Column, model: Model) -> Column:
 
     model = replace(model, grams=model.grams.astype(np.float32))
 
-    @pandas_udf("lang_pred string, score double")
+    @pandas_udf("lang_pred string, score double, familiar double")
     def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
-        scores = [np.zeros((0, len(model.languages)), dtype=np.float32)]
+        scores = [np.zeros((0, len(model.languages) + 1), dtype=np.float32)]
         for texts in batches:
-            out: list[tuple[str, float]] = [(UNDETERMINED, 0.0)] * len(texts)
+            out: list[tuple[str, float, float]] = [(UNDETERMINED, 0.0, 0.0)] * len(texts)
             lettered = texts.where(texts.map(lambda t: t is not None and any(map(str.isalpha, t))), None)
             for rows in blocks(lettered, 16_000_000 // max(4, len(model.languages))) if model.languages else ():
                 for i, found in zip(rows, label_texts(model, [texts[i] for i in rows], known, scores)):
                     out[i] = found
-            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+            yield pd.DataFrame(out, columns=["lang_pred", "score", "familiar"])
 
     return labelled(text)
 
@@ -270,4 +293,5 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     Repeated rows are labelled alike; other columns are neither used nor returned.
     """
-    return docs.select("doc_id", predict(F.col("text"), model).alias("_found")).select("doc_id", "_found.*")
+    return docs.select("doc_id", predict(F.col("text"), model).alias("_found")).select(
+        "doc_id", "_found.lang_pred", "_found.score")

@@ -61,7 +61,7 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = language_id.held_out(F.col("doc_id"))
     model = language_id.fit_on(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), model).alias("_found")
-                       ).select("doc_id", "held_out", "_found.*")
+                       ).select("doc_id", "held_out", "_found.lang_pred", "_found.score")
 
 
 def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:

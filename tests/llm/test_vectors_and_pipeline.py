@@ -49,6 +49,17 @@ def test_stages_keep_columns_and_take_effect(spark, tables_dir):
     assert corpus_pipeline.run(spark, tables_dir).where("lossless").count() > 0
 
 
+def test_texts_in_several_known_languages_stay(spark):
+    # Three invented languages, and words of none of them.
+    rnd = random.Random(2)
+    parts = {lang: ["".join(rnd.choices(letters, k=4)) for _ in range(60)]
+             for lang, letters in (("x", "abc"), ("y", "lmn"), ("z", "rst"), (None, "дежзик"))}
+    rows = [(i, " ".join(rnd.choices(parts[lang], k=60)), lang) for i, lang in enumerate("xyz" * 20)]
+    rows += [(100, " ".join(w for lang in "xyz" for w in parts[lang][:20]), None), (101, " ".join(parts[None]), None)]
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, documents(spark, rows), "").collect()}
+    assert kept == {*range(60), 100}
+
+
 def test_stages_on_odd_and_empty_documents(spark, tables_dir):
     for rows in (documents(spark, ODD), documents(spark, ODD).limit(0)):
         for name, stage in corpus_pipeline.STAGES:
