@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from salesframe.llm import (
+    collocations,
     embedding_dedup,
     language_id,
     licences,
@@ -16,6 +17,7 @@ from salesframe.llm import (
     sentence_pieces,
     simhash,
     token_counts,
+    toxicity,
 )
 
 
@@ -79,3 +81,17 @@ def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return embedding_dedup.near_duplicates(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def language_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    return collocations.collocations(_documents(spark, sf_dir))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that never saw the held-out documents' labels."""
+    docs, labels = _documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_words", "passages")
