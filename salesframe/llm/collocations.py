@@ -1,14 +1,15 @@
 """Phrases whose words occur together far more often than apart, mined from all documents.
 
 Phrases are counted in tasks under a shallow trie of word ids whose leaves are hash
-tables.  Phrases of n words can only be frequent if the phrases of n - 1 words in them are, so three
-passes over the texts count words, pairs of frequent words, and longer phrases of frequent pairs.
+tables.  A phrase can only be frequent if all word pairs in it are.  So a pass over the texts first counts
+hashes of pairs, which are small, and another one the phrases of pairs whose hashes are frequent.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,15 @@ TO_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 
 # A hash table of the trie bursts at this size; a task spills its largest subtrees beyond the second.
 BURST = 100_000
-MOST_PHRASES = 1_000_000
+MOST_PHRASES = 600_000
 # Word ids that a task hands out before it spills everything and starts afresh.
 MOST_WORDS = 1_000_000
 BLOCK_CHARS = 2_000_000
-# Frequent phrases are known to tasks by bits of a table of fixed size.  Phrases that
+# Frequent pairs are known to tasks by bits of a table of fixed size.  Pairs that
 # share a bit by chance are counted in vain and dropped with the rare ones.
 SIEVE_BITS = 26
+# Pairs that a task hashes before it passes them on.
+MOST_HASHES = 4_000_000
 # Each language's list is first cut to length in so many parts.
 PARTS = 64
 
@@ -97,131 +100,166 @@ class Ids(dict):
 
 
 def _hash(value: bytes) -> int:
-    return xxhash.xxh64_intdigest(value, 42)
-
-
-class Sieve:
-    """Which phrases of one or two words are frequent in a language, by one bit each."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    @staticmethod
-    def place(language: Column, phrase: Column) -> Column:
-        """The bit of a phrase in Spark; ``holds`` finds the same one."""
-        words = F.split(phrase, " ")
-        place = F.shiftrightunsigned(F.xxhash64(language), 2).bitwiseXOR(F.xxhash64(words[0]))
-        second = F.when(F.size(words) > 1, F.shiftrightunsigned(F.xxhash64(F.get(words, F.lit(1))), 1)).otherwise(F.lit(0))
-        return place.bitwiseXOR(second).bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
-
-    @classmethod
-    def of(cls, frequent: DataFrame) -> Sieve:
-        """From ``lang`` and ``phrase``; the driver receives the table's words that aren't 0."""
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(31)).cast("int"))
-        rows = (frequent.select(cls.place(F.col("lang"), F.col("phrase")).alias("place"))
-                .groupBy(F.shiftright("place", 5).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow())
-        bits = np.zeros(1 << SIEVE_BITS - 5, dtype=np.uint32)
-        bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
-        return cls(bits)
-
-    def holds(self, language: str, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-        """Whether the phrases are frequent, given the hashes of their words."""
-        place = first ^ np.uint64(_hash(language.encode()) >> 2)
-        if second is not None:
-            place = place ^ (second >> np.uint64(1))
-        place &= np.uint64((1 << SIEVE_BITS) - 1)
-        return (self.bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+    return xxhash.xxh64_intdigest(value)
+
+
+class Tokens:
+    """Numbers texts' words, 0 being the end of a piece, and hashes them."""
+
+    def __init__(self):
+        self.words = Ids({b".": 0})
+        self.hashes = np.zeros(1, dtype=np.uint64)
+
+    def number(self, texts: list[bytes]) -> np.ndarray:
+        tokens = b".".join(texts).lower().translate(TO_BREAK).replace(b".", b" . ").split()
+        return np.fromiter(map(self.words.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+
+    def pair_hashes(self, language: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places where two words follow each other within a piece, and the hash of each such pair."""
+        new = len(self.words) - len(self.hashes)
+        self.hashes = np.append(self.hashes, np.fromiter(map(_hash, islice(self.words, len(self.hashes), None)), np.uint64, new))
+        at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        mixed = (self.hashes[ids[at]] ^ np.uint64(_hash(language.encode()))) * np.uint64(0x9E3779B97F4A7C15) + self.hashes[ids[at + 1]]
+        return at, (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 class PhraseCounter:
-    """Counts the phrases of one length (1, 2, or 3 and more) that a task's texts hold."""
+    """Counts the single words that a task's texts hold or, given the frequent pairs' bits, phrases of them."""
 
-    def __init__(self, length: int, sieve: Sieve | None, burst: int = BURST, most: int = MOST_PHRASES):
-        self.length, self.sieve, self.burst, self.most = length, sieve, burst, most
+    def __init__(self, frequent: np.ndarray | None, burst: int = BURST, most: int = MOST_PHRASES):
+        self.frequent, self.burst, self.most = frequent, burst, most
         self._clear()
 
     def _clear(self) -> None:
         self.tries: dict[str, PhraseTrie] = defaultdict(lambda: PhraseTrie(self.burst))
-        self.words, self.pairs = Ids({b".": 0}), Ids()
-        self.hashes = np.zeros(1, dtype=np.uint64)
+        self.tokens, self.pairs = Tokens(), Ids()
 
     def add(self, language: str, texts: list[bytes]) -> None:
-        tokens = b".".join(texts).lower().translate(TO_BREAK).replace(b".", b" . ").split()
-        ids = np.fromiter(map(self.words.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-        if self.length == 1:
+        ids = self.tokens.number(texts)
+        if self.frequent is None:
             return self.tries[language].add(ids[ids > 0] << 32)
-        new = list(self.words)[len(self.hashes):] if len(self.words) > len(self.hashes) else []
-        self.hashes = np.append(self.hashes, np.fromiter(map(_hash, new), dtype=np.uint64, count=len(new)))
-        hashes, inside = self.hashes[ids], ids > 0
-        if self.length == 2:
-            inside &= self.sieve.holds(language, hashes)
-            return self.tries[language].add((ids[:-1] << 32 | ids[1:])[inside[:-1] & inside[1:]])
-        frequent = inside[:-1] & inside[1:]
-        frequent[frequent] = self.sieve.holds(language, hashes[:-1][frequent], hashes[1:][frequent])
-        at = np.flatnonzero(frequent)
-        pairs = np.zeros(len(frequent), dtype=np.int64)
+        at, hashes = self.tokens.pair_hashes(language, ids)
+        place = _place(hashes)
+        at = at[self.frequent[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1) == 1]
+        pairs = np.zeros(len(ids), dtype=np.int64)
         pairs[at] = np.fromiter(map(self.pairs.__getitem__, (ids[at] << 32 | ids[at + 1]).tolist()), dtype=np.int64, count=len(at))
         three = at[:-1][np.diff(at) == 1]
         four = three[:-1][np.diff(three) == 1]
-        # A pair, then one more word or one more pair; the last bit tells which.
-        self.tries[language].add(np.append(pairs[three] << 32 | ids[three + 2] << 1, pairs[four] << 32 | pairs[four + 2] << 1 | 1))
+        # A pair alone, with one more word, or with one more pair; the last two bits tell which.
+        self.tries[language].add(np.concatenate([
+            pairs[at] << 32, pairs[three] << 32 | ids[three + 2] << 2 | 1, pairs[four] << 32 | pairs[four + 2] << 2 | 2]))
 
     def spilled(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
         """What has to leave memory: the largest subtrees, or all if the word ids run out."""
-        everything |= len(self.words) > MOST_WORDS or len(self.pairs) > MOST_WORDS
+        everything |= len(self.tokens.words) > MOST_WORDS or len(self.pairs) > MOST_WORDS
         size = sum(map(len, self.tries.values()))
-        words = None
+        spell = None
         while size and (everything or size > self.most):
             language, trie = max(self.tries.items(), key=lambda x: max(map(len, x[1].tables)))
             phrases, counts = trie.spill()
             size -= len(phrases)
-            if words is None:
-                words = pa.array(list(self.words), pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [pa.DictionaryArray.from_arrays(np.zeros(len(phrases), dtype=np.int32), [language]).cast(pa.string()),
-                 self._spell(phrases, words), pa.array(counts)], ["lang", "phrase", "n"])
+            spell = spell or self._speller()
+            yield pa.RecordBatch.from_arrays([pa.array([language]).take(pa.array(np.zeros(len(phrases), dtype=np.int32))),
+                                              spell(phrases), pa.array(counts)], ["lang", "phrase", "n"])
         if everything:
             self._clear()
 
-    def _spell(self, phrases: np.ndarray, words: pa.Array) -> pa.Array:
-        def join(first: pa.Array, second: pa.Array) -> pa.Array:
-            return pc.binary_join_element_wise(first, second, " ")
-
-        first, rest = phrases >> 32, phrases & 0xFFFFFFFF
-        if self.length == 1:
-            return words.take(pa.array(first))
-        if self.length == 2:
-            return join(words.take(pa.array(first)), words.take(pa.array(rest)))
+    def _speller(self) -> Callable[[np.ndarray], pa.Array]:
+        """A function that turns packed phrases into text."""
+        words = pa.array(list(self.tokens.words), pa.binary()).cast(pa.string())
+        if self.frequent is None:
+            return lambda phrases: words.take(pa.array(phrases >> 32))
         packed = np.fromiter(self.pairs, dtype=np.int64, count=len(self.pairs))
-        pairs = join(words.take(pa.array(packed >> 32)), words.take(pa.array(packed & 0xFFFFFFFF)))
-        ends_in_pair = rest & 1 == 1
-        last = pc.if_else(pa.array(ends_in_pair), pairs.take(pa.array(np.where(ends_in_pair, rest >> 1, 0))),
-                          words.take(pa.array(np.where(ends_in_pair, 0, rest >> 1))))
-        return join(pairs.take(pa.array(first)), last)
+        pairs = pc.binary_join_element_wise(words.take(pa.array(packed >> 32)), words.take(pa.array(packed & 0xFFFFFFFF)), " ")
+        # What may follow a pair: nothing, a word or a pair.
+        rests = pa.concat_arrays([pa.array([""]), pc.binary_join_element_wise("", words, " "), pc.binary_join_element_wise("", pairs, " ")])
+        begins = np.array([0, 1, 1 + len(words)])
 
+        def spell(phrases: np.ndarray) -> pa.Array:
+            rest = phrases & 0xFFFFFFFF
+            return pc.binary_join_element_wise(pairs.take(pa.array(phrases >> 32)), rests.take(pa.array(begins[rest & 3] + (rest >> 2))), "")
 
-def count_phrases(docs: DataFrame, length: int, sieve: Sieve | None = None) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` for phrases of ``length`` words; 3 stands for 3 and 4.
+        return spell
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Texts of one language at a time, in blocks."""
+    for batch in batches:
+        languages, texts = (column.to_pylist() for column in batch.columns)
+        for rows in blocks(texts, BLOCK_CHARS):
+            by_language = defaultdict(list)
+            for i in rows:
+                by_language[languages[i]].append(texts[i])
+            yield from by_language.items()
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary"))
 
-    With 2 or 3, ``sieve`` holds the frequent phrases of one word less.
-    """
-    shared = None if sieve is None else docs.sparkSession.sparkContext.broadcast(sieve.bits)
+
+def count_phrases(docs: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` for all words or, given the bits of frequent pairs, for phrases of two to four."""
+    shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(length, None if shared is None else Sieve(shared.value))
-        for batch in batches:
-            languages, texts = (column.to_pylist() for column in batch.columns)
-            for rows in blocks(texts, BLOCK_CHARS):
-                by_language = defaultdict(list)
-                for i in rows:
-                    by_language[languages[i]].append(texts[i])
-                for language, found in by_language.items():
-                    counter.add(language, found)
-                    yield from counter.spilled()
+        counter = PhraseCounter(None if shared is None else shared.value)
+        for language, texts in _blocks(batches):
+            counter.add(language, texts)
+            yield from counter.spilled()
         yield from counter.spilled(everything=True)
 
-    return (docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary"))
-            .mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    return _texts(docs).mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bit for each pair of words that occurs ``least`` times or more, and for few others.
+
+    Tasks pass on sorted runs of hashes with their counts, dealt into as many parts as the texts have
+    tasks, so each part is about as large as what one task read.
+    """
+    parts = max(2, docs.rdd.getNumPartitions())
+
+    def runs(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        part = (found & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(1, parts))
+        rest, counts = (found[order] >> np.uint64(32)).astype(np.uint32), counts[order].astype(np.uint32)
+        return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *(
+            pa.array([x.tobytes() for x in np.split(column, cuts)], pa.binary()) for column in (rest, counts))], ["part", "hashes", "counts"])
+
+    def hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, hashes = Tokens(), []
+        for language, texts in _blocks(batches):
+            hashes.append(tokens.pair_hashes(language, tokens.number(texts))[1])
+            if sum(map(len, hashes)) > MOST_HASHES:
+                yield runs(hashes)
+                hashes = []
+            if len(tokens.words) > MOST_WORDS:
+                tokens = Tokens()
+        if hashes:
+            yield runs(hashes)
+
+    def merge(part: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(part[name].to_pylist()), dtype=np.uint32) for name in ("hashes", "counts"))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        begins = np.flatnonzero(np.insert(np.diff(hashes) != 0, 0, True)[:len(hashes)])
+        sums = np.add.reduceat(counts[order].astype(np.int64), begins) if len(begins) else begins
+        place = _place(hashes[begins][sums >= least].astype(np.uint64) << np.uint64(32))
+        return pa.table({"at": place >> 5, "bit": 1 << (place & 31)})
+
+    rows = (_texts(docs).mapInArrow(hash_pairs, "part int, hashes binary, counts binary")
+            .groupBy("part").applyInArrow(merge, "at long, bit long")
+            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bits = np.zeros(1 << SIEVE_BITS - 5, dtype=np.uint32)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
+    return bits
+
+
+def _place(hashes: np.ndarray) -> np.ndarray:
+    """The bit that stands for a hash, from its upper half."""
+    return (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
 
 
 def _exact(count: str) -> Column:
@@ -238,12 +276,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = PER_LANGU
     repeated rows count each time.  Texts of any length are counted whole.  Equal scores rank by a, then by phrase.  Columns
     other than ``text`` and ``lang`` are not read.
     """
-    words = cut_lineage(count_phrases(docs, 1))
+    words = cut_lineage(count_phrases(docs))
     sizes = words.groupBy("lang").agg(F.sum("n").alias("size"))
-    frequent = words.where(F.col("n") >= least)
-    pairs = cut_lineage(count_phrases(docs, 2, Sieve.of(frequent)).where(F.col("n") >= least))
-    longer = cut_lineage(count_phrases(docs, 3, Sieve.of(pairs)).where(F.col("n") >= least))
-    ranked = best(frequent.union(pairs).union(longer), top)
+    phrases = cut_lineage(count_phrases(docs, frequent_pairs(docs, least)).where(F.col("n") >= least))
+    ranked = best(words.where(F.col("n") >= least).union(phrases), top)
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("size").alias("n"), "score")
 
 

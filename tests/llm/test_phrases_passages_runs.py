@@ -77,15 +77,11 @@ def test_collocations_of_odd_rows(spark, odd):
     assert collocations.collocations(odd.limit(0)).count() == 0
 
 
-class _Everything:
-    def holds(self, language, first, second=None):
-        return np.ones(len(first), dtype=bool)
-
-
-@pytest.mark.parametrize("length", [1, 2, 3])
-def test_tries_burst_and_spill_without_losing_phrases(length):
+@pytest.mark.parametrize("lengths", [[1], [2, 3, 4]])
+def test_tries_burst_and_spill_without_losing_phrases(lengths):
     rows = [r for r in _phrase_rows(5) if r[2]]
-    counter = collocations.PhraseCounter(length, _Everything(), burst=5, most=20)
+    all_pairs = np.full(1 << collocations.SIEVE_BITS - 5, 0xFFFFFFFF, dtype=np.uint32)
+    counter = collocations.PhraseCounter(None if lengths == [1] else all_pairs, burst=5, most=20)
     found, runs = defaultdict(Counter), 0
     for i, (_, text, lang) in enumerate(rows):
         counter.add(lang, [text.encode()])
@@ -93,7 +89,6 @@ def test_tries_burst_and_spill_without_losing_phrases(length):
             runs += 1
             for row in batch.to_pylist():
                 found[row["lang"]][row["phrase"]] += row["n"]
-    lengths = {1: [1], 2: [2], 3: [3, 4]}[length]
     expected = {lang: Counter({" ".join(w): n for w, n in seen.items() if len(w) in lengths}) for lang, seen in _counts(rows)[0].items()}
     assert found == expected and runs > 5
 
