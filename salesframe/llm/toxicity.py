@@ -169,10 +169,12 @@ def count_words(labelled: DataFrame) -> WordOdds:
 
     sums = (labelled.where("text is not null").select("text", F.col("toxic").cast("int"))
             .mapInArrow(count, "at long, toxic double, seen double")
-            .groupBy("at").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")).toPandas())
+            .groupBy("at").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")).toArrow())
+    # The last place of each table, at -1, holds the total.
     tables = np.zeros((2, (1 << BUCKET_BITS) + 1), dtype=np.float32)
-    tables[:, sums["at"]] = sums[["toxic", "seen"]].to_numpy().T
-    toxic, seen = (float(sums.loc[sums["at"] == -1, name].sum()) for name in ("toxic", "seen"))
+    for table, name in zip(tables, ("toxic", "seen")):
+        table[sums["at"].to_numpy()] = sums[name].to_numpy()
+    toxic, seen = tables[:, -1].tolist()
     # With one kind of label only, words tell nothing apart and the share stays inside 0 to 1.
     return WordOdds(tables[0, :-1], tables[1, :-1], (toxic + 1) / (seen + 2))
 
@@ -224,9 +226,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> M
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(CALIBRATION)) == 0
     odds = count_words(labelled.where(~calibrates))
     found = (labelled.where(calibrates).select("toxic", passages(F.col("text"), odds).alias("p"))
-             .select("toxic", "p.n_words", "p.passages.score").toPandas())
-    toxic, n_words = found["toxic"].to_numpy(dtype=float), found["n_words"].to_numpy(dtype=float)
-    scores = [np.asarray(s, dtype=float) for s in found["score"]]
+             .select("toxic", "p.n_words", "p.passages.score").toArrow())
+    toxic, n_words = (found[name].to_numpy().astype(float) for name in ("toxic", "n_words"))
+    scores = [s.values.to_numpy(zero_copy_only=False) for s in found["score"]]
     best = np.array([s.max(initial=0.0) for s in scores])
     clean = (toxic == 0) & (n_words > 0)
     model = Model(odds, *law_of_chance(n_words[clean], best[clean]), 0.0, 0.0)
