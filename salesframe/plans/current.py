@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import logging
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesframe.operators import changes, quality
+from salesframe.sources import versions
 from salesframe.sources.tables import delete_own_path
 
 log = logging.getLogger(__name__)
@@ -22,10 +22,10 @@ CURRENT_TABLE = "current_lines"
 QUARANTINE_TABLE = "quarantined_changes"
 
 
-def _write_current(lines: DataFrame, path: str) -> None:
+def _stage_current(lines: DataFrame, path: str) -> str:
     # The merge leaves the lines hash-partitioned by row_id; sorting within
     # those partitions keeps each file's row_id statistics tight.
-    lines.sortWithinPartitions("row_id").write.mode("overwrite").parquet(path)
+    return versions.stage(lines.sortWithinPartitions("row_id"), path)
 
 
 def apply_change_feed(spark: SparkSession, base_lines: DataFrame, feed: DataFrame,
@@ -37,8 +37,9 @@ def apply_change_feed(spark: SparkSession, base_lines: DataFrame, feed: DataFram
         os.path.join(out_dir, QUARANTINE_TABLE))
     current = changes.current_lines(base_lines, feed)
     path = os.path.join(out_dir, CURRENT_TABLE)
-    _write_current(current, path)
-    return spark.read.parquet(path)
+    folder = _stage_current(current, path)
+    versions.publish(spark, path, folder)
+    return spark.read.parquet(folder)
 
 
 def quarantine_table(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
@@ -54,25 +55,25 @@ def incremental_refresh(spark: SparkSession, base_lines: DataFrame, feed: DataFr
     """Apply the feed, check the current lines, publish them only if every
     check passes; returns the quality report.
 
-    The current lines are staged in a run folder of their own.  A failed
-    check leaves the published table as it was and raises
+    The current lines are written once, as a version that readers see after the checks.  A failed
+    check leaves the published table as it was, removes the new version and raises
     :class:`salesframe.operators.quality.QualityGateError` naming the checks;
     with ``raise_on_failure=False`` the failure is logged instead and the
     report (``passed`` false) is returned.
     """
-    staging = os.path.join(out_dir, "_staging", uuid.uuid4().hex[:12])
-    _write_current(changes.current_lines(base_lines, feed), staging)
+    path = os.path.join(out_dir, CURRENT_TABLE)
+    staging = _stage_current(changes.current_lines(base_lines, feed), path)
     staged = spark.read.parquet(staging)
     report = quality.quality_report(staged, min_rows).cache()
     rows = report.collect()
     try:
         quality.gate(report)
-        _write_current(staged, os.path.join(out_dir, CURRENT_TABLE))
+        versions.publish(spark, path, staging)
     except quality.QualityGateError as err:
+        delete_own_path(spark, staging)
         if raise_on_failure:
             raise
         log.error("incremental refresh not published: %s", err)
     finally:
         report.unpersist()
-        delete_own_path(spark, staging)
     return spark.createDataFrame(rows, report.schema)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 import os
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,9 +18,14 @@ from pyspark.sql import functions as F
 from salesframe.operators import marts, quality
 from salesframe.operators.cleaning import CLEAN_ORDER_LINES_SQL, clean_order_lines, with_clean_lines
 from salesframe.plans import reports
-from salesframe.sources import csv
-from salesframe.sources.catalog import register_view, replace_catalog_table
-from salesframe.sources.tables import delete_own_path, path_exists
+from salesframe.sources import csv, versions
+from salesframe.sources.catalog import (
+    publish_catalog_table,
+    register_view,
+    replace_catalog_table,
+    stage_catalog_table,
+)
+from salesframe.sources.tables import delete_own_path
 
 log = logging.getLogger(__name__)
 
@@ -33,30 +37,25 @@ def etl_refresh(spark: SparkSession, extract: DataFrame, dictionary: DataFrame,
                 run_reports: bool = True) -> DataFrame:
     """Refresh the clean table under ``out_dir``; one row (rows_read, rows_written).
 
-    Layout: ``<out_dir>/order_lines`` (files of the catalog table ``table``)
-    and ``<out_dir>/reports/<report>/<table>``.  The staging copy lives in a
-    run folder of its own and is removed after publishing.
+    Layout: ``<out_dir>/order_lines`` (versions of the catalog table ``table``)
+    and ``<out_dir>/reports/<report>/<table>``.  The lines are written once, as a version that
+    readers see only after it has passed the checks; one that fails is removed.
     """
-    run = uuid.uuid4().hex[:12]
-    staging = os.path.join(out_dir, "_staging", run)
+    path = os.path.join(out_dir, CLEAN_TABLE)
     seen_in, seen_out = Observation("rows_read"), Observation("rows_written")
     observed = extract.observe(seen_in, F.count(F.lit(1)).alias("n"))
     clean = clean_order_lines(observed).observe(seen_out, F.count(F.lit(1)).alias("n"))
+    staging = stage_catalog_table(clean, table, path)
+    rows_read, rows_written = seen_in.get["n"], seen_out.get["n"]
+    report = quality.quality_report(spark.read.parquet(staging), min_rows).cache()
     try:
-        clean.write.mode("overwrite").parquet(staging)
-        rows_read, rows_written = seen_in.get["n"], seen_out.get["n"]
-
-        staged = spark.read.parquet(staging)
-        report = quality.quality_report(staged, min_rows).cache()
-        try:
-            quality.gate(report)
-        finally:
-            report.unpersist()
-
-        published_path = os.path.join(out_dir, CLEAN_TABLE)
-        replace_catalog_table(staged, table, published_path)
-    finally:
+        quality.gate(report)
+    except quality.QualityGateError:
         delete_own_path(spark, staging)
+        raise
+    finally:
+        report.unpersist()
+    publish_catalog_table(spark, table, path, staging)
     published = spark.table(table)
     register_view(spark, "mart_region_year", marts.mart_region_year(published))
 
@@ -127,9 +126,11 @@ class MissingTableError(FileNotFoundError):
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
+    """The last published version of the clean table stored at ``path``."""
+    folder = versions.published_folder(spark, path)
+    if folder is None:
         raise MissingTableError(f"no stored clean table at {path}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(folder)
 
 
 def quality_validation(spark: SparkSession, path: str,
@@ -153,8 +154,8 @@ def quality_validation(spark: SparkSession, path: str,
 
 def load_order_lines(spark: SparkSession, extract: DataFrame, stored_path: str) -> DataFrame:
     """The stored clean table when present, else the extract cleaned on the fly."""
-    if path_exists(spark, stored_path):
-        return spark.read.parquet(stored_path)
+    if versions.published_folder(spark, stored_path):
+        return read_stored(spark, stored_path)
     return clean_order_lines(extract)
 
 

@@ -14,6 +14,7 @@ from helpers import clean_lines
 
 from salesframe.operators import changes
 from salesframe.schema import EXTRACT_COLUMNS
+from salesframe.sources import versions
 
 CHANGE_DDL = "change_id bigint, extracted_at timestamp_ntz, op string, " + ", ".join(
     f"{c} string" for c in EXTRACT_COLUMNS)
@@ -106,10 +107,10 @@ def test_incremental_refresh_publishes_only_when_checks_pass(spark, tmp_path):
     feed = spark.createDataFrame(FEED, CHANGE_DDL)
     with pytest.raises(QualityGateError):
         current.incremental_refresh(spark, _base(spark), feed, out, min_rows=1)
-    assert not os.path.exists(os.path.join(out, current.CURRENT_TABLE))
+    assert versions.published_folder(spark, os.path.join(out, current.CURRENT_TABLE)) is None
     report = current.incremental_refresh(spark, _base(spark), feed, out, min_rows=1, raise_on_failure=False)
     assert {r["check"] for r in report.collect() if not r["ok"]} >= {"regions_present"}
-    assert not os.path.exists(os.path.join(out, current.CURRENT_TABLE))
+    assert versions.published_folder(spark, os.path.join(out, current.CURRENT_TABLE)) is None
 
 
 def test_apply_change_feed_writes_both_tables(spark, tmp_path):
@@ -178,5 +179,5 @@ def test_incremental_refresh_publishes_when_checks_pass(spark, tmp_path):
     out = os.path.join(str(tmp_path), "inc_ok")
     report = current.incremental_refresh(spark, start, feed, out, min_rows=5)
     assert all(r["passed"] for r in report.collect())
-    published = spark.read.parquet(os.path.join(out, current.CURRENT_TABLE))
+    published = spark.read.parquet(versions.published_folder(spark, os.path.join(out, current.CURRENT_TABLE)))
     assert published.count() == 19 and published.filter("row_id = 10").count() == 0

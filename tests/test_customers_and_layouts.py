@@ -50,7 +50,7 @@ def test_a_failed_refresh_leaves_no_staged_copy(spark, tables_dir, tmp_path):
     with pytest.raises(quality.QualityGateError):
         refresh.etl_refresh(spark, jobs.extract(spark, tables_dir), jobs.labels(spark, tables_dir), str(tmp_path),
                             table="never_published", min_rows=10**9)
-    assert not os.listdir(tmp_path / "_staging") and not spark.catalog.tableExists("never_published")
+    assert not os.listdir(tmp_path / refresh.CLEAN_TABLE) and not spark.catalog.tableExists("never_published")
 
 
 def test_the_incremental_refresh_names_failed_checks(spark, tables_dir):

@@ -15,7 +15,8 @@ from helpers import clean_lines, extract_rows
 from salesframe.operators.conform import SchemaLimitError
 from salesframe.operators.quality import QualityGateError
 from salesframe.plans import export, refresh, warehouse
-from salesframe.sources import csv
+from salesframe.sources import csv, versions
+from salesframe.sources.catalog import replace_catalog_table, stage_catalog_table
 from salesframe.sources.tables import read_table
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -61,24 +62,47 @@ def test_refresh_publishes_only_after_the_gate(spark, tmp_path):
     with pytest.raises(QualityGateError):
         refresh.etl_refresh(spark, _extract(spark), labels, out, table="refresh_t", min_rows=1000,
                             run_reports=False)
-    assert not os.path.exists(os.path.join(out, "order_lines"))
+    stored_at = os.path.join(out, "order_lines")
+    assert not os.listdir(stored_at) and versions.published_folder(spark, stored_at) is None
 
     first = refresh.etl_refresh(spark, _extract(spark), labels, out, table="refresh_t", min_rows=10,
                                 run_reports=False).collect()[0]
     assert (first["rows_read"], first["rows_written"]) == (40, 40)
-    stored = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "order_lines")).collect())
+    stored = sorted(tuple(r) for r in refresh.read_stored(spark, stored_at).collect())
     refresh.etl_refresh(spark, _extract(spark), labels, out, table="refresh_t", min_rows=10, run_reports=False)
-    again = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "order_lines")).collect())
+    again = sorted(tuple(r) for r in refresh.read_stored(spark, stored_at).collect())
     assert stored == again
     assert spark.table("mart_region_year").count() > 0
 
     with pytest.raises(QualityGateError):
         refresh.etl_refresh(spark, _extract(spark, 5), labels, out, table="refresh_t", min_rows=10,
                             run_reports=False)
-    kept = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "order_lines")).collect())
+    kept = sorted(tuple(r) for r in refresh.read_stored(spark, stored_at).collect())
     assert kept == stored
 
 
+def test_a_stopped_publication_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+
+    def stored():
+        return {spark.table("versioned").count(), spark.read.parquet(versions.published_folder(spark, path)).count()}
+
+    for n in (3, 4, 5):
+        replace_catalog_table(spark.range(n), "versioned", path)
+        assert stored() == {n}
+    # Stopped once before the new version shows, and once before the catalog learns of it.
+    folder = stage_catalog_table(spark.range(6), "versioned", path)
+    assert stored() == {5}
+    versions.publish(spark, path, folder)
+    assert stored() == {5, 6}
+    stage_catalog_table(spark.range(7), "versioned", path)
+    assert stored() == {6}
+    # Other columns, and never more than two copies.
+    replace_catalog_table(spark.range(8).selectExpr("id", "id AS twice"), "versioned", path)
+    assert spark.table("versioned").columns == ["id", "twice"] and stored() == {8}
+    assert sorted(os.listdir(path)) == ["a", "b"]
+
+
 def test_validation_reports_failures_and_missing_tables(spark, tmp_path):
     path = os.path.join(str(tmp_path), "stored")
     with pytest.raises(refresh.MissingTableError) as err:
