@@ -9,6 +9,7 @@ Without ``--output`` the first rows are printed.  ``--list`` names the jobs.
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import sys
 
@@ -25,6 +26,11 @@ def job_names() -> list[str]:
                   if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in _HELPERS)
 
 
+def _function(name: str):
+    module, _, attribute = name.partition(":")
+    return getattr(importlib.import_module(module), attribute)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="salesframe", description="Run a salesframe job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. mart_region_year")
@@ -35,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--year-to", type=int, help="last year of a dashboard slice")
     parser.add_argument("--region", help="region of a dashboard slice")
     parser.add_argument("--category", action="append", dest="categories", help="category of a slice; may be repeated")
+    parser.add_argument("--encoder", type=_function, help="text encoder of a search job, as module:function; see operators.search")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -47,8 +54,10 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(jobs, args.job)
     chosen = {name: value for name in ("year_from", "year_to", "region", "categories")
               if (value := getattr(args, name)) is not None}
-    if chosen and len(inspect.signature(job).parameters) < 3:
-        parser.error(f"{args.job} takes no slice")
+    if args.encoder:
+        chosen["encoder"] = args.encoder
+    if unknown := chosen.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
     spark = get_session()
     result = job(spark, args.tables_dir, **chosen)
     if args.output:

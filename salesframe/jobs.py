@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from salesframe.operators import (
 from salesframe.plans import current as plans_current
 from salesframe.plans import refresh, reports, warehouse
 from salesframe.session import work_dir
+from salesframe.sources import versions
 from salesframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -409,25 +411,39 @@ def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.product_documents(dimensions.product_dimension(lines(spark, tables_dir)))
 
 
-def embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.embed_documents(search_documents(spark, tables_dir))
+def embed_documents(spark: SparkSession, tables_dir: str, encoder: search.Encoder | None = None) -> DataFrame:
+    return search.embed_documents(search_documents(spark, tables_dir), encoder=encoder)
 
 
-def product_vector_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _vectors_path(spark: SparkSession, tables_dir: str, encoder: search.Encoder | None) -> str:
+    """Vectors of different encoders can't be compared, so each has its own table."""
+    name = "product_vectors" if encoder is None else f"product_vectors_{encoder.__module__}.{encoder.__qualname__}"
+    return os.path.join(_home(spark, tables_dir, "search"), re.sub(r"[^\w.]", "_", name))
+
+
+def product_vector_table(spark: SparkSession, tables_dir: str, encoder: search.Encoder | None = None) -> DataFrame:
     return search.product_vector_table(spark, search_documents(spark, tables_dir),
-                                       os.path.join(_home(spark, tables_dir, "search"), "product_vectors"))
+                                       _vectors_path(spark, tables_dir, encoder), encoder=encoder)
+
+
+def refresh_product_vectors(spark: SparkSession, tables_dir: str, encoder: search.Encoder | None = None) -> DataFrame:
+    """Let the searches below find today's products; embeds only new and changed ones."""
+    return search.refresh_vectors(spark, dimensions.first_documents(lines(spark, tables_dir)),
+                                  _vectors_path(spark, tables_dir, encoder), encoder=encoder)
 
 
-def product_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_search_requests(spark: SparkSession, tables_dir: str, encoder: search.Encoder | None = None) -> DataFrame:
     return search.product_search_requests(read_table(spark, tables_dir, "search_requests"),
-                                          product_vector_table(spark, tables_dir))
+                                          product_vector_table(spark, tables_dir, encoder), encoder=encoder)
 
 
-def approx_product_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_product_search(spark: SparkSession, tables_dir: str, encoder: search.Encoder | None = None) -> DataFrame:
     """Near-nearest search through a stored cluster index over the vector table."""
-    return search.approx_product_search(read_table(spark, tables_dir, "search_requests"),
-                                        product_vector_table(spark, tables_dir),
-                                        os.path.join(_home(spark, tables_dir, "search"), "vector_index"))
+    vectors = product_vector_table(spark, tables_dir, encoder)
+    # The index lies within the version of the vectors that it belongs to, and is replaced with it.
+    folder = versions.published_folder(spark, _vectors_path(spark, tables_dir, encoder))
+    return search.approx_product_search(read_table(spark, tables_dir, "search_requests"), vectors,
+                                        os.path.join(folder, "_index"), encoder=encoder)
 
 
 def search_relevance_report(spark: SparkSession, tables_dir: str) -> DataFrame:

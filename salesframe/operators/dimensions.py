@@ -60,12 +60,24 @@ def _part(c: str):
     return F.coalesce(F.col(c), F.lit("nan"))
 
 
-def product_documents(catalog: DataFrame) -> DataFrame:
-    """Search text per product: ``name | category / sub_category``."""
+def product_documents(catalog: DataFrame, *also: str) -> DataFrame:
+    """Search text per product: ``name | category / sub_category``; ``also`` names columns to keep."""
     doc = F.concat(_part("product_name"), F.lit(" | "), _part("category"), F.lit(" / "),
                    _part("sub_category"))
     return catalog.select(F.col("product_id").alias("id"), doc.alias("document"),
-                          "category", "sub_category")
+                          "category", "sub_category", *also)
+
+
+def first_documents(lines: DataFrame) -> DataFrame:
+    """Each product's search document, from its line with the lowest row_id.
+
+    Of several such lines the document that comes first in code-point order counts, so repeated
+    exports with the same lines give the same documents.
+    """
+    documents = product_documents(lines.where("product_id is not null")
+                                  .select("product_id", "product_name", "category", "sub_category", "row_id"), "row_id")
+    return (documents.groupBy("id").agg(F.min(F.struct("row_id", "document", "category", "sub_category")).alias("_a"))
+            .select("id", "_a.document", "_a.category", "_a.sub_category"))
 
 
 # Reference SQL (DuckDB) for the customer dimension.

@@ -1,8 +1,10 @@
 """Product similarity search over text vectors.
 
-* :func:`embed_documents` adds a unit vector to each product document.
+* :func:`embed_documents` adds a unit vector to each product document: by default hashed words
+  and letter triples, which rank by spelling, or the vectors of a caller's model.
 * :func:`product_vector_table` stores the vectors once and reuses a
   non-empty stored table on later runs.
+* :func:`refresh_vectors` brings that table in step with a changed catalog and embeds only what is new.
 * :func:`exact_search` ranks every product for every distinct query text, block
   by block: each task scores a bounded number of queries against a bounded number
   of products with one matrix product, and the best of all blocks are merged.
@@ -17,17 +19,27 @@ salted key so that hot texts spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesframe.functions.text import DEFAULT_DIMENSIONS, normalized_text, with_embedding
 from salesframe.session import work_dir
+from salesframe.sources import versions
 from salesframe.sources.tables import path_exists
 
+# A function without arguments that loads a model and returns another one, which turns an array
+# of texts into a matrix with one row each.  The model is loaded once in each Python worker.
+Encoder = Callable[[], Callable[[np.ndarray], np.ndarray]]
+# Texts that a model gets at a time.
+ENCODED_AT_ONCE = 256
+
 DEFAULT_RESULTS = 5
 # Salt buckets used to spread a popular query text over tasks when joining
 # results back to requests.
@@ -40,20 +52,68 @@ SCORED_AT_ONCE = 200
 RESULT_SCHEMA = "qkey string, rank int, id string, distance double"
 
 
-def embed_documents(docs: DataFrame, dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
+def with_vectors(df: DataFrame, text: str, key: str, output: str, dimensions: int = DEFAULT_DIMENSIONS,
+                 encoder: Encoder | None = None) -> DataFrame:
+    """``df`` with a vector of length one (array<float>) for column ``text``; all zeros stay zeros.
+
+    ``key`` must identify rows.  ``dimensions`` applies to the default vectors only.
+    """
+    if encoder is None:
+        return with_embedding(df, text, key, output, dimensions)
+
+    def load() -> Callable[[np.ndarray], np.ndarray]:
+        encode = encoder()
+
+        def unit_vectors(texts: np.ndarray) -> np.ndarray:
+            vectors = np.asarray(encode(texts), dtype=np.float32)
+            lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+            return vectors / np.where(lengths > 0, lengths, 1)
+
+        return unit_vectors
+
+    vectors = predict_batch_udf(load, return_type=T.ArrayType(T.FloatType()), batch_size=ENCODED_AT_ONCE)
+    return df.withColumn(output, vectors(F.coalesce(F.col(text), F.lit(""))))
+
+
+def embed_documents(docs: DataFrame, dimensions: int = DEFAULT_DIMENSIONS, encoder: Encoder | None = None) -> DataFrame:
     """Documents with a unit text vector ``embedding`` (array<float>)."""
-    return with_embedding(docs, "document", "id", "embedding", dimensions)
+    return with_vectors(docs, "document", "id", "embedding", dimensions, encoder)
 
 
 def product_vector_table(spark: SparkSession, docs: DataFrame, path: str, rebuild: bool = False,
-                         dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
+                         dimensions: int = DEFAULT_DIMENSIONS, encoder: Encoder | None = None) -> DataFrame:
     """Stored vectors of the documents; a non-empty stored table is reused as is."""
-    if not rebuild and path_exists(spark, f"{path}/_SUCCESS"):
-        stored = spark.read.parquet(path)
-        if not stored.isEmpty():
-            return stored
-    embed_documents(docs, dimensions).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = versions.published_folder(spark, path)
+    if rebuild or folder is None or spark.read.parquet(folder).isEmpty():
+        folder = versions.stage(embed_documents(docs, dimensions, encoder), path)
+        versions.publish(spark, path, folder)
+    return spark.read.parquet(folder)
+
+
+def refresh_vectors(spark: SparkSession, docs: DataFrame, path: str, dimensions: int = DEFAULT_DIMENSIONS,
+                    encoder: Encoder | None = None) -> DataFrame:
+    """Bring the vectors stored at ``path`` in step with ``docs``, which has one row for each id.
+
+    Only documents that are new or differ from the stored ones are embedded, the others keep their vectors, and
+    products that ``docs`` lacks leave the table.  Searches see the old vectors until the new
+    table is complete; if nothing differs, it isn't written.  Returns one row with the numbers of products
+    ``added``, ``changed``, ``removed`` and ``kept``.  The stored vectors must come from the same encoder.
+    """
+    folder = versions.published_folder(spark, path)
+    stored = (spark.read.parquet(folder) if folder else
+              embed_documents(docs.limit(0), dimensions, encoder))
+    old = stored.select("id", F.col("document").alias("_stored"))
+    compared = docs.join(old.withColumn("_known", F.lit(True)), "id", "full").select(
+        F.when(F.col("document").isNull(), "removed").when(F.col("_known").isNull(), "added")
+        .when(F.col("document") == F.col("_stored"), "kept").otherwise("changed").alias("state"))
+    counts = dict(compared.groupBy("state").count().collect())
+    found = [counts.get(state, 0) for state in ("added", "changed", "removed", "kept")]
+    if folder is None or any(found[:3]):
+        same = ["id", "document"]
+        new = embed_documents(docs.join(stored.select(*same), same, "left_anti"), dimensions, encoder)
+        kept = docs.join(stored.select(*same, "embedding"), same)
+        versions.publish(spark, path, versions.stage(new.unionByName(kept), path))
+    return spark.createDataFrame([tuple(found)], "added long, changed long, removed long, kept long")
 
 
 def request_texts(requests: DataFrame, default_results: int = DEFAULT_RESULTS) -> DataFrame:
@@ -64,11 +124,11 @@ def request_texts(requests: DataFrame, default_results: int = DEFAULT_RESULTS) -
         F.coalesce(F.col("n_results"), F.lit(default_results)).alias("k"))
 
 
-def distinct_queries(requests: DataFrame, dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
+def distinct_queries(requests: DataFrame, dimensions: int = DEFAULT_DIMENSIONS, encoder: Encoder | None = None) -> DataFrame:
     """One row per distinct non-empty text: its vector and the most results wanted."""
     wanted = (requests.filter((F.col("qkey") != "") & (F.col("k") > 0))
               .groupBy("qkey").agg(F.max("k").alias("k")))
-    return with_embedding(wanted, "qkey", "qkey", "qvec", dimensions)
+    return with_vectors(wanted, "qkey", "qkey", "qvec", dimensions, encoder)
 
 
 def _with_words(vectors: DataFrame) -> DataFrame:
@@ -133,11 +193,14 @@ def answer_requests(requests: DataFrame, results: DataFrame, vectors: DataFrame,
         "category", "sub_category", "distance")
 
 
-def product_search_requests(requests: DataFrame, vectors: DataFrame,
-                            dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
-    """Every request answered with its n nearest products (exact search)."""
+def product_search_requests(requests: DataFrame, vectors: DataFrame, dimensions: int = DEFAULT_DIMENSIONS,
+                            encoder: Encoder | None = None) -> DataFrame:
+    """Every request answered with its n nearest products (exact search).
+
+    ``encoder`` must be the one that made ``vectors``.
+    """
     reqs = request_texts(requests)
-    results = exact_search(distinct_queries(reqs, dimensions), vectors)
+    results = exact_search(distinct_queries(reqs, dimensions, encoder), vectors)
     return answer_requests(reqs, results, vectors)
 
 
@@ -256,12 +319,12 @@ def vector_index(spark: SparkSession, vectors: DataFrame, path: str, clusters: i
 
 def approx_product_search(requests: DataFrame, vectors: DataFrame, index_path: str,
                           clusters: int | None = None, probes: int = 4,
-                          dimensions: int = DEFAULT_DIMENSIONS) -> DataFrame:
+                          dimensions: int = DEFAULT_DIMENSIONS, encoder: Encoder | None = None) -> DataFrame:
     """Every request answered through the stored cluster index (near-nearest)."""
     spark = requests.sparkSession
     reqs = request_texts(requests)
     assigned, centroids = vector_index(spark, vectors, index_path, clusters)
-    results = approximate_search(distinct_queries(reqs, dimensions), assigned, centroids, probes)
+    results = approximate_search(distinct_queries(reqs, dimensions, encoder), assigned, centroids, probes)
     return answer_requests(reqs, results, vectors)
 
 

@@ -119,3 +119,61 @@ def test_approximate_search_recall(spark):
     split = {(r["qkey"], r["id"]) for r in search.approximate_search(
         queries, assigned, centroids, probes=2, group_queries=3, group_products=7).collect()}
     assert split == approx
+
+
+def _meaning(log_path):
+    """A small made-up model: one axis for furniture, one for paper, one for the rest."""
+    kinds = [("desk", "chair", "mesa"), ("paper", "labels", "papel"), ("",)]
+
+    def load():
+        with open(log_path, "a") as log:
+            log.write("loaded\n")
+
+        def encode(texts):
+            with open(log_path, "a") as log:
+                log.writelines(f"text {t}\n" for t in texts)
+            return np.array([[3.0 * any(w in t.lower() for w in kind) for kind in kinds] for t in texts])
+
+        return encode
+
+    return load
+
+
+def test_a_caller_s_encoder_decides_what_is_near(spark, tmp_path):
+    encoder = _meaning(str(tmp_path / "log"))
+    vectors = search.product_vector_table(spark, _docs(spark), str(tmp_path / "v"), encoder=encoder)
+    assert {len(r.embedding) for r in vectors.collect()} == {3}
+    requests = spark.createDataFrame([(1, None, "mesa", 4), (2, None, "papel", 3)],
+                                     "request_id bigint, asked_at timestamp_ntz, query_text string, n_results int")
+    found = search.product_search_requests(requests, vectors, encoder=encoder).collect()
+    near = {i: {r.product_id for r in found if r.request_id == i} for i in (1, 2)}
+    assert near == {1: {"P-00", "P-01", "P-02", "P-10"}, 2: {"P-03", "P-04", "P-09"}}
+
+
+def test_refreshing_vectors_embeds_only_what_differs(spark, tmp_path):
+    log, path = tmp_path / "log", str(tmp_path / "v")
+    encoder = _meaning(str(log))
+
+    def refresh(docs):
+        log.write_text("")
+        counts = tuple(search.refresh_vectors(spark, docs, path, encoder=encoder).first())
+        texts = [line for line in log.read_text().splitlines() if line.startswith("text")]
+        stored = search.product_vector_table(spark, docs, path, encoder=encoder)
+        anew = search.embed_documents(docs, encoder=encoder)
+        assert sorted(map(tuple, stored.select(*anew.columns).collect())) == sorted(map(tuple, anew.collect()))
+        return counts, texts
+
+    docs = _docs(spark)
+    assert refresh(docs)[0] == (11, 0, 0, 0)
+    # One product vanishes, one is renamed and one is new.
+    other = docs.where("id <> 'P-02'").selectExpr("id", "if(id = 'P-05', 'Desk phone', document) as document", "category", "sub_category")
+    other = other.union(spark.createDataFrame([("P-99", "Paper tray", "Cat", "Sub")], other.schema))
+    counts, texts = refresh(other)
+    assert counts == (1, 1, 1, 9) and sorted(texts) == ["text Desk phone", "text Paper tray"]
+    assert refresh(other) == ((0, 0, 0, 11), [])
+    # A model that fails leaves the old vectors.
+    def broken():
+        raise RuntimeError("no model")
+    with pytest.raises(Exception, match="no model"):
+        search.refresh_vectors(spark, docs, path, encoder=broken)
+    assert refresh(other) == ((0, 0, 0, 11), [])
