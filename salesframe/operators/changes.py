@@ -221,6 +221,15 @@ SELECT {", ".join(CLEAN_COLUMNS)} FROM ranked WHERE rn = 1 AND op <> 'delete'
 # Reference SQL (DuckDB) for the current lines after the change feed.
 CHANGE_FEED_UPSERT_SQL = _duck_current_sql()
 
+# Reference SQL (DuckDB) for the winning change of every line; deleted ones keep their key only.
+WINNING_CHANGES_SQL = f"""{_duck_versions_sql()},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY t DESC NULLS LAST,
+                      c DESC NULLS LAST, {_DUCK_TIE_BREAK}) AS rn
+           FROM versions)
+SELECT row_id, op = 'delete' AS deleted, c AS change_id, t AS extracted_at, {", ".join(CLEAN_COLUMNS[1:])}
+FROM ranked WHERE rn = 1
+"""
+
 # Reference SQL (DuckDB) for all versions of the lines.
 ORDER_LINE_HISTORY_SQL = f"""{_duck_versions_sql()},
 picked AS (SELECT *, row_number() OVER (PARTITION BY row_id, t ORDER BY c DESC NULLS LAST, {_DUCK_TIE_BREAK}) AS rn

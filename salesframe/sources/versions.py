@@ -42,11 +42,11 @@ def published_folder(spark: SparkSession, path: str) -> str | None:
     return folder or (path if path_exists(spark, os.path.join(path, "_SUCCESS")) else None)
 
 
-def stage(df: DataFrame, path: str) -> str:
+def stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next version of the table at ``path``; returns its folder, which readers don't see yet."""
     current = _published(df.sparkSession, path)[1]
     folder = next(f for f in (os.path.join(path, name) for name in FOLDERS) if f != current)
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("overwrite").parquet(folder, partitionBy=list(partition_by) or None)
     return folder
 
 

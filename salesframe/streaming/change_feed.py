@@ -10,17 +10,14 @@ on late rows.
 
 Target folder layout::
 
-    base/                    starting lines, versioned (written once)
-    changes/batch=<id>/      the batch's winning version per row_id,
-                             tombstones for deletes included
+    lines/               the winning version of each row_id, delete tombstones included, as a
+                         snapshot and a log of batches (see ``logged_table``)
     quarantine/batch=<id>/   the batch's changes that cannot be applied
-    cells/initial/           (monthly mart) starting sums per month, region, customer
-    cells/deltas/batch=<id>/ (monthly mart) the batch's changes to those sums
-    cells/folded/through=<id>/ (monthly mart) sums with deltas up to <id> folded in
-    compacted/through=<id>/  base and batches up to <id> folded together
+    cells/               (monthly mart) sums per month, region and customer, kept the same way
 
-The current lines are ``base`` plus all change batches reduced to the latest
-version per row_id, without tombstones.
+Logs are folded into new snapshots whenever they outgrow a tenth of the snapshot, at the start of a
+batch, when all earlier ones are committed.  The current lines are the latest version per row_id, without
+tombstones.
 """
 
 from __future__ import annotations
@@ -30,12 +27,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesframe.operators import changes as cf
 from salesframe.schema import CLEAN_COLUMNS
 from salesframe.sources.tables import path_exists
+from salesframe.streaming.logged_table import LoggedTable
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,8 +41,8 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 # change costs stays the same up to LINES_PER_BUCKET * MOST_BUCKETS lines.
 LINES_PER_BUCKET = 250_000
 FEWEST_BUCKETS, MOST_BUCKETS = 16, 20_000
-# A stream folds its logs into new snapshots after so many batches.
-FOLD_EVERY = 100
+# A stream folds its log once that has more than this share of the snapshot's rows.
+FOLD_SHARE = 0.1
 # What the monthly mart needs of a line.
 MART_COLUMNS = ("row_id", "order_date", "region", "customer_id", "sales", "profit")
 
@@ -84,7 +81,7 @@ def read_change_stream(spark: SparkSession, feed_dir: str, files_per_batch: int
 
 
 def _paths(target: str) -> dict[str, str]:
-    return {k: os.path.join(target, k) for k in ("base", "changes", "quarantine", "cells", "layout")}
+    return {k: os.path.join(target, k) for k in ("lines", "quarantine", "cells", "layout")}
 
 
 def row_buckets(spark: SparkSession, target: str, wanted: int = FEWEST_BUCKETS) -> int:
@@ -100,11 +97,15 @@ def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col("row_id")), F.lit(buckets)).cast("int"))
 
 
-def _store_snapshot(versions: DataFrame, buckets: int, path: str) -> None:
-    """Write one version per row_id; a single shuffle gives each bucket one file."""
-    dealt = _with_bucket(versions, buckets).repartition(buckets, "_bucket")
-    (cf.latest_versions(dealt, ("_bucket", "row_id"))
-     .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+def line_versions(spark: SparkSession, target: str) -> LoggedTable:
+    """The winning version of each row_id held by a target, tombstones included."""
+    def merge(versions: DataFrame) -> DataFrame:
+        # A single shuffle gives each bucket one file.
+        buckets = row_buckets(spark, target)
+        dealt = _with_bucket(versions, buckets).repartition(buckets, "_bucket")
+        return cf.latest_versions(dealt, ("_bucket", "row_id"))
+
+    return LoggedTable(spark, _paths(target)["lines"], merge, ("_bucket",))
 
 
 def ensure_base(spark: SparkSession, base_lines: DataFrame, target: str, buckets: int | None = None) -> int:
@@ -112,100 +113,42 @@ def ensure_base(spark: SparkSession, base_lines: DataFrame, target: str, buckets
 
     Returns the target's bucket count, which follows the number of lines unless given.
     """
-    base = _paths(target)["base"]
-    if path_exists(spark, os.path.join(base, "_SUCCESS")):
+    lines = line_versions(spark, target)
+    if lines.folder:
         return row_buckets(spark, target)
     if buckets is None:
         buckets = min(max(base_lines.count() // LINES_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
     buckets = row_buckets(spark, target, buckets)
-    _store_snapshot(cf.as_versioned(base_lines), buckets, base)
+    lines.replace(lines.merge(cf.as_versioned(base_lines)))
     return buckets
 
 
-def _log_batch(batch: DataFrame, batch_id: int, target: str, buckets: int) -> DataFrame:
+def _log_batch(batch: DataFrame, batch_id: int, target: str, buckets: int, lines: LoggedTable) -> DataFrame:
     """Write the batch's winning versions and quarantined changes; returns
     the winning versions (read back from the log, with their bucket)."""
-    spark = batch.sparkSession
-    p = _paths(target)
     classified = cf.classify_changes(batch)
     cf.quarantined_changes(classified).write.mode("overwrite").parquet(
-        os.path.join(p["quarantine"], f"batch={batch_id}"))
-    winners = _with_bucket(cf.latest_versions(cf.applicable_changes(classified)), buckets)
-    out = os.path.join(p["changes"], f"batch={batch_id}")
+        os.path.join(_paths(target)["quarantine"], f"batch={batch_id}"))
     # Folding keeps the log short, so it isn't cut into buckets, which would give each change a file.
-    winners.write.mode("overwrite").parquet(out)
-    return spark.read.schema(winners.schema).parquet(out)
-
-
-def _compacted_through(spark: SparkSession, target: str, before: int | None = None) -> int | None:
-    """Highest batch folded into a compacted base (below ``before`` if given)."""
-    root = os.path.join(target, "compacted")
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hroot):
-        return None
-    best = None
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name[len("through="):])
-            if (before is None or n < before) and (best is None or n > best):
-                best = n
-    return best
-
-
-def _base_path(target: str, through: int | None) -> str:
-    return _paths(target)["base"] if through is None else os.path.join(target, "compacted", f"through={through}")
+    return lines.append(_with_bucket(cf.latest_versions(cf.applicable_changes(classified)), buckets), batch_id)
 
 
 def _versions(spark: SparkSession, target: str, before: int | None = None,
               only_buckets: list[int] | None = None, columns: tuple[str, ...] = tuple(CLEAN_COLUMNS)) -> DataFrame:
-    """Base plus logged change batches (all, or those with id < ``before``),
-    optionally restricted to some row-id buckets and line columns.
-
-    The base is the latest compacted snapshot that folds only batches below
-    ``before``; batches it already holds are skipped.
-    """
-    p = _paths(target)
-    through = _compacted_through(spark, target, before)
-    base_path = _base_path(target, through)
-    base = spark.read.parquet(base_path)
+    """Snapshot plus logged change batches (all, or those with id < ``before``),
+    optionally restricted to some row-id buckets and line columns."""
+    versions = line_versions(spark, target).rows(before)
     if only_buckets is not None:
-        base = base.filter(F.col("_bucket").isin(*only_buckets))
-    versions = base.select(*columns, *cf.VERSION_COLUMNS)
-    if path_exists(spark, p["changes"]):
-        schema = T.StructType(spark.read.parquet(base_path).schema.fields
-                              + [T.StructField("batch", T.IntegerType())])
-        logged = spark.read.schema(schema).option("basePath", p["changes"]).parquet(p["changes"])
-        if through is not None:
-            logged = logged.filter(F.col("batch") > through)
-        if before is not None:
-            logged = logged.filter(F.col("batch") < before)
-        if only_buckets is not None:
-            logged = logged.filter(F.col("_bucket").isin(*only_buckets))
-        versions = versions.unionByName(logged.select(*columns, *cf.VERSION_COLUMNS))
-    return versions
-
-
-def compact_change_log(spark: SparkSession, target: str) -> int | None:
-    """Fold every logged batch into a new base snapshot; returns its last batch.
-
-    The snapshot keeps each row_id's winning version, delete tombstones
-    included, so a late change older than a fold still loses.  It is written
-    to ``compacted/through=<batch>`` and used once complete; older snapshots
-    and folded batches are left in place for a retention job to remove.
+        versions = versions.filter(F.col("_bucket").isin(*only_buckets))
+    return versions.select(*columns, *cf.VERSION_COLUMNS)
+
+
+def compact_change_log(spark: SparkSession, target: str) -> int:
+    """Fold every logged batch into a new snapshot; returns the number of changes folded.
+
+    For targets whose stream has stopped; a running one folds its own log.
     """
-    p = _paths(target)
-    if not path_exists(spark, p["changes"]):
-        return None
-    batches = spark.read.option("basePath", p["changes"]).parquet(p["changes"]).select("batch").distinct()
-    last = batches.agg(F.max("batch")).first()[0]
-    if last is None or last == _compacted_through(spark, target):
-        return last
-    out = os.path.join(target, "compacted", f"through={last}")
-    _store_snapshot(_versions(spark, target, before=last + 1), row_buckets(spark, target), out)
-    return last
+    return line_versions(spark, target).fold()
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
@@ -214,6 +157,14 @@ def current_table(spark: SparkSession, target: str) -> DataFrame:
             .filter(F.col("_op") != cf.DELETE).select(*CLEAN_COLUMNS))
 
 
+def snapshot_table(spark: SparkSession, target: str) -> DataFrame:
+    """The last snapshot: each row_id with its winning change, and its line unless it is deleted."""
+    deleted = F.col("_op") == cf.DELETE
+    return line_versions(spark, target).snapshot().select(
+        "row_id", deleted.alias("deleted"), F.col("_c").alias("change_id"), F.col("_t").alias("extracted_at"),
+        *[F.when(~deleted, F.col(c)).alias(c) for c in CLEAN_COLUMNS if c != "row_id"])
+
+
 def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
     p = _paths(target)["quarantine"]
     if not path_exists(spark, p):
@@ -223,19 +174,19 @@ def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
 
 def change_feed_stream(spark: SparkSession, base_lines: DataFrame, feed: DataFrame, target: str,
                        checkpoint: str, available_now: bool = True,
-                       buckets: int | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+                       buckets: int | None = None, fold_share: float = FOLD_SHARE) -> StreamingQuery:
     """Start the stream that keeps ``target`` current; returns the query.
 
     With ``available_now`` the query processes what the feed holds and
     stops; otherwise it keeps running on the default trigger.  The change log is
-    folded after every ``fold_every`` batches.
+    folded once it has more than ``fold_share`` of the snapshot's rows.
     """
     buckets = ensure_base(spark, base_lines, target, buckets)
+    lines = line_versions(spark, target)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _log_batch(batch, batch_id, target, buckets)
-        if (batch_id + 1) % fold_every == 0:
-            compact_change_log(batch.sparkSession, target)
+        lines.fold(fold_share, before=batch_id)
+        _log_batch(batch, batch_id, target, buckets, lines)
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -301,65 +252,25 @@ def mart_from_cells(cells: DataFrame) -> DataFrame:
         F.count("customer_id").alias("customers"))
 
 
-def _folded_cells(spark: SparkSession, cells_dir: str) -> tuple[str, int | None]:
-    """The newest complete snapshot of summed cells and the last batch it holds."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(os.path.join(cells_dir, "folded"))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                n = int(name[len("through="):])
-                best = n if best is None or n > best else best
-    if best is None:
-        return os.path.join(cells_dir, "initial"), None
-    return os.path.join(cells_dir, "folded", f"through={best}"), best
-
-
-def _cell_deltas(spark: SparkSession, target: str, through: int | None = None) -> DataFrame:
-    """The newest cell snapshot plus the batch deltas it does not hold yet
-    (up to batch ``through`` when given)."""
-    cells_dir = _paths(target)["cells"]
-    snapshot_path, folded = _folded_cells(spark, cells_dir)
-    snapshot = spark.read.parquet(snapshot_path)
-    deltas_dir = os.path.join(cells_dir, "deltas")
-    if not path_exists(spark, deltas_dir):
-        return snapshot
-    schema = T.StructType(snapshot.schema.fields + [T.StructField("batch", T.IntegerType())])
-    deltas = spark.read.schema(schema).option("basePath", deltas_dir).parquet(deltas_dir)
-    if folded is not None:
-        deltas = deltas.filter(F.col("batch") > folded)
-    if through is not None:
-        deltas = deltas.filter(F.col("batch") <= through)
-    return snapshot.unionByName(deltas.select(*snapshot.columns))
-
-
-def compact_cells(spark: SparkSession, target: str) -> int | None:
-    """Fold the cell deltas into a new snapshot of summed cells; returns the
-    last batch folded.  Older snapshots and deltas are left in place."""
-    cells_dir = _paths(target)["cells"]
-    deltas_dir = os.path.join(cells_dir, "deltas")
-    if not path_exists(spark, deltas_dir):
-        return None
-    last = spark.read.option("basePath", deltas_dir).parquet(deltas_dir).agg(F.max("batch")).first()[0]
-    if last is None or last == _folded_cells(spark, cells_dir)[1]:
-        return last
-    folded = _cells(_cell_deltas(spark, target, through=last))
-    folded.write.mode("overwrite").parquet(os.path.join(cells_dir, "folded", f"through={last}"))
-    return last
+def _cell_table(spark: SparkSession, target: str) -> LoggedTable:
+    """Sums per month, region and customer; each batch adds the differences it makes."""
+    return LoggedTable(spark, _paths(target)["cells"], _cells)
+
+
+def compact_cells(spark: SparkSession, target: str) -> int:
+    """Fold the cell differences into a new snapshot of a stopped stream; returns their number."""
+    return _cell_table(spark, target).fold()
 
 
 def current_month_mart(spark: SparkSession, target: str) -> DataFrame:
     """The monthly region mart held by a streaming target: the starting cells
     and all batch deltas summed per cell, then rolled up."""
-    return mart_from_cells(_cells(_cell_deltas(spark, target)))
+    return mart_from_cells(_cells(_cell_table(spark, target).rows()))
 
 
 def stream_current_mart_region_month(spark: SparkSession, base_lines: DataFrame, feed: DataFrame,
                                      target: str, checkpoint: str, available_now: bool = True,
-                                     buckets: int | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+                                     buckets: int | None = None, fold_share: float = FOLD_SHARE) -> StreamingQuery:
     """Keep the monthly region mart current as changes stream in.
 
     Per batch: log the batch's winning versions; for the row_ids it touches,
@@ -367,29 +278,25 @@ def stream_current_mart_region_month(spark: SparkSession, base_lines: DataFrame,
     contributions subtracted and the new ones added, summed per (month,
     region, customer), as the batch's cell delta.  Cells per customer keep
     exact distinct customers under retraction.  Of the base, a batch reads the
-    buckets its row_ids fall in, and only the columns the mart needs.  Logs and
-    deltas are folded after every ``fold_every`` batches.
+    buckets its row_ids fall in, and only the columns the mart needs.  The logs of lines and
+    of cells are folded once they have more than ``fold_share`` of their snapshot's rows.
     """
     buckets = ensure_base(spark, base_lines, target, buckets)
-    cells_dir = _paths(target)["cells"]
-    initial = os.path.join(cells_dir, "initial")
-    if not path_exists(spark, os.path.join(initial, "_SUCCESS")):
-        start = _versions(spark, target, before=-1, columns=MART_COLUMNS)
-        _cells(_contributions(start, 1)).write.mode("overwrite").parquet(initial)
+    lines, cells = line_versions(spark, target), _cell_table(spark, target)
+    if not cells.folder:
+        start = cf.latest_versions(_versions(spark, target, columns=MART_COLUMNS))
+        cells.replace(_cells(_contributions(start, 1)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        winners = _log_batch(batch, batch_id, target, buckets)
+        for table in (lines, cells):
+            table.fold(fold_share, before=batch_id)
+        winners = _log_batch(batch, batch_id, target, buckets, lines)
         touched = sorted(r["_bucket"] for r in winners.select("_bucket").distinct().collect())
         keys = winners.select("row_id").distinct()
-        stored = _versions(s, target, before=batch_id, only_buckets=touched, columns=MART_COLUMNS)
+        stored = _versions(spark, target, before=batch_id, only_buckets=touched, columns=MART_COLUMNS)
         before = cf.latest_versions(stored.join(keys, "row_id", "left_semi"))
         after = cf.latest_versions(before.unionByName(winners.select(*before.columns)))
-        delta = _cells(_contributions(before, -1).unionByName(_contributions(after, 1)), keep_empty=True)
-        delta.write.mode("overwrite").parquet(os.path.join(cells_dir, "deltas", f"batch={batch_id}"))
-        if (batch_id + 1) % fold_every == 0:
-            compact_change_log(s, target)
-            compact_cells(s, target)
+        cells.append(_cells(_contributions(before, -1).unionByName(_contributions(after, 1)), keep_empty=True), batch_id)
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from helpers import assert_rows_close, spark_rows
+from pyspark.errors import StreamingQueryException
 from test_changes import CHANGE_DDL, FEED, _base
 
 from salesframe.operators import changes, marts
@@ -111,8 +112,9 @@ def test_streams_fold_their_logs(spark, dirs):
     base = _base(spark)
     _write_feed(spark, FEED, dirs["feed"], 0, len(FEED))
     _run(stream.stream_current_mart_region_month(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
-                                                 dirs["mart"], dirs["ck3"], fold_every=2))
-    assert os.listdir(os.path.join(dirs["mart"], "compacted")) and os.listdir(os.path.join(dirs["mart"], "cells", "folded"))
+                                                 dirs["mart"], dirs["ck3"]))
+    for name in ("lines", "cells"):
+        assert sorted(os.listdir(os.path.join(dirs["mart"], name))) == ["a", "b"]
     current = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
     assert_rows_close(spark_rows(stream.current_table(spark, dirs["mart"])), spark_rows(current))
     assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])),
@@ -125,7 +127,7 @@ def test_compaction_keeps_the_current_lines(spark, dirs):
     _run(stream.change_feed_stream(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
                                    dirs["target"], dirs["ck"]))
     before = spark_rows(stream.current_table(spark, dirs["target"]))
-    assert stream.compact_change_log(spark, dirs["target"]) is not None
+    assert stream.compact_change_log(spark, dirs["target"]) > 0
     assert_rows_close(spark_rows(stream.current_table(spark, dirs["target"])), before)
     _write_feed(spark, FEED, dirs["feed"], 6, len(FEED))
     _run(stream.change_feed_stream(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
@@ -145,9 +147,9 @@ def test_folding_cell_deltas_keeps_the_mart(spark, dirs):
         for r, s_, c in [(1, 10.0, "x"), (2, 20.0, "y"), (3, 30.0, "y")]])
     _write_feed(spark, FEED, dirs["feed"], 0, 5)
     _run(stream.stream_current_mart_region_month(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
-                                                 dirs["mart"], dirs["ck3"]))
+                                                 dirs["mart"], dirs["ck3"], fold_share=100.0))
     before = spark_rows(stream.current_month_mart(spark, dirs["mart"]))
-    assert stream.compact_cells(spark, dirs["mart"]) is not None
+    assert stream.compact_cells(spark, dirs["mart"]) > 0
     assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])), before)
     _write_feed(spark, FEED, dirs["feed"], 5, len(FEED))
     _run(stream.stream_current_mart_region_month(spark, base, stream.read_change_stream(spark, dirs["feed"], 2),
@@ -155,3 +157,48 @@ def test_folding_cell_deltas_keeps_the_mart(spark, dirs):
     current = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
     assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])),
                       spark_rows(marts.mart_region_month(current)))
+
+
+def _snapshot(spark, target):
+    return {r.row_id: r for r in stream.snapshot_table(spark, target).collect()}
+
+
+def test_folding_survives_stops_and_late_changes(spark, dirs, monkeypatch):
+    base = _base(spark)
+
+    def run():
+        _run(stream.change_feed_stream(spark, base, stream.read_change_stream(spark, dirs["feed"], 1), dirs["target"], dirs["ck"],
+                                       fold_share=0.0))
+
+    def stored_files():
+        return sum(len(files) for _, _, files in os.walk(os.path.join(dirs["target"], "lines")))
+
+    _write_feed(spark, FEED, dirs["feed"], 0, 3)
+    run()
+    # Stopped during a fold, after the new snapshot was written but before it counts.
+    _write_feed(spark, FEED, dirs["feed"], 3, 5)
+    with monkeypatch.context() as patch:
+        patch.setattr("salesframe.sources.versions.publish", lambda *a: 1 / 0)
+        with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+            run()
+    _write_feed(spark, FEED, dirs["feed"], 5, len(FEED))
+    run()
+    stream.compact_change_log(spark, dirs["target"])
+    expected = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
+    assert_rows_close(spark_rows(stream.current_table(spark, dirs["target"])), spark_rows(expected))
+    kept = _snapshot(spark, dirs["target"])
+    live = {r.row_id for r in expected.collect()}
+    assert {i for i, r in kept.items() if not r.deleted} == live
+    gone = next(r for r in kept.values() if r.deleted)
+    assert gone.change_id is not None and gone.order_id is None
+
+    # A change older than the folded delete arrives late and loses, also over many folds of bounded size.
+    before, files = _snapshot(spark, dirs["target"]), []
+    for i in range(6):
+        row = (10_000 + i, gone.extracted_at.replace(year=2001), "upsert", str(gone.row_id), *FEED[0][4:])
+        spark.createDataFrame([row], CHANGE_DDL).coalesce(1).write.mode("append").parquet(dirs["feed"])
+        run()
+        stream.compact_change_log(spark, dirs["target"])
+        files.append(stored_files())
+    assert _snapshot(spark, dirs["target"]) == before
+    assert files[5] <= files[3], files
