@@ -52,6 +52,18 @@ racdeiklmnoprstuvy sacehilopstu taehilorstuyz uabcdefgilmnprstx vaeio waehino xc
 WORD_RUN = re.compile(r"[A-Z]?[a-z]{5,}|[A-Z]{6,}")
 WORD_PAIRS, WORD_COST = 0.8, 5.0
 
+# Source code often names where a credential comes from instead of holding it.
+PLACEHOLDER = re.compile(r"[$%#]?[{(<\[]|\$[A-Za-z_]|\\")
+ADDRESS = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://")
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[^\W\d_]+|\d{3,}")
+CODE_WORDS = set("""arg args arn attr auth aws byte bytes char cfg conf config ctx db def dict doc env environ err file find flag float fmt
+form func get getenv hex http id idx int io json kwargs jwt len list log map match max min model msg new nil obj opt optional opts os param
+params parse pop ptr pwd query raw read ref req request resp res self session set settings sha size sql sys std str string strip sub sync tmp tuple
+type uint url user usr util val var vec yaml""".split())
+# A name holds a sign that joins or ends words in code, or capitals within a word, and this share of it is words.
+NAME_SIGN = re.compile(r"[_.(\[]|->|[a-z](?:::?[a-z]|[A-Z])")
+NAME_SHARE, NAME_PAIRS = 0.6, 0.6
+
 # Letters and digits are guessed as one of so many, other characters as one of more.
 CHAR_COST, SIGN_COST = 1.0, 1.5
 LONGEST_WORD = max(map(len, COMMON_WORDS))
@@ -130,6 +142,25 @@ def guess_cost(value: str) -> float:
     return cost[n]
 
 
+def _is_word(part: str) -> bool:
+    part = part.lower()
+    return part in CODE_WORDS or part in _WORD_COST or (
+        len(part) > 3 and sum(a + b in _FOLLOWS for a, b in zip(part, part[1:])) >= NAME_PAIRS * (len(part) - 1))
+
+
+def names_a_value(value: str) -> bool:
+    """Whether a value is code, a placeholder or an address rather than a credential itself.
+
+    Addresses with a user's name and password in them are credentials.
+    """
+    if PLACEHOLDER.match(value):
+        return True
+    if ADDRESS.match(value):
+        return "@" not in value
+    parts = NAME_PARTS.findall(value)
+    return bool(NAME_SIGN.search(value)) and sum(len(p) for p in parts if _is_word(p)) >= NAME_SHARE * sum(map(len, parts))
+
+
 def find_secrets(text: str, least_cost: float = LEAST_COST) -> list[Span]:
     """All spans by start, then kind.
 
@@ -149,15 +180,20 @@ def find_secrets(text: str, least_cost: float = LEAST_COST) -> list[Span]:
             covered = max(covered, taken[at].end)
             at += 1
         whole = covered > m.start(1) and not text[covered:m.end()].strip(CLOSING)
-        if not whole and guess_cost(m[1]) >= least_cost:
+        if not whole and not names_a_value(m[1]) and guess_cost(m[1]) >= least_cost:
             found.append(Span(m.start(), m.end(), 3, m.start(1)))
     return sorted(found)
 
 
 def redact_text(text: str, mark: str) -> str:
-    """The text with each secret's value replaced by ``mark``."""
+    """The text with each secret's value replaced by ``mark``.
+
+    Values that match a pattern but only name where a credential comes from stay.
+    """
     out, at = [], 0
     for span in sorted(find_secrets(text), key=lambda s: s.value):
+        if span.kind == 0 and names_a_value(text[span.value:span.end]):
+            continue
         if span.value >= at:
             out += [text[at:span.value], mark]
         at = max(at, span.end)

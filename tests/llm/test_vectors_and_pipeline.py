@@ -7,6 +7,7 @@ import random
 import corpus_pipeline
 import numpy as np
 from llm_rows import ODD, documents
+from pyspark.sql import functions as F
 
 from salesframe.llm import embedding_dedup
 from salesframe.llm.graph import connected_components
@@ -49,6 +50,16 @@ def test_stages_keep_columns_and_take_effect(spark, tables_dir):
     assert corpus_pipeline.run(spark, tables_dir).where("lossless").count() > 0
 
 
+def test_stages_leave_a_caller_s_columns_alone(spark, tables_dir):
+    names = ["size", "source_size", "target", "copies", "taken", "_at", "component_id", "score"]
+    docs = spark.read.parquet(tables_dir + "/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, tables_dir)
+    rows = docs.select("doc_id", *names).collect()
+    assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
 def test_texts_in_several_known_languages_stay(spark):
     # Three invented languages, and words of none of them.
     rnd = random.Random(2)
