@@ -17,7 +17,10 @@ LEAST_SHARE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are written in one or several languages the labels know."""
+    """Keep the documents that are written in one or several languages the labels know.
+
+    Null texts and those without a letter have no language and go; repeated rows stay.
+    """
     model = language_id.fit_on(docs.where(~language_id.held_out(F.col("doc_id"))))
     return (docs.withColumn("_found", language_id.predict(F.col("text"), model))
             .where((F.col("_found.lang_pred") != language_id.UNDETERMINED)
@@ -26,12 +29,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    All null and blank texts are one group; of repeated rows one stays.
+    """
     return simhash.keep_one(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts; texts without any stay as they are."""
+    """Replace secrets in the texts; texts without any, null ones included, stay as they are."""
     clean = F.col("_clean")
     return (docs.withColumn("_clean", secret_scan.redact(F.col("text")))
             .withColumn("n_chars", F.when(clean.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length(clean)))
@@ -39,12 +45,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's target wants."""
-    return mixing.emit_copies(mixing.mix(docs)).select(docs.columns)
+    """Take each document as often as its source's target wants.
+
+    Null and blank texts have no words, so their copies cost nothing; repeated rows are taken each for itself.
+    """
+    # The mix sees the caller's columns under names that it doesn't use itself.
+    own = {name: f"_{i}_" for i, name in enumerate(docs.columns) if name not in ("doc_id", "text", "source")}
+    copies = mixing.emit_copies(mixing.mix(docs.withColumnsRenamed(own)))
+    return copies.select([F.col(own.get(name, name)).alias(name) for name in docs.columns])
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn the texts into token ids."""
+    """Turn the texts into token ids; null texts have none, repeated rows the same."""
     return sentence_pieces.encode(docs, piece_model.load())
 
 
