@@ -41,6 +41,24 @@ def test_csv_round_trip_keeps_text_and_nulls_tokens(spark, tmp_path):
     assert (got["3"]["profit"], got["3"]["region"]) == ("NaN ", "na")
 
 
+def test_one_large_quoted_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up lines: every third name has line breaks, some fields are longer than a task's range of the file.
+    names = ['plain', 'two\nlines, "quoted"', '"\n"\n\n', 'x' * 40 + '\n' * 3, 'long\n' * 400, '\r\n']
+    rows = [{"row_id": str(i), "product_name": names[i % 6] if i % 50 else "\n,\"" * 900, "region": " R "} for i in range(1500)]
+    folder = str(tmp_path / "one")
+    csv.write_csv(extract_rows(spark, rows), folder)
+    whole = {tuple(r) for r in csv._read_text_columns(spark, folder, multi_line=True).select("row_id", "product_name", "region").collect()}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for most in (1_500, 40_000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(most))
+            assert csv._lines(spark, folder).rdd.getNumPartitions() >= 8
+            found = [tuple(r) for r in csv.read_raw_csv(spark, folder).select("row_id", "product_name", "region").collect()]
+            assert len(found) == 1500 and set(found) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         csv.read_raw_csv(spark, os.path.join(str(tmp_path), "absent.csv")).collect()
