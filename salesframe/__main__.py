@@ -18,7 +18,7 @@ from salesframe.session import get_session
 
 # Helpers in the jobs module that are building blocks, not jobs to run.
 _HELPERS = {"extract", "lines", "labels", "targets", "change_feed", "current", "documents", "search_documents",
-            "declared_schema", "stored_table_path"}
+            "declared_schema", "stored_table_path", "related_share_path"}
 
 
 def job_names() -> list[str]:

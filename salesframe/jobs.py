@@ -8,7 +8,6 @@ Jobs that publish tables write under the session's shared work folder
 from __future__ import annotations
 
 import hashlib
-import logging
 import os
 import re
 
@@ -34,8 +33,6 @@ from salesframe.session import work_dir
 from salesframe.sources import versions
 from salesframe.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_extract")
@@ -446,15 +443,24 @@ def approx_product_search(spark: SparkSession, tables_dir: str, encoder: search.
                                         os.path.join(folder, "_index"), encoder=encoder)
 
 
+def related_share_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where :func:`search_relevance_report` stores how many of all results are related to what was opened."""
+    return os.path.join(_home(spark, tables_dir, "search_relevance_report"), "related_share")
+
+
 def search_relevance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Search results against the products opened afterwards; logs the share of related results."""
+    """Search results against the products opened afterwards.
+
+    The overall share of related results is stored as a table of one row at ``related_share_path``.
+    """
     report = search.search_relevance_report(
         product_search_requests(spark, tables_dir), read_table(spark, tables_dir, "search_requests"),
         read_table(spark, tables_dir, "search_choices"), dimensions.product_dimension(lines(spark, tables_dir)))
     work_dir(spark)
     report = report.checkpoint()
-    related, results = report.agg(F.sum("related"), F.sum("results")).first()
-    log.info("%.1f %% of the results are related to what was opened", 100 * (related or 0) / max(results or 0, 1))
+    totals = report.agg(F.coalesce(F.sum("related"), F.lit(0)).alias("related"), F.coalesce(F.sum("results"), F.lit(0)).alias("results"))
+    (totals.withColumn("share", F.try_divide("related", "results")).coalesce(1)
+     .write.mode("overwrite").parquet(related_share_path(spark, tables_dir)))
     return report
 
 
