@@ -7,6 +7,7 @@ Jobs that publish tables write under the session's shared work folder
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -28,7 +29,7 @@ from salesframe.operators import (
     stats,
 )
 from salesframe.plans import current as plans_current
-from salesframe.plans import refresh, reports, warehouse
+from salesframe.plans import monthly, refresh, reports, sql_slices, summaries, warehouse
 from salesframe.session import work_dir
 from salesframe.sources import versions
 from salesframe.sources.tables import read_table
@@ -144,6 +145,12 @@ def saved_slice_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    labels(spark, tables_dir))
 
 
+def saved_slice_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores summaries of the lines, then answers all saved filters from them."""
+    stored = summaries.store_summaries(lines(spark, tables_dir), os.path.join(_home(spark, tables_dir, "slice_summaries"), "cells"))
+    return summaries.saved_slice_distributions(stored, read_table(spark, tables_dir, "dashboard_filters"), labels(spark, tables_dir))
+
+
 def saved_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.saved_dashboards(lines(spark, tables_dir), read_table(spark, tables_dir, "dashboard_filters"),
                                    labels(spark, tables_dir))
@@ -334,6 +341,18 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              _home(spark, tables_dir, "incremental_refresh"))
 
 
+def changed_months_refresh(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2015, 1, 1)) -> DataFrame:
+    """Which months the changes extracted from ``since`` on touch.
+
+    The table by month is brought to its state before them, then up to date; only months that differ are rewritten.
+    """
+    path = os.path.join(_home(spark, tables_dir, "monthly_lines"), refresh.CLEAN_TABLE)
+    base, feed = lines(spark, tables_dir), change_feed(spark, tables_dir)
+    earlier = feed.where(F.col("extracted_at") < F.lit(since).cast("timestamp_ntz"))
+    monthly.refresh_months(changes.replace_changed_lines(base, earlier), path)
+    return monthly.refresh_months(changes.replace_changed_lines(base, feed), path)
+
+
 # Publishing, reports and warehouse loads.  The reports write their side tables under
 # <work folder>/<report>/<key of the input folder>, where later runs replace them.
 
@@ -484,3 +503,9 @@ def quality_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persistent_mart_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.persistent_mart_views(spark, lines(spark, tables_dir), _home(spark, tables_dir, "mart_views"))
+
+
+def slice_sql_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defines the slice functions for SQL users; returns the totals of each region."""
+    sql_slices.define_slice_functions(spark, lines(spark, tables_dir), _home(spark, tables_dir, "slice_functions"))
+    return sql_slices.totals_by_region(spark)

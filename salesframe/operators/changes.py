@@ -105,6 +105,13 @@ def current_lines(base_lines: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_versions(versions).filter(F.col("_op") != DELETE).select(*CLEAN_COLUMNS)
 
 
+def replace_changed_lines(base_lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The lines with each winning change in place of all lines of its row_id; other lines stay, repeats too."""
+    winners = latest_versions(applicable_changes(classify_changes(changes)))
+    return (base_lines.select(*CLEAN_COLUMNS).join(winners.select("row_id"), "row_id", "left_anti")
+            .unionByName(winners.filter(F.col("_op") != DELETE).select(*CLEAN_COLUMNS)))
+
+
 def line_history(base_lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each line with the time it was valid.
 

@@ -182,19 +182,24 @@ def _choices(column: str):
     return F.array(F.lit(ALL), F.concat(F.lit(ONE), F.col(column)))
 
 
-def _by_choice(cells: DataFrame, *also: str) -> DataFrame:
-    """Sums of cells by year and the keys that filters choose by.
+def cell_choices(cells: DataFrame) -> DataFrame:
+    """Each cell under the keys that filters choose by, ``_region`` and ``_category``.
 
     Each cell also counts towards all regions and all categories, so that a filter without a
     choice has keys to join on like any other.
     """
     return (cells.withColumn("_region", F.explode(_choices("region"))).withColumn("_category", F.explode(_choices("category")))
-            .filter("_region is not null and _category is not null")
+            .filter("_region is not null and _category is not null"))
+
+
+def _by_choice(cells: DataFrame, *also: str) -> DataFrame:
+    """Sums of cells by year and the keys that filters choose by."""
+    return (cell_choices(cells)
             .groupBy("year", "_region", "_category", *also)
             .agg(*[F.sum(c).alias(c) for c in ("c_revenue", "c_profit", "c_lines")]))
 
 
-def _wanted_keys(filters: DataFrame, dictionary: DataFrame, years: DataFrame) -> DataFrame:
+def wanted_keys(filters: DataFrame, dictionary: DataFrame, years: DataFrame) -> DataFrame:
     """The keys of the cells that each saved filter selects; ``years`` lists the present ones as ``_year``."""
     region_map = bounded_broadcast(stored_slice(dictionary, "region")).select(
         F.col("display_label").alias("_rl"), F.col("stored_value").alias("_rs"))
@@ -237,7 +242,7 @@ def saved_dashboards(lines: DataFrame, filters: DataFrame, dictionary: DataFrame
         ("month", "month"), ("category", "category"), ("segment", "segment"), ("region_year", "region"))
         for x in (F.lit(panel), F.col(item))])).alias("panel", "item")
     cube = _by_choice(cells.select("*", panels).filter("item is not null"), "panel", "item")
-    wanted = _wanted_keys(filters, dictionary, cells.select(F.col("year").alias("_year")).distinct())
+    wanted = wanted_keys(filters, dictionary, cells.select(F.col("year").alias("_year")).distinct())
     return (wanted.join(cube, ["year", "_region", "_category"])
             .withColumn("year", F.when(F.col("panel") == "region_year", F.col("year")))
             .groupBy("filter_id", "panel", "item", "year")
@@ -263,7 +268,7 @@ def saved_slice_kpis(lines: DataFrame, filters: DataFrame, dictionary: DataFrame
     work_dir(lines.sparkSession)
     cube = cube.checkpoint(eager=True)
     years = cube.select(F.col("year").alias("_year")).distinct()
-    wanted = _wanted_keys(filters, dictionary, years)
+    wanted = wanted_keys(filters, dictionary, years)
     # The cube's size is known once its shuffle stage finishes; adaptive
     # execution then turns this join into a broadcast join when it is small.
     matched = wanted.join(_by_choice(cube), ["year", "_region", "_category"])
@@ -359,7 +364,7 @@ TRANSLATE_VALUES_SQL = with_clean_lines(
 )
 
 # The saved filters with their labels resolved, and what makes a line belong to one.
-_SAVED_FILTERS = """
+SAVED_FILTERS_SQL = """
 , rl AS (SELECT display_label, min(stored_value) AS stored_value FROM label_dictionary
          WHERE dimension = 'region' GROUP BY 1),
   cl AS (SELECT display_label, min(stored_value) AS stored_value FROM label_dictionary
@@ -379,7 +384,7 @@ _SAVED_FILTERS = """
 """
 
 # Reference SQL (DuckDB) for headline figures of every saved filter.
-SAVED_SLICE_KPIS_SQL = with_clean_lines(_SAVED_FILTERS + """
+SAVED_SLICE_KPIS_SQL = with_clean_lines(SAVED_FILTERS_SQL + """
 , m AS (SELECT filter_id, sum(sales) AS revenue, sum(profit) AS profit, count(row_id) AS n FROM s GROUP BY 1)
 SELECT f.filter_id, coalesce(m.revenue, 0.0) AS revenue, coalesce(m.profit, 0.0) AS profit,
        100.0 * coalesce(m.profit, 0.0) / greatest(coalesce(m.revenue, 0.0), 1.0) AS margin_pct,
@@ -388,7 +393,7 @@ FROM f LEFT JOIN m USING (filter_id)
 """)
 
 # Reference SQL (DuckDB) for the dashboards of every saved filter.
-SAVED_DASHBOARDS_SQL = with_clean_lines(_SAVED_FILTERS + " UNION ALL ".join(f"""
+SAVED_DASHBOARDS_SQL = with_clean_lines(SAVED_FILTERS_SQL + " UNION ALL ".join(f"""
 SELECT filter_id, '{panel}' AS panel, {item} AS item, {year} AS year, sum(sales) AS revenue,
        coalesce(sum(profit), 0.0) AS profit, count(*) AS lines
 FROM s WHERE {item} IS NOT NULL GROUP BY 1, 2, 3, 4

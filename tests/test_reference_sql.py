@@ -7,6 +7,7 @@ from helpers import assert_rows_close, duck, duck_rows, spark_rows
 
 from salesframe import jobs
 from salesframe.operators import changes, cleaning, customers, dimensions, marts, models, quality, rankings, slices, stats
+from salesframe.plans import monthly, sql_slices
 
 # (job, reference SQL, whether row order is part of the result)
 CASES = {
@@ -59,6 +60,8 @@ CASES = {
     "order_line_history": (jobs.order_line_history, changes.ORDER_LINE_HISTORY_SQL, False),
     "sales_outliers": (jobs.sales_outliers, customers.SALES_OUTLIERS_SQL, False),
     "current_mart_region_year": (jobs.current_mart_region_year, changes.CURRENT_MART_REGION_YEAR_SQL, False),
+    "changed_months_refresh": (jobs.changed_months_refresh, monthly.CHANGED_MONTHS_REFRESH_SQL, False),
+    "slice_sql_functions": (jobs.slice_sql_functions, sql_slices.REGION_TOTALS_SQL, False),
     "current_quality_report": (jobs.current_quality_report, changes.CURRENT_QUALITY_REPORT_SQL, False),
 }
 
