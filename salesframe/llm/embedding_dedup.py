@@ -117,30 +117,36 @@ def link_block(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     if here.empty or there.empty:
         return empty
     residents, visitors = units(list(here.embedding)), units(list(there.embedding))
-    pairs = [np.nonzero(visitors[at:at + 500] @ residents.T >= least) for at in range(0, len(visitors), 500)]
-    v = np.concatenate([p[0] + 500 * i for i, p in enumerate(pairs)])
-    r = np.concatenate([p[1] for p in pairs])
-    ids, places = np.unique(np.concatenate([there.id.values[v], here.id.values[r]]), return_inverse=True)
-    if not len(ids):
-        return empty
-    a, b = places[:len(v)], places[len(v):]
-    tied = np.arange(len(ids))
+    blocks = [slice(at, at + 500) for at in range(0, len(visitors), 500)]
+    near = [visitors[block] @ residents.T >= least for block in blocks]
+    ids = np.union1d(here.id, there.id)
+    at_home, away = np.searchsorted(ids, here.id), np.searchsorted(ids, there.id)
+
+    tied, top = np.arange(len(ids)), len(ids)
     while True:
         before = tied.copy()
-        np.minimum.at(tied, a, tied[b])
-        np.minimum.at(tied, b, tied[a])
+        for block, met in zip(blocks, near):
+            np.minimum.at(tied, away[block], np.where(met, tied[at_home], top).min(axis=1))
+            np.minimum.at(tied, at_home, np.where(met, tied[away[block]][:, None], top).min(axis=0))
         tied = tied[tied]
         if (tied == before).all():
             break
-    other = a != b
-    v, r, a, b = v[other], r[other], a[other], b[other]
-    links = np.bincount(a, here.copies.values[r], len(ids))
-    cells, homes = np.stack(here.cells.values), there.home.values
-    for at in range(0, len(v), 100_000):
-        part = slice(at, at + 100_000)
-        alone = (cells[r[part]] != homes[v[part]][:, None]).all(axis=1)
-        links += np.bincount(b[part][alone], there.copies.values[v[part]][alone], len(ids))
-    return pd.DataFrame({"id": ids, "n_links": links.astype(np.int64), "tied": ids[tied]})
+
+    # Which residents visit the home of which visitor.
+    homes, home = np.unique(there.home, return_inverse=True)
+    cells = np.stack(here.cells.values)
+    place = np.searchsorted(homes, cells).clip(max=len(homes) - 1)
+    resident, visit = np.nonzero(homes[place] == cells)
+    returns = np.zeros((len(homes), len(residents)), dtype=bool)
+    returns[place[resident, visit], resident] = True
+
+    links, linked = np.zeros(len(ids)), np.zeros(len(ids), dtype=bool)
+    for block, met in zip(blocks, near):
+        linked[away[block][met.any(axis=1)]] = linked[at_home[met.any(axis=0)]] = True
+        met &= away[block][:, None] != at_home
+        np.add.at(links, away[block], met @ here.copies.values.astype(float))
+        np.add.at(links, at_home, there.copies.values[block].astype(float) @ (met & ~returns[home[block]]))
+    return pd.DataFrame({"id": ids, "n_links": links.astype(np.int64), "tied": ids[tied]})[linked]
 
 
 def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, recall: float = RECALL) -> DataFrame:
@@ -152,7 +158,9 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, recall: flo
     vectors without label link with nothing.  Equal vectors are compared as one, and repeated rows
     count as vectors of their own.  Other columns are left out.
     """
-    vectors = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    # Floats stay as short as they came; cosines are computed in double precision all the same.
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    vectors = vectors.select("vec_id", "label", F.col("embedding").cast(kind).alias("embedding"))
     sound = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
              & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
              & F.exists("embedding", lambda x: x != 0))
