@@ -114,10 +114,11 @@ def ablations(measured: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
     """Per rule of a policy: documents failing it, and documents that only it rejects.
 
     The ledger is first counted by its bits, so at most one row for each combination of rules
-    goes on.
+    goes on.  ``measured`` may be such counts already (``failed_rules``, ``count``).
     """
+    documents = F.sum("count") if "count" in measured.columns else F.count(F.lit(1))
     rules = [name for name in RULES if name in POLICIES[version]]
-    counts = measured.groupBy(F.col("failed_rules").bitwiseAND(F.lit(mask(rules))).alias("bits")).count()
+    counts = measured.groupBy(F.col("failed_rules").bitwiseAND(F.lit(mask(rules))).alias("bits")).agg(documents.alias("count"))
     rule = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.lit(mask([n])).cast("long").alias("bit")) for n in rules]))
     return (
         counts.withColumn("_rule", rule)

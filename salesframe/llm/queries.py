@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from salesframe.llm import (
@@ -19,6 +21,7 @@ from salesframe.llm import (
     token_counts,
     toxicity,
 )
+from salesframe.llm.text import cut_lineage
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,6 +76,14 @@ def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
                         "base_failed", "kept", "failed_rules", "n_lines", "n_capitals")
 
 
+def quality_rule_ablations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each version of the quality policy and each of its rules, the documents that fail it and those it alone rejects."""
+    # The texts are read once; every version is then counted from the stored bits.
+    bits = cut_lineage(quality_rules.ledger(_documents(spark, sf_dir)).groupBy("failed_rules").count())
+    versions = [quality_rules.ablations(bits, version).select(F.lit(version).alias("policy"), "*") for version in quality_rules.POLICIES]
+    return reduce(DataFrame.unionAll, versions)
+
+
 def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of unigram tokens of each document."""
     return token_counts.count_tokens(_documents(spark, sf_dir), piece_model.load())
