@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from salesframe.llm.text import blocks, words
+from salesframe.functions.labels import bounded_broadcast
+from salesframe.llm.text import blocks, cut_lineage, words
 
 UNDETERMINED = "und"
 # The model is fitted on this many documents of each language at most, and this many words of each.
@@ -198,7 +199,7 @@ def sample(labelled: DataFrame) -> list[tuple[str, list[str]]]:
     place = F.col("_hash") / 2.0 ** 64 + 0.5
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
     chosen = (
-        known.join(sizes, "lang").where(place * F.col("_size") <= 4 * SAMPLE_DOCUMENTS)
+        known.join(bounded_broadcast(cut_lineage(sizes)), "lang").where(place * F.col("_size") <= 4 * SAMPLE_DOCUMENTS)
         .withColumn("_place", F.row_number().over(first))
         .where(F.col("_place") <= SAMPLE_DOCUMENTS)
         .select("doc_id", "lang", "_hash")
