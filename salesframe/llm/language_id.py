@@ -271,7 +271,7 @@ def predict(text: Column, model: Model) -> Column:
         for texts in batches:
             out: list[tuple[str, float, float]] = [(UNDETERMINED, 0.0, 0.0)] * len(texts)
             lettered = texts.where(texts.map(lambda t: t is not None and any(map(str.isalpha, t))), None)
-            for rows in blocks(lettered, 16_000_000 // max(4, len(model.languages))) if model.languages else ():
+            for rows in blocks(lettered, 4_000_000 // max(4, len(model.languages))) if model.languages else ():
                 for i, found in zip(rows, label_texts(model, [texts[i] for i in rows], known, scores)):
                     out[i] = found
             yield pd.DataFrame(out, columns=["lang_pred", "score", "familiar"])
