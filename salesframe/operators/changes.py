@@ -7,10 +7,10 @@ total order: it is commutative and idempotent, which is what makes arrival
 order, replays and re-runs irrelevant.
 
 The current lines are the union of the starting lines and the valid
-changes, reduced to one row per row_id by a ``row_number() = 1`` window.
-Spark plans that filter as a per-task group limit before the exchange, so
-duplicated keys are thinned on the map side and the single shuffle on row_id
-carries at most one row per key and task.
+changes, reduced to one row per row_id.  Most lines have a single version, and
+these stay where they are: a first pass over the row_ids alone marks those that occur
+more than once, and only versions of marked row_ids are shuffled and compared by
+a ``row_number() = 1`` window.
 """
 
 from __future__ import annotations
@@ -98,11 +98,36 @@ def latest_versions(versioned: DataFrame, keys: tuple[str, ...] = ("row_id",)) -
             .filter(F.col("_rn") == 1).drop("_rn"))
 
 
+# Repeated row_ids are marked in a table of 2^27 bits, 16 MB at any size, cut into rows of 2^15 bits.
+# A single version whose bit is set by another row_id is merely compared in vain.
+MARK_BITS, MARK_ROW_BITS = 27, 15
+
+
+def merged_versions(versioned: DataFrame, changes: DataFrame, unique: bool = False) -> DataFrame:
+    """The latest version of each row_id in either frame; rows of ``versioned`` that are alone under their row_id don't move.
+
+    ``unique`` says that no row_id occurs twice in ``versioned``, which then needn't be counted.
+    """
+    hashed = F.xxhash64("row_id")
+    repeated = changes.select(hashed.alias("_h"))
+    if not unique:
+        repeated = repeated.union(versioned.groupBy(hashed.alias("_h")).count().filter(F.col("count") > 1).select("_h"))
+    place = F.shiftrightunsigned(F.col("_h"), 64 - MARK_BITS)
+    part, bit = F.shiftright("_place", MARK_ROW_BITS), F.col("_place").bitwiseAND(F.lit((1 << MARK_ROW_BITS) - 1))
+    marks = (repeated.select(place.alias("_place")).groupBy(part.alias("_part"))
+             .agg(F.bitmap_construct_agg(bit).alias("_marks")))
+    placed = (versioned.withColumn("_h", hashed).withColumn("_place", place).withColumn("_part", part)
+              .join(F.broadcast(marks), "_part", "left"))
+    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1, F.lit(False))
+    compared = placed.filter(marked).select(*versioned.columns).unionByName(changes.select(*versioned.columns))
+    return placed.filter(~marked).select(*versioned.columns).unionByName(latest_versions(compared))
+
+
 def current_lines(base_lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Clean lines after the change feed: one row per remaining row_id."""
     applicable = applicable_changes(classify_changes(changes))
-    versions = as_versioned(base_lines).unionByName(applicable)
-    return latest_versions(versions).filter(F.col("_op") != DELETE).select(*CLEAN_COLUMNS)
+    return merged_versions(as_versioned(base_lines), applicable).filter(F.col("_op") != DELETE).select(*CLEAN_COLUMNS)
 
 
 def replace_changed_lines(base_lines: DataFrame, changes: DataFrame) -> DataFrame:

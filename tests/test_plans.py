@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from helpers import clean_lines
+from test_changes import CHANGE_DDL, FEED
+
 from salesframe import jobs
 from salesframe.operators import changes, cleaning, slices
 
@@ -44,6 +47,16 @@ def test_change_merge_shuffles_once_with_a_map_side_limit(spark, tables_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_only_repeated_row_ids_are_compared_by_the_merge(spark, monkeypatch):
+    # Made-up lines: row_ids 0 to 1999, of which 0 to 9 occur twice, and changes to 1, 3, 9 and others.
+    base = clean_lines(spark, [{"row_id": i % 2000, "order_id": f"A-{i}", "sales": 1.0 + i} for i in range(2010)])
+    compared, latest = [], changes.latest_versions
+    monkeypatch.setattr(changes, "latest_versions", lambda rows, *keys: compared.append(rows) or latest(rows, *keys))
+    current = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
+    assert current.count() == current.select("row_id").distinct().count() == 1999
+    assert 20 <= compared[0].count() < 40
+
+
 def test_unknown_label_selects_nothing(spark, tables_dir):
     lines = cleaning.clean_order_lines(jobs.extract(spark, tables_dir))
     assert slices.slice_by_labels(lines, jobs.labels(spark, tables_dir), region_label="Atlantis").count() == 0
