@@ -153,8 +153,10 @@ def compact_change_log(spark: SparkSession, target: str) -> int:
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
     """The current lines held by a change-feed target folder."""
-    return (cf.latest_versions(_versions(spark, target))
-            .filter(F.col("_op") != cf.DELETE).select(*CLEAN_COLUMNS))
+    table = line_versions(spark, target)
+    logged = table.logged()
+    current = table.snapshot() if logged is None else cf.merged_versions(table.snapshot(), logged, unique=True)
+    return current.filter(F.col("_op") != cf.DELETE).select(*CLEAN_COLUMNS)
 
 
 def snapshot_table(spark: SparkSession, target: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from helpers import assert_rows_close, spark_rows
+from helpers import assert_rows_close, clean_lines, spark_rows
 from pyspark.errors import StreamingQueryException
 from test_changes import CHANGE_DDL, FEED, _base
 
@@ -41,6 +41,19 @@ def test_stream_equals_batch_merge_after_restart(spark, dirs):
     assert reasons == {7: "unknown_op", 8: "invalid_line", 9: "invalid_line"}
 
 
+def test_reading_the_current_lines_compares_only_changed_ones(spark, dirs, monkeypatch):
+    # Made-up lines, of which the feed changes a few.
+    base = clean_lines(spark, [{"row_id": i, "order_id": f"A-{i}", "sales": 1.0 + i} for i in range(2000)])
+    feed = spark.createDataFrame(FEED, CHANGE_DDL)
+    feed.coalesce(1).write.parquet(dirs["feed"])
+    _run(stream.change_feed_stream(spark, base, stream.read_change_stream(spark, dirs["feed"]), dirs["target"], dirs["ck"]))
+    compared, latest = [], changes.latest_versions
+    monkeypatch.setattr(changes, "latest_versions", lambda rows, *keys: compared.append(rows) or latest(rows, *keys))
+    current = spark_rows(stream.current_table(spark, dirs["target"]))
+    assert compared[0].count() < 20
+    assert_rows_close(current, spark_rows(changes.current_lines(base, feed)))
+
+
 def test_replayed_batch_is_applied_once(spark, dirs):
     base = _base(spark)
     _write_feed(spark, FEED, dirs["feed"], 0, len(FEED))
