@@ -14,6 +14,7 @@ import inspect
 import sys
 
 from salesframe import jobs
+from salesframe.operators import slices
 from salesframe.session import get_session
 
 # Helpers in the jobs module that are building blocks, not jobs to run.
@@ -56,7 +57,11 @@ def main(argv: list[str] | None = None) -> int:
               if (value := getattr(args, name)) is not None}
     if args.encoder:
         chosen["encoder"] = args.encoder
-    if unknown := chosen.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    known = set(parameters)
+    if any(p.kind is p.VAR_KEYWORD for p in parameters.values()):
+        known |= inspect.signature(slices.slice_orders).parameters.keys()
+    if unknown := chosen.keys() - known:
         parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
     spark = get_session()
     result = job(spark, args.tables_dir, **chosen)
