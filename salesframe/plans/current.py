@@ -22,10 +22,6 @@ CURRENT_TABLE = "current_lines"
 QUARANTINE_TABLE = "quarantined_changes"
 
 
-def _stage_current(lines: DataFrame, path: str) -> str:
-    return versions.stage(lines.sortWithinPartitions("row_id"), path)
-
-
 def apply_change_feed(spark: SparkSession, base_lines: DataFrame, feed: DataFrame,
                       out_dir: str) -> DataFrame:
     """Write the current lines (one per row_id) and the quarantined changes
@@ -61,7 +57,7 @@ def incremental_refresh(spark: SparkSession, base_lines: DataFrame, feed: DataFr
     report (``passed`` false) is returned.
     """
     path = os.path.join(out_dir, CURRENT_TABLE)
-    staging = _stage_current(changes.current_lines(base_lines, feed), path)
+    staging = versions.stage(changes.current_lines(base_lines, feed), path)
     staged = spark.read.parquet(staging)
     report = quality.quality_report(staged, min_rows).cache()
     rows = report.collect()
