@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from helpers import clean_lines
+from helpers import clean_lines, extract_rows
 from test_changes import CHANGE_DDL, FEED
 
 from salesframe import jobs
 from salesframe.operators import changes, cleaning, slices
+from salesframe.plans import refresh
+from salesframe.sources import csv
 
 
 def _plan(df) -> str:
@@ -57,6 +59,13 @@ def test_only_repeated_row_ids_are_compared_by_the_merge(spark, monkeypatch):
     assert 20 <= compared[0].count() < 40
 
 
+def test_csv_records_are_parsed_once(spark, tmp_path):
+    folder = str(tmp_path / "exports")
+    csv.write_csv(extract_rows(spark, [{"row_id": "1", "order_id": "A-2011-1", "sales": "2"}]), folder)
+    loaded = refresh.load_exports(spark, folder)
+    assert _plan(loaded).count("from_csv") == 1 and loaded.count() == 1
+
+
 def test_unknown_label_selects_nothing(spark, tables_dir):
     lines = cleaning.clean_order_lines(jobs.extract(spark, tables_dir))
     assert slices.slice_by_labels(lines, jobs.labels(spark, tables_dir), region_label="Atlantis").count() == 0
