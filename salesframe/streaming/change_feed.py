@@ -36,8 +36,8 @@ from salesframe.streaming.logged_table import LoggedTable
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# The stored base is cut into buckets of row_ids, and a micro-batch reads only those that its
-# row_ids fall in.  Their number follows the size of the base when a target is made, so what a
+# For the monthly mart the stored base is cut into buckets of row_ids, and a micro-batch reads only those
+# that its row_ids fall in.  Their number follows the size of the base when a target is made, so what a
 # change costs stays the same up to LINES_PER_BUCKET * MOST_BUCKETS lines.
 LINES_PER_BUCKET = 250_000
 FEWEST_BUCKETS, MOST_BUCKETS = 16, 20_000
@@ -94,16 +94,20 @@ def row_buckets(spark: SparkSession, target: str, wanted: int = FEWEST_BUCKETS)
 
 
 def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col("row_id")), F.lit(buckets)).cast("int"))
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col("row_id")), F.lit(max(buckets, 1))).cast("int"))
+
+
+def _latest_in_buckets(versions: DataFrame, buckets: int) -> DataFrame:
+    """The winning versions; a single shuffle gives each bucket one file."""
+    return cf.latest_versions(_with_bucket(versions, buckets).repartition(buckets, "_bucket"), ("_bucket", "row_id"))
 
 
 def line_versions(spark: SparkSession, target: str) -> LoggedTable:
     """The winning version of each row_id held by a target, tombstones included."""
-    def merge(versions: DataFrame) -> DataFrame:
-        # A single shuffle gives each bucket one file.
-        buckets = row_buckets(spark, target)
-        dealt = _with_bucket(versions, buckets).repartition(buckets, "_bucket")
-        return cf.latest_versions(dealt, ("_bucket", "row_id"))
+    def merge(snapshot: DataFrame, logged: DataFrame) -> DataFrame:
+        if "_bucket" not in snapshot.columns:
+            return cf.merged_versions(snapshot, logged, unique=True)
+        return _latest_in_buckets(snapshot.unionByName(logged), row_buckets(spark, target))
 
     return LoggedTable(spark, _paths(target)["lines"], merge, ("_bucket",))
 
@@ -111,7 +115,8 @@ def line_versions(spark: SparkSession, target: str) -> LoggedTable:
 def ensure_base(spark: SparkSession, base_lines: DataFrame, target: str, buckets: int | None = None) -> int:
     """Write the starting lines once; later runs keep the stored copy.
 
-    Returns the target's bucket count, which follows the number of lines unless given.
+    Returns the target's bucket count, which follows the number of lines unless given.  With 0 there are
+    no buckets, and only lines that share their row_id are shuffled, here and when changes are folded in.
     """
     lines = line_versions(spark, target)
     if lines.folder:
@@ -119,7 +124,8 @@ def ensure_base(spark: SparkSession, base_lines: DataFrame, target: str, buckets
     if buckets is None:
         buckets = min(max(base_lines.count() // LINES_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
     buckets = row_buckets(spark, target, buckets)
-    lines.replace(lines.merge(cf.as_versioned(base_lines)))
+    base = cf.as_versioned(base_lines)
+    lines.replace(_latest_in_buckets(base, buckets) if buckets else cf.merged_versions(base, base.where(F.lit(False))))
     return buckets
 
 
@@ -138,7 +144,7 @@ def _versions(spark: SparkSession, target: str, before: int | None = None,
     """Snapshot plus logged change batches (all, or those with id < ``before``),
     optionally restricted to some row-id buckets and line columns."""
     versions = line_versions(spark, target).rows(before)
-    if only_buckets is not None:
+    if only_buckets is not None and "_bucket" in versions.columns:
         versions = versions.filter(F.col("_bucket").isin(*only_buckets))
     return versions.select(*columns, *cf.VERSION_COLUMNS)
 
@@ -176,7 +182,7 @@ def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
 
 def change_feed_stream(spark: SparkSession, base_lines: DataFrame, feed: DataFrame, target: str,
                        checkpoint: str, available_now: bool = True,
-                       buckets: int | None = None, fold_share: float = FOLD_SHARE) -> StreamingQuery:
+                       buckets: int = 0, fold_share: float = FOLD_SHARE) -> StreamingQuery:
     """Start the stream that keeps ``target`` current; returns the query.
 
     With ``available_now`` the query processes what the feed holds and
@@ -256,7 +262,7 @@ def mart_from_cells(cells: DataFrame) -> DataFrame:
 
 def _cell_table(spark: SparkSession, target: str) -> LoggedTable:
     """Sums per month, region and customer; each batch adds the differences it makes."""
-    return LoggedTable(spark, _paths(target)["cells"], _cells)
+    return LoggedTable(spark, _paths(target)["cells"], lambda snapshot, logged: _cells(snapshot.unionByName(logged)))
 
 
 def compact_cells(spark: SparkSession, target: str) -> int:

@@ -16,7 +16,9 @@ LOG = "_log"
 
 
 class LoggedTable:
-    """``merge`` turns the rows of a snapshot and later batches into a new snapshot.
+    """``merge`` turns a snapshot and the rows of later batches into a new snapshot.
+
+    Snapshots are cut into folders by those of the columns ``partition_by`` that they have.
 
     The log of batches lies within the version of the snapshot that it continues, so both are
     replaced in one step.  A batch that runs again overwrites its own part of the log.
@@ -24,7 +26,7 @@ class LoggedTable:
     whose rows are in the snapshot already.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], partition_by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame, DataFrame], DataFrame], partition_by: tuple[str, ...] = ()):
         self.spark, self.path, self.merge, self.partition_by = spark, path, merge, partition_by
         self._written: list[str] = []
 
@@ -33,7 +35,8 @@ class LoggedTable:
         return versions.published_folder(self.spark, self.path)
 
     def replace(self, snapshot: DataFrame) -> None:
-        versions.publish(self.spark, self.path, versions.stage(snapshot, self.path, self.partition_by))
+        partition_by = tuple(c for c in self.partition_by if c in snapshot.columns)
+        versions.publish(self.spark, self.path, versions.stage(snapshot, self.path, partition_by))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Log what a batch adds; returns the stored rows."""
@@ -69,7 +72,7 @@ class LoggedTable:
         n = 0 if logged is None else logged.count()
         if n == 0 or n <= share * self.snapshot().count():
             return 0
-        self.replace(self.merge(self.rows(before)))
+        self.replace(self.merge(self.snapshot(), logged))
         while self._written:
             delete_own_path(self.spark, self._written.pop())
         return n

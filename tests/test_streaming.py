@@ -54,6 +54,32 @@ def test_reading_the_current_lines_compares_only_changed_ones(spark, dirs, monke
     assert_rows_close(current, spark_rows(changes.current_lines(base, feed)))
 
 
+def test_storing_and_folding_compare_only_lines_with_several_versions(spark, dirs, monkeypatch):
+    # Made-up lines, one of them twice, of which the feed changes a few.
+    base = clean_lines(spark, [{"row_id": i % 1999, "order_id": f"A-{i}", "sales": 1.0 + i} for i in range(2000)])
+    feed = spark.createDataFrame(FEED, CHANGE_DDL)
+    feed.coalesce(1).write.parquet(dirs["feed"])
+    compared, latest = [], changes.latest_versions
+    monkeypatch.setattr(changes, "latest_versions", lambda rows, *keys: compared.append(rows.count()) or latest(rows, *keys))
+    _run(stream.change_feed_stream(spark, base, stream.read_change_stream(spark, dirs["feed"]), dirs["target"], dirs["ck"]))
+    assert stream.compact_change_log(spark, dirs["target"]) > 0
+    assert len(compared) == 3 and max(compared) < 30, compared
+    live = [r for r in stream.snapshot_table(spark, dirs["target"]).collect() if not r.deleted]
+    assert {(r.row_id, r.order_id, r.sales) for r in live} == {
+        (r.row_id, r.order_id, r.sales) for r in changes.current_lines(base, feed).collect()}
+
+
+def test_the_mart_continues_a_target_without_buckets(spark, dirs):
+    base = _base(spark)
+    _write_feed(spark, FEED, dirs["feed"], 0, len(FEED))
+    _run(stream.change_feed_stream(spark, base, stream.read_change_stream(spark, dirs["feed"], 4), dirs["mart"], dirs["ck"]))
+    stream.compact_change_log(spark, dirs["mart"])
+    _run(stream.stream_current_mart_region_month(spark, base, stream.read_change_stream(spark, dirs["feed"], 4),
+                                                 dirs["mart"], dirs["ck3"]))
+    current = changes.current_lines(base, spark.createDataFrame(FEED, CHANGE_DDL))
+    assert_rows_close(spark_rows(stream.current_month_mart(spark, dirs["mart"])), spark_rows(marts.mart_region_month(current)))
+
+
 def test_replayed_batch_is_applied_once(spark, dirs):
     base = _base(spark)
     _write_feed(spark, FEED, dirs["feed"], 0, len(FEED))
