@@ -11,6 +11,8 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from helpers import clean_lines, extract_rows
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from salesframe.operators.conform import SchemaLimitError
 from salesframe.operators.quality import QualityGateError
@@ -59,6 +61,25 @@ def test_one_large_quoted_file_is_read_by_many_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_one_file_is_written_by_many_tasks(spark, tmp_path):
+    task = F.udf(lambda _: str(TaskContext.get().partitionId()))
+    # Made-up names with quotes, line breaks, blanks and no text at all.
+    names = F.array(*map(F.lit, ['a "b", c', "two\nlines", " Ünal ", "", None, "\r\n", "#1", "\\"]))
+    rows = spark.range(0, 4000, numPartitions=8).select("id", names[(F.col("id") % 8).cast("int")].alias("the, name"))
+    folder = str(tmp_path / "one")
+    for _ in range(2):
+        csv.write_csv(rows.withColumn("task", task("id")), folder)
+    assert len(list(tmp_path.glob("one/*.csv"))) == 1
+    read = csv._read_text_columns(spark, folder, multi_line=True)
+    assert read.count() == 4000 and read.select("task").distinct().count() == 8
+    assert [p.name for p in tmp_path.iterdir()] == ["one"]
+    # The same bytes as from Spark's own writer.
+    csv.write_csv(rows, folder)
+    rows.coalesce(1).write.options(header=True, **csv.WRITE_OPTIONS).csv(str(tmp_path / "plain"))
+    (file,), (plain,) = tmp_path.glob("one/*.csv"), tmp_path.glob("plain/*.csv")
+    assert file.read_bytes() == plain.read_bytes()
+
+
 def test_csv_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         csv.read_raw_csv(spark, os.path.join(str(tmp_path), "absent.csv")).collect()
